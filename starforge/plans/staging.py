@@ -91,12 +91,16 @@ def stage_products(raw: DataFrame) -> DataFrame:
     return raw.select(*PRODUCT_COLUMNS, "updated_at").distinct()
 
 
-def dedupe_orders(staged: DataFrame) -> DataFrame:
-    """One staged line per de-duplication key (NULLs equal): earliest
+def dedupe_order(columns: list[str], skip: tuple[str, ...] = ()) -> list:
+    """Survivor order among lines of one de-duplication key: earliest
     ``updated_at`` (NULL last), then the remaining columns ascending, NULLs first."""
-    rest = [c for c in staged.columns if c not in ORDER_DEDUPE_KEYS and c != "updated_at"]
-    order = [F.col("updated_at").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
-    return keep_first(staged, ORDER_DEDUPE_KEYS, order)
+    rest = [c for c in columns if c not in ORDER_DEDUPE_KEYS and c != "updated_at" and c not in skip]
+    return [F.col("updated_at").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
+
+
+def dedupe_orders(staged: DataFrame) -> DataFrame:
+    """One staged line per de-duplication key (NULLs equal), the first under ``dedupe_order``."""
+    return keep_first(staged, ORDER_DEDUPE_KEYS, dedupe_order(staged.columns))
 
 
 def fact_rows(staged: DataFrame, keep_raw_location: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge import session
@@ -211,10 +211,37 @@ class Warehouse:
         return date_dimension(date_spine(self.spark, start, end), CALENDAR_BUILD_TS)
 
     # ---- the order fact -------------------------------------------------
+    def survivors(self) -> DataFrame:
+        """For every de-duplication key, the surviving line over the schedule as
+        intervals of runs: the line survives from ``from_seq`` up to, not
+        including, ``to_seq`` (NULL: to the end).
+
+        Loaded lines only accumulate, so a key's survivor changes only when a
+        run loads a line that sorts first. One pass finds those changes: the
+        best new line per key and run (a partial top-1 before the shuffle),
+        its rank within the key, and a running minimum of ranks over runs.
+        """
+        def build():
+            lines = self.loaded_orders()
+            keys = staging.ORDER_DEDUPE_KEYS
+            order = staging.dedupe_order(lines.columns, skip=("load_seq", "load_ts"))
+            per_run = keep_first(lines, keys + ["load_seq"], order)
+            by_key = Window.partitionBy(*keys)
+            ranked = per_run.withColumn("__rank", F.dense_rank().over(by_key.orderBy(*order)))
+            in_runs = by_key.orderBy("load_seq")
+            starts = ranked.withColumn(
+                "__prev_min", F.min("__rank").over(in_runs.rowsBetween(Window.unboundedPreceding, -1))
+            ).where(F.col("__prev_min").isNull() | (F.col("__rank") < F.col("__prev_min")))
+            return starts.withColumn("to_seq", F.lead("load_seq").over(in_runs)).withColumnRenamed(
+                "load_seq", "from_seq"
+            ).drop("__rank", "__prev_min", "load_ts")
+        return self._memo("order_survivors", build)
+
     def candidates(self, seq: int, one_per_order: bool = False) -> DataFrame:
         """Fact rows of the lines loaded by run ``seq``, de-duplicated."""
-        lines = self.loaded_orders().where(F.col("load_seq") <= seq).drop("load_seq", "load_ts")
-        rows = staging.fact_rows(staging.dedupe_orders(lines), keep_raw_location=True)
+        alive = (F.col("from_seq") <= seq) & (F.col("to_seq").isNull() | (F.col("to_seq") > seq))
+        lines = self.survivors().where(alive).drop("from_seq", "to_seq")
+        rows = staging.fact_rows(lines, keep_raw_location=True)
         if one_per_order:
             rows = keep_first(
                 rows.where(F.col("order_id").isNotNull()),
