@@ -208,6 +208,62 @@ def source_freshness(spark: SparkSession, folder: str, as_of: str = "2021-04-02
     return q.freshness(tables.order_rows(spark, folder), "updated_at", as_of)
 
 
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+LIST_STAGE_SQL = """
+SELECT f.path, f.feed, f.length, f.modification_time,
+       coalesce(f.path IN (SELECT source_file FROM order_rows WHERE source_file IS NOT NULL
+                           UNION SELECT source_file FROM staff_extracts WHERE source_file IS NOT NULL), false) AS loaded
+FROM staged_files f
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (SELECT max(updated_at) AS max_updated_at FROM order_rows)
+SELECT max_updated_at,
+       CAST((epoch_us(TIMESTAMP '2021-04-02 00:00:00') - epoch_us(max_updated_at)) // 1000000 AS BIGINT) AS age_seconds,
+       CASE WHEN max_updated_at IS NULL
+              OR (epoch_us(TIMESTAMP '2021-04-02 00:00:00') - epoch_us(max_updated_at)) // 1000000 > 86400
+            THEN 'warn' ELSE 'pass' END AS status
+FROM m
+"""
+
+LOCATION_AUDIT_SQL = """
+WITH t AS (SELECT DISTINCT country_region, state, city, postal_code, region FROM order_rows),
+c AS (
+  SELECT 'country_region' AS column_name, count(*) FILTER (WHERE country_region IS NULL) AS failures FROM t
+  UNION ALL SELECT 'state', count(*) FILTER (WHERE state IS NULL) FROM t
+  UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM t
+  UNION ALL SELECT 'postal_code', count(*) FILTER (WHERE postal_code IS NULL) FROM t
+  UNION ALL SELECT 'region', count(*) FILTER (WHERE region IS NULL) FROM t
+)
+SELECT 'not_null' AS check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM c
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH files AS (
+  SELECT source_file, dense_rank() OVER (ORDER BY s.modification_time NULLS LAST, source_file) AS file_rank
+  FROM (SELECT DISTINCT source_file FROM order_rows) d
+  LEFT JOIN (SELECT path, modification_time FROM staged_files) s ON s.path = d.source_file
+),
+per_file AS (
+  SELECT r.row_id, r.order_id, r.order_date, r.ship_date, r.ship_mode, r.customer_id, r.customer_name,
+         r.sales_agent_id, r.country_region, r.city, r.state, r.postal_code, r.region, r.product_id,
+         r.category, r.sub_category, r.product_name, r.sales, r.quantity, r.cost_percent, r.updated_at,
+         r.source_file, count(*) AS n
+  FROM order_rows r GROUP BY ALL
+),
+ranked AS (
+  SELECT p.*, f.file_rank,
+         min(f.file_rank) OVER (PARTITION BY row_id, order_id, order_date, ship_date, ship_mode, customer_id,
+           customer_name, sales_agent_id, country_region, city, state, postal_code, region, product_id, category,
+           sub_category, product_name, sales, quantity, cost_percent, updated_at) AS first_rank
+  FROM per_file p JOIN files f USING (source_file)
+)
+SELECT source_file, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS repeated_in_file,
+       CAST(sum(CASE WHEN first_rank < file_rank THEN n ELSE 0 END) AS BIGINT) AS redelivered
+FROM ranked GROUP BY source_file
+"""
+
+
 def list_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Staged files with size and arrival, and whether a raw table already holds their rows."""
     files = tables.staged_files(spark, folder)

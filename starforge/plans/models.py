@@ -32,6 +32,11 @@ def stage_employees(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_employees(tables.staff_extracts(spark, folder))
 
 
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+STAGE_LOCATION_SQL = "SELECT DISTINCT country_region, state, city, postal_code, region FROM order_rows"
+STAGE_PRODUCTS_SQL = "SELECT DISTINCT product_id, category, sub_category, product_name, updated_at FROM order_rows"
+
+
 def stage_location(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw shipping locations, compared exactly."""
     return staging.stage_location(tables.order_rows(spark, folder))
