@@ -52,7 +52,12 @@ def write_landing_files(lines: DataFrame, files: DataFrame, landing_root: str) -
         pdf = pdf.sort_values("line_number")
         stage_path = pdf["path"].iloc[0]
         target = root + "/" + stage_path[len("stage://"):]
-        filesystem, inner = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        if target.startswith("file:"):
+            filesystem, inner = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
+        elif "://" in target:
+            filesystem, inner = pafs.FileSystem.from_uri(target)
+        else:
+            filesystem, inner = pafs.LocalFileSystem(), target
         filesystem.create_dir(posixpath.dirname(inner), recursive=True)
         data = "\n".join(pdf["line"].tolist()).encode("utf-8")
         with filesystem.open_output_stream(inner) as out:
