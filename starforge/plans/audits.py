@@ -264,6 +264,21 @@ FROM ranked GROUP BY source_file
 """
 
 
+RESTATED_ORDERS_SQL = """
+WITH staged AS (
+  SELECT order_id, updated_at,
+         CASE WHEN regexp_full_match(trim(sales), '[+-]?[0-9]+([.][0-9]+)?')
+              THEN TRY_CAST(round(TRY_CAST(trim(sales) AS DECIMAL(38,18)), 2) AS DECIMAL(20,2)) END AS sales
+  FROM order_rows
+  WHERE order_id IS NOT NULL AND updated_at IS NOT NULL
+)
+SELECT order_id, count(DISTINCT updated_at) AS versions, count(*) AS rows,
+       min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
+       count(DISTINCT sales) > 1 AS sales_changed
+FROM staged GROUP BY order_id HAVING count(DISTINCT updated_at) >= 2
+"""
+
+
 def list_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Staged files with size and arrival, and whether a raw table already holds their rows."""
     files = tables.staged_files(spark, folder)
