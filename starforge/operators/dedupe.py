@@ -19,12 +19,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
-
-def total_order(df: DataFrame, first: Sequence[Column], used: Sequence[str]) -> list[Column]:
-    """``first`` followed by every column not in ``used``, ascending, NULLs first.
-
-    Makes a tie-break deterministic: rows equal under ``first`` are ordered by
-    their remaining columns in column order.
-    """
-    skip = set(used)
-    return list(first) + [F.col(c).asc_nulls_first() for c in df.columns if c not in skip]
