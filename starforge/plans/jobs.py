@@ -1,5 +1,9 @@
 """The scheduled jobs: the weekday build and the Sunday full refresh.
 
+The weekday build applies the newest run to the stored snapshot history with
+the one-run SCD2 step and stores the result as the next state; the fact is
+merged run by run from its stored state.
+
 Each job runs its steps in dependency order and publishes every mart and
 report to a new folder; the result is a manifest with one row per published
 table (its folder and row count) and per audit. A failed audit or contract
@@ -65,6 +69,10 @@ def daily_build(spark: SparkSession, folder: str) -> DataFrame:
                         ("location_audit", audits.location_audit)]:
         report = check(spark, folder)
         rows.append(("audit", name, "passed" if all_passed(report) else "failed", report.count()))
+    wh = warehouse(spark, folder)
+    for name in ("customers", "employees", "products"):
+        state = wh.snapshot_daily(name)
+        rows.append(("snapshot", name, f"{name}_state_run{len(wh.runs)}", state.count()))
     published = models.publish_fact_orders(spark, folder)
     rows.append(("audit", "publish_fact_orders", "passed" if all_passed(published) else "failed", published.count()))
     rows += _publish(spark, folder, warehouse(spark, folder).fact_incremental())

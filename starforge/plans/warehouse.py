@@ -105,35 +105,49 @@ class Warehouse:
         return staging.stage_employees(self.raw("staff_extracts"))
 
     # ---- snapshots ------------------------------------------------------
+    # Check-strategy snapshots carved out of the order lines:
+    # (keys, payload, watched columns, preference among a key's lines as (column, direction)).
+    CHECK_SNAPSHOTS = {
+        "customers": (
+            ["customer_id"], ["customer_name", "updated_at"], ["customer_name"],
+            [("updated_at", "desc_nulls_last"), ("customer_name", "asc_nulls_first")],
+        ),
+        "products": (
+            ["product_id", "product_name"], ["category", "sub_category", "updated_at"], ["category", "sub_category"],
+            [("updated_at", "desc_nulls_last"), ("category", "asc_nulls_first"), ("sub_category", "asc_nulls_first")],
+        ),
+    }
+
+    def _spec(self, name: str):
+        keys, payload, watched, prefer = self.CHECK_SNAPSHOTS[name]
+        return keys, payload, watched, [getattr(F.col(c), how)() for c, how in prefer]
+
+    def _snapshot_lines(self, name: str, upto_seq: int | None) -> DataFrame:
+        keys = self.CHECK_SNAPSHOTS[name][0]
+        rows = self.loaded_orders()
+        for k in keys:
+            rows = rows.where(F.col(k).isNotNull())
+        return rows if upto_seq is None else rows.where(F.col("load_seq") <= upto_seq)
+
+    def check_versions(self, name: str, upto_seq: int | None = None) -> DataFrame:
+        """History of a check-strategy snapshot after every run (or up to ``upto_seq``)."""
+        keys, payload, watched, prefer = self._spec(name)
+        label = f"{name}_versions" + ("" if upto_seq is None else f"_upto{upto_seq}")
+        return self._memo(label, lambda: scd2.replay_check(
+            self._snapshot_lines(name, upto_seq), keys=keys, payload=payload, watched=watched, prefer=prefer
+        ))
+
+    def check_source(self, name: str, seq: int) -> DataFrame:
+        """The snapshot's source at run ``seq``: one line per key, the preferred one."""
+        keys, payload, _, prefer = self._spec(name)
+        rows = self._snapshot_lines(name, seq).select(*keys, *payload)
+        return keep_first(rows, keys, list(prefer) + [F.col(c).asc_nulls_first() for c in payload])
+
     def customer_versions(self) -> DataFrame:
-        def build():
-            rows = self.loaded_orders().where(F.col("customer_id").isNotNull())
-            return scd2.replay_check(
-                rows,
-                keys=["customer_id"],
-                payload=["customer_name", "updated_at"],
-                watched=["customer_name"],
-                prefer=[F.col("updated_at").desc_nulls_last(), F.col("customer_name").asc_nulls_first()],
-            )
-        return self._memo("customer_versions", build)
+        return self.check_versions("customers")
 
     def product_versions(self) -> DataFrame:
-        def build():
-            rows = self.loaded_orders().where(
-                F.col("product_id").isNotNull() & F.col("product_name").isNotNull()
-            )
-            return scd2.replay_check(
-                rows,
-                keys=["product_id", "product_name"],
-                payload=["category", "sub_category", "updated_at"],
-                watched=["category", "sub_category"],
-                prefer=[
-                    F.col("updated_at").desc_nulls_last(),
-                    F.col("category").asc_nulls_first(),
-                    F.col("sub_category").asc_nulls_first(),
-                ],
-            )
-        return self._memo("product_versions", build)
+        return self.check_versions("products")
 
     def staff_epochs(self) -> list[tuple[int, str, int, dt.datetime]]:
         """(epoch, file path, seq, run time) for each staff file that becomes the
@@ -153,22 +167,64 @@ class Warehouse:
             out.append((i, newest[seq].path, seq, newest[seq].load_ts))
         return out
 
-    def employee_versions(self) -> DataFrame:
+    def _staff_observations(self, epochs) -> DataFrame:
+        """One staged row per employee and extract: the latest ``updated_at``, ties
+        to the smallest remaining columns."""
+        ep_df = self.spark.createDataFrame(
+            [(e, p, s, t.isoformat(sep=" ")) for e, p, s, t in epochs],
+            "epoch int, path string, seq int, ts string",
+        ).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+        staged = self.staged_employees().where(F.col("emp_id").isNotNull() & F.col("updated_at").isNotNull())
+        obs = staged.join(F.broadcast(ep_df.select(F.col("path").alias("source_file"), "epoch")), "source_file")
+        rest = [c for c in EMPLOYEE_PAYLOAD if c != "updated_at"]
+        order = [F.col("updated_at").desc()] + [F.col(c).asc_nulls_first() for c in rest]
+        return keep_first(obs.drop("source_file"), ["emp_id", "epoch"], order), ep_df
+
+    def employee_versions(self, upto_seq: int | None = None) -> DataFrame:
+        """Employee history after every run (or up to ``upto_seq``)."""
         def build():
-            epochs = self.staff_epochs()
-            ep_df = self.spark.createDataFrame(
-                [(e, p, s, t.isoformat(sep=" ")) for e, p, s, t in epochs],
-                "epoch int, path string, seq int, ts string",
-            ).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
-            staged = self.staged_employees().where(F.col("emp_id").isNotNull() & F.col("updated_at").isNotNull())
-            obs = staged.join(
-                ep_df.select(F.col("path").alias("source_file"), "epoch"), "source_file"
-            ).drop("source_file")
-            rest = [c for c in EMPLOYEE_PAYLOAD if c != "updated_at"]
-            order = [F.col("updated_at").desc()] + [F.col(c).asc_nulls_first() for c in rest]
-            obs = keep_first(obs, ["emp_id", "epoch"], order)
+            epochs = [e for e in self.staff_epochs() if upto_seq is None or e[2] <= upto_seq]
+            obs, ep_df = self._staff_observations(epochs)
             return scd2.replay_timestamp(obs, ep_df, ["emp_id"], EMPLOYEE_PAYLOAD, last_epoch=len(epochs))
-        return self._memo("employee_versions", build)
+        label = "employee_versions" + ("" if upto_seq is None else f"_upto{upto_seq}")
+        return self._memo(label, build)
+
+    def employee_source(self, seq: int) -> DataFrame:
+        """The employee snapshot's source at run ``seq``: the newest loaded extract."""
+        epochs = [e for e in self.staff_epochs() if e[2] <= seq]
+        if not epochs:
+            return self.staged_employees().select("emp_id", *EMPLOYEE_PAYLOAD).limit(0)
+        obs, _ = self._staff_observations(epochs[-1:])
+        return obs.drop("epoch")
+
+    def snapshot_step(self, name: str, seq: int, prev: DataFrame | None) -> DataFrame:
+        """Apply run ``seq`` to stored history ``prev`` with the one-run SCD2 step."""
+        run = self.runs[seq - 1]
+        base = ["valid_from", "valid_to"]
+        if name == "employees":
+            payload = EMPLOYEE_PAYLOAD
+            src = self.employee_source(seq)
+            if prev is not None:
+                prev = prev.select("emp_id", *payload, *base)
+            return scd2.scd2_step(prev, src, ["emp_id"], payload, run.run_ts, strategy="timestamp")
+        keys, payload, watched, _ = self.CHECK_SNAPSHOTS[name]
+        if prev is not None:
+            prev = prev.select(*keys, *payload, *base)
+        return scd2.scd2_step(prev, self.check_source(name, seq), keys, payload, run.run_ts,
+                              strategy="check", watched=watched)
+
+    def snapshot_daily(self, name: str) -> DataFrame:
+        """History after the last run, computed the way a daily job does: the
+        history through the previous run is stored, and the last run is applied
+        to it with the one-run step. The result is stored as the new state."""
+        last = len(self.runs)
+        if last <= 1:
+            prev = None
+        elif name == "employees":
+            prev = self.employee_versions(upto_seq=last - 1)
+        else:
+            prev = self.check_versions(name, upto_seq=last - 1)
+        return session.materialize(self.snapshot_step(name, last, prev), f"{name}_state_run{last}")
 
     # ---- dimensions -----------------------------------------------------
     def dim_customers_history(self) -> DataFrame:

@@ -76,3 +76,15 @@ def test_full_refresh_keeps_one_row_per_dedupe_key(spark):
     keys = ["order_id", "order_date", "ship_date", "ship_mode", "sales", "quantity", "cost_percent"]
     assert fact.count() == staged.select(*keys).distinct().count()
     assert fact.where(F.col("fct_primary_key").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", ["customers", "products", "employees"])
+def test_daily_step_on_stored_history_equals_replay(spark, folder, name):
+    wh, _, _ = _inputs(spark, folder)
+    daily = wh.snapshot_daily(name)
+    full = wh.employee_versions() if name == "employees" else wh.check_versions(name)
+    cols = daily.columns
+    got = Counter(tuple(r) for r in daily.collect())
+    want = Counter(tuple(r) for r in full.select(*cols).collect())
+    assert got == want
