@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes accepted as numbers and as the two delivered date formats.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Shapes accepted as numbers and as the two delivered date formats (\z: the very end of the text).
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _plain_number(text: Column) -> Column:
@@ -46,7 +46,7 @@ def parse_date(text: Column) -> Column:
     return F.coalesce(iso, us)
 
 # Integer text: digits with an optional sign and an all-zero fraction ('17.0').
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
 def integer_or_null(text: Column) -> Column:

@@ -11,6 +11,7 @@ from starforge.operators import quality as q
 from starforge.operators.contracts import contract_report
 from starforge.plans import schedule as sched
 from starforge.plans import staging
+from starforge.plans.sql_text import STAGED_ORDERS_SELECT
 from starforge.plans.warehouse import (
     CUSTOMERS_CONTRACT, EMPLOYEES_CONTRACT, FACT_CONTRACT, LOCATION_CONTRACT, PRODUCTS_CONTRACT, warehouse,
 )
@@ -264,6 +265,12 @@ FROM ranked GROUP BY source_file
 """
 
 
+SHIP_BEFORE_ORDER_SQL = f"""
+SELECT row_id, order_id, order_date, ship_date, source_file, CAST(order_date - ship_date AS INTEGER) AS days_early
+FROM ({STAGED_ORDERS_SELECT})
+WHERE ship_date IS NOT NULL AND order_date IS NOT NULL AND ship_date < order_date
+"""
+
 RESTATED_ORDERS_SQL = """
 WITH staged AS (
   SELECT order_id, updated_at,

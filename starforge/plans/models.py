@@ -16,6 +16,7 @@ from starforge.operators import scd2
 from starforge.operators.contracts import enforce_contract
 from starforge.operators.quality import Check, all_passed, audit, not_null, positive_value, unique
 from starforge.plans import staging
+from starforge.plans.sql_text import STAGED_ORDERS_SELECT, sql_date, sql_date_key, sql_decimal, sql_integer, sql_key
 from starforge.plans.warehouse import FACT_CONTRACT, warehouse
 from starforge.sources import tables
 
@@ -33,6 +34,53 @@ def stage_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.
+STAGE_ORDERS_SQL = STAGED_ORDERS_SELECT
+
+STAGE_EMPLOYEES_SQL = f"""
+SELECT {sql_integer('emp_id')} AS emp_id, name AS first_name, surname AS last_name, level, state,
+       {sql_integer('age')} AS age, {sql_date('hire_date')} AS hire_date, job_title, status, updated_at, source_file
+FROM staff_extracts
+"""
+
+QUARANTINE_ORDER_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT row_id, order_id, source_file, '{c}' AS column_name, {c} AS raw_value FROM order_rows "
+    f"WHERE {c} IS NOT NULL AND {expr} IS NULL"
+    for c, expr in [
+        ("row_id", sql_integer("row_id")), ("order_date", sql_date("order_date")),
+        ("ship_date", sql_date("ship_date")), ("postal_code", sql_integer("postal_code")),
+        ("sales", sql_decimal("sales", 20, 2)), ("quantity", sql_integer("quantity")),
+        ("cost_percent", sql_decimal("cost_percent", 3, 2)),
+    ]
+)
+
+DIM_LOCATION_SQL = f"""
+SELECT {sql_key(('country_region', 's'), ('state', 's'), ('city', 's'), ('postal_code', 's'), ('region', 's'))}
+         AS location_surr_id, country_region, state, city, postal_code, region
+FROM (SELECT DISTINCT country_region, state, city, postal_code, region FROM order_rows)
+"""
+
+FACT_ORDERS_FULL_REFRESH_SQL = f"""
+WITH staged AS ({STAGED_ORDERS_SELECT}),
+kept AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id, order_date, ship_date, ship_mode, sales, quantity, cost_percent
+    ORDER BY updated_at ASC NULLS LAST, row_id ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+             customer_name ASC NULLS FIRST, emp_id ASC NULLS FIRST, country_region ASC NULLS FIRST,
+             city ASC NULLS FIRST, state ASC NULLS FIRST, postal_code ASC NULLS FIRST, region ASC NULLS FIRST,
+             product_id ASC NULLS FIRST, category ASC NULLS FIRST, sub_category ASC NULLS FIRST,
+             product_name ASC NULLS FIRST, source_file ASC NULLS FIRST) AS rn
+  FROM staged
+)
+SELECT {sql_key(('order_id', 's'), ('order_date', 'date'), ('updated_at', 'timestamp'))} AS fct_primary_key,
+       {sql_key(('customer_id', 's'), ('customer_name', 's'))} AS cust_surr_id,
+       order_id, ship_mode, {sql_date_key('order_date')} AS order_date_id, {sql_date_key('ship_date')} AS ship_date_id,
+       {sql_key(('country_region', 's'), ('state', 's'), ('city', 's'), ('postal_code', 'integer'), ('region', 's'))}
+         AS location_surr_id,
+       {sql_key(('product_id', 's'), ('category', 's'), ('sub_category', 's'), ('product_name', 's'))} AS prod_surr_id,
+       customer_id, emp_id, sales, quantity, cost_percent, updated_at
+FROM kept WHERE rn = 1
+"""
+
 STAGE_LOCATION_SQL = "SELECT DISTINCT country_region, state, city, postal_code, region FROM order_rows"
 STAGE_PRODUCTS_SQL = "SELECT DISTINCT product_id, category, sub_category, product_name, updated_at FROM order_rows"
 
