@@ -11,7 +11,7 @@ from starforge.operators import quality as q
 from starforge.operators.contracts import contract_report
 from starforge.plans import schedule as sched
 from starforge.plans import staging
-from starforge.plans.sql_text import STAGED_ORDERS_SELECT
+from starforge.plans.sql_text import STAGED_ORDERS_SELECT, sql_date, sql_integer
 from starforge.plans.warehouse import (
     CUSTOMERS_CONTRACT, EMPLOYEES_CONTRACT, FACT_CONTRACT, LOCATION_CONTRACT, PRODUCTS_CONTRACT, warehouse,
 )
@@ -265,6 +265,54 @@ FROM ranked GROUP BY source_file
 """
 
 
+def _audit_sql(source: str, checks: list[tuple[str, str, str]]) -> str:
+    """DuckDB SQL of an audit report over ``source`` (a SELECT): (check, column, argument)."""
+    parts = []
+    for check, col, arg in checks:
+        if check == "not_null":
+            failures = f"(SELECT count(*) FROM src WHERE {col} IS NULL)"
+        elif check == "unique":
+            failures = f"(SELECT count(*) FROM (SELECT {col} FROM src WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+        elif check == "positive_value":
+            failures = f"(SELECT count(*) FROM src WHERE {col} <= 0)"
+        else:
+            failures = f"(SELECT count(*) FROM src WHERE {col} IS NOT NULL AND {col} NOT IN ({arg}))"
+        parts.append(f"SELECT '{check}' AS check_name, '{col}' AS column_name, CAST({failures} AS BIGINT) AS failures")
+    return (f"WITH src AS ({source}), report AS (" + " UNION ALL ".join(parts) + ") "
+            "SELECT check_name, column_name, failures, failures = 0 AS passed FROM report")
+
+
+STAGING_AUDIT_SQL = _audit_sql(
+    STAGED_ORDERS_SELECT,
+    [("not_null", c, "") for c in STAGED_NOT_NULL]
+    + [("unique", "order_id", ""), ("positive_value", "quantity", ""), ("positive_value", "sales", "")],
+)
+
+STAFF_AUDIT_SQL = _audit_sql(
+    f"""SELECT {sql_integer('emp_id')} AS emp_id, name AS first_name, surname AS last_name,
+               {sql_integer('age')} AS age, {sql_date('hire_date')} AS hire_date, status
+        FROM staff_extracts
+        WHERE source_file = (SELECT path FROM staged_files WHERE path IN (SELECT source_file FROM staff_extracts)
+                             ORDER BY modification_time DESC, path DESC LIMIT 1)""",
+    [("not_null", c, "") for c in ["emp_id", "first_name", "last_name", "age", "hire_date", "status"]]
+    + [("unique", "emp_id", ""), ("accepted_values", "status", ", ".join(f"'{v}'" for v in STAGED_STATUSES))],
+)
+
+LATE_ARRIVALS_SQL = """
+WITH runs AS (SELECT run_id, run_ts, mode, row_number() OVER (ORDER BY run_ts, run_id) AS seq FROM build_runs),
+files AS (SELECT f.path, (SELECT min(r.seq) FROM runs r WHERE r.run_ts >= f.modification_time) AS load_seq
+          FROM staged_files f),
+loaded AS (SELECT o.updated_at, f.load_seq FROM order_rows o JOIN files f ON f.path = o.source_file
+           WHERE f.load_seq IS NOT NULL),
+marks AS (SELECT r.seq, (SELECT max(x.updated_at) FROM loaded x WHERE x.load_seq < r.seq) AS mark FROM runs r)
+SELECT r.run_id, r.run_ts, r.mode, CAST(count(x.load_seq) AS BIGINT) AS new_rows,
+       CAST(count(x.load_seq) FILTER (WHERE m.mark IS NOT NULL AND (x.updated_at IS NULL OR x.updated_at < m.mark))
+            AS BIGINT) AS late_rows,
+       m.mark
+FROM runs r JOIN marks m ON m.seq = r.seq LEFT JOIN loaded x ON x.load_seq = r.seq
+GROUP BY r.run_id, r.run_ts, r.mode, m.mark
+"""
+
 SHIP_BEFORE_ORDER_SQL = f"""
 SELECT row_id, order_id, order_date, ship_date, source_file, CAST(order_date - ship_date AS INTEGER) AS days_early
 FROM ({STAGED_ORDERS_SELECT})
@@ -305,16 +353,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     runs = wh.runs
     rows = sched.with_load_run(wh.raw("order_rows").select("updated_at", "source_file"), wh.file_loads())
-    per_run = rows.groupBy("load_seq").agg(F.max("updated_at").alias("__max"))
-    marks = per_run.select(
-        F.col("load_seq").alias("seq"),
-        F.max("__max").over(Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)).alias("__m"),
-    )
-    # The per-run table has one row per run, so the window above sees at most the schedule.
+    per_run = rows.groupBy(F.col("load_seq").alias("seq")).agg(F.max("updated_at").alias("__max"))
     run_df = sched.runs_frame(spark, runs)
-    seq_marks = run_df.join(marks, "seq", "left").select(
-        "seq", F.max("__m").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)).alias("mark")
-    )
+    # One row per run: the window sees the schedule, not the data.
+    before = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    seq_marks = run_df.join(per_run, "seq", "left").select("seq", F.max("__max").over(before).alias("mark"))
     counted = rows.join(seq_marks.select(F.col("seq").alias("load_seq"), "mark"), "load_seq").groupBy("load_seq").agg(
         F.count(F.lit(1)).alias("new_rows"),
         F.count_if(F.col("mark").isNotNull() & (F.col("updated_at").isNull() | (F.col("updated_at") < F.col("mark")))).alias("late_rows"),
