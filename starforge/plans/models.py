@@ -16,7 +16,10 @@ from starforge.operators import scd2
 from starforge.operators.contracts import enforce_contract
 from starforge.operators.quality import Check, all_passed, audit, not_null, positive_value, unique
 from starforge.plans import staging
-from starforge.plans.sql_text import STAGED_ORDERS_SELECT, sql_date, sql_date_key, sql_decimal, sql_integer, sql_key
+from starforge.plans.sql_text import (
+    CUSTOMER_SNAPSHOT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT, history_dim_sql, sql_date, sql_date_key,
+    sql_decimal, sql_integer, sql_key,
+)
 from starforge.plans.warehouse import FACT_CONTRACT, warehouse
 from starforge.sources import tables
 
@@ -81,6 +84,34 @@ SELECT {sql_key(('order_id', 's'), ('order_date', 'date'), ('updated_at', 'times
 FROM kept WHERE rn = 1
 """
 
+SNAPSHOT_CUSTOMERS_SQL = f"SELECT customer_id, customer_name, updated_at, valid_from, valid_to FROM ({CUSTOMER_SNAPSHOT_SQL})"
+SNAPSHOT_PRODUCTS_SQL = (
+    "SELECT product_id, category, sub_category, product_name, updated_at, valid_from, valid_to "
+    f"FROM ({PRODUCT_SNAPSHOT_SQL})"
+)
+DIM_CUSTOMERS_HISTORY_SQL = history_dim_sql(
+    CUSTOMER_SNAPSHOT_SQL,
+    sql_key(("customer_id", "s"), ("customer_name", "s")) + " AS cust_surr_id",
+    ["cust_surr_id", "customer_id", "customer_name", "valid_from", "valid_to", "is_current", "updated_at"],
+)
+DIM_CUSTOMERS_CURRENT_SQL = (
+    "SELECT cust_surr_id, customer_id, customer_name, valid_from, valid_to, updated_at "
+    f"FROM ({DIM_CUSTOMERS_HISTORY_SQL}) WHERE is_current = 1"
+)
+DIM_PRODUCTS_HISTORY_SQL = history_dim_sql(
+    PRODUCT_SNAPSHOT_SQL,
+    sql_key(("product_id", "s"), ("category", "s"), ("sub_category", "s"), ("product_name", "s")) + " AS prod_surr_id",
+    ["prod_surr_id", "product_id", "category", "sub_category", "product_name", "valid_from", "valid_to",
+     "is_current", "updated_at"],
+)
+DIM_PRODUCTS_CURRENT_SQL = (
+    "SELECT prod_surr_id, product_id, category, sub_category, product_name, valid_from, valid_to, updated_at "
+    f"FROM ({DIM_PRODUCTS_HISTORY_SQL}) WHERE is_current = 1"
+)
+KEY_HISTORY_SQL = (
+    f"SELECT * FROM ({DIM_CUSTOMERS_HISTORY_SQL}) WHERE customer_id = 'CU-00-000001' ORDER BY valid_from DESC"
+)
+
 STAGE_LOCATION_SQL = "SELECT DISTINCT country_region, state, city, postal_code, region FROM order_rows"
 STAGE_PRODUCTS_SQL = "SELECT DISTINCT product_id, category, sub_category, product_name, updated_at FROM order_rows"
 

@@ -59,3 +59,63 @@ SELECT {sql_integer('row_id')} AS row_id, order_id, {sql_date('order_date')} AS
        {sql_decimal('cost_percent', 3, 2)} AS cost_percent, updated_at, source_file
 FROM order_rows
 """
+
+
+RUN_FILES_CTE = """runs AS (SELECT run_id, run_ts, row_number() OVER (ORDER BY run_ts, run_id) AS seq FROM build_runs),
+files AS (SELECT f.path, (SELECT min(r.seq) FROM runs r WHERE r.run_ts >= f.modification_time) AS load_seq
+          FROM staged_files f)"""
+
+
+def check_snapshot_sql(keys: list[str], payload: list[str], watched: list[str], order: str) -> str:
+    """History of a check-strategy snapshot over the order lines, in DuckDB SQL.
+
+    For every key and run that loads lines of it, a lateral top-1 finds the
+    preferred line among all lines loaded so far; a version starts wherever the
+    watched columns differ from the previous such run.
+    """
+    k = ", ".join(keys)
+    match = " AND ".join(f"l.{c} = rk.{c}" for c in keys)
+    not_null = " AND ".join(f"o.{c} IS NOT NULL" for c in keys)
+    changed = " OR ".join(f"prev_{c} IS DISTINCT FROM {c}" for c in watched)
+    return f"""
+WITH {RUN_FILES_CTE},
+lines AS (SELECT {", ".join("o." + c for c in keys + payload)}, f.load_seq
+          FROM order_rows o JOIN files f ON f.path = o.source_file
+          WHERE f.load_seq IS NOT NULL AND {not_null}),
+run_keys AS (SELECT DISTINCT {k}, load_seq FROM lines),
+best AS (
+  SELECT {", ".join("rk." + c for c in keys)}, rk.load_seq, {", ".join("b." + c for c in payload)}
+  FROM run_keys rk, LATERAL (
+    SELECT {", ".join("l." + c for c in payload)} FROM lines l
+    WHERE {match} AND l.load_seq <= rk.load_seq ORDER BY {order} LIMIT 1) b
+),
+chg AS (SELECT *, {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in watched)}, lag(load_seq) OVER w AS prev_seq
+        FROM best WINDOW w AS (PARTITION BY {k} ORDER BY load_seq)),
+starts AS (SELECT * FROM chg WHERE prev_seq IS NULL OR {changed})
+SELECT {", ".join("s." + c for c in keys + payload)}, r.run_ts AS valid_from,
+       lead(r.run_ts) OVER (PARTITION BY {", ".join("s." + c for c in keys)} ORDER BY s.load_seq) AS valid_to
+FROM starts s JOIN runs r ON r.seq = s.load_seq
+"""
+
+
+CUSTOMER_SNAPSHOT_SQL = check_snapshot_sql(
+    ["customer_id"], ["customer_name", "updated_at"], ["customer_name"],
+    "l.updated_at DESC NULLS LAST, l.customer_name ASC NULLS FIRST",
+)
+PRODUCT_SNAPSHOT_SQL = check_snapshot_sql(
+    ["product_id", "product_name"], ["category", "sub_category", "updated_at"], ["category", "sub_category"],
+    "l.updated_at DESC NULLS LAST, l.category ASC NULLS FIRST, l.sub_category ASC NULLS FIRST",
+)
+
+OPEN_END_SQL = "TIMESTAMP '2099-12-31 00:00:00'"
+
+
+def history_dim_sql(snapshot_sql: str, key_sql: str, columns: list[str]) -> str:
+    """A history dimension over a snapshot: hash key, sentinel end and current flag."""
+    cols = ", ".join(columns)
+    return f"""
+WITH snap AS ({snapshot_sql}),
+dim AS (SELECT {key_sql}, *, coalesce(valid_to, {OPEN_END_SQL}) AS end_at,
+               CAST(valid_to IS NULL AS INTEGER) AS is_current FROM snap)
+SELECT {cols} FROM (SELECT * EXCLUDE (valid_to), end_at AS valid_to FROM dim)
+"""
