@@ -22,7 +22,7 @@ from starforge.functions.keys import surrogate_key
 from starforge.operators import scd2
 from starforge.operators.contracts import enforce_contract, parse_contract
 from starforge.operators.dedupe import keep_first
-from starforge.operators.incremental import assert_same_schema, high_water_mark, incremental_merge
+from starforge.operators.incremental import assert_same_schema, incremental_merge
 from starforge.plans import schedule as sched
 from starforge.plans import staging
 from starforge.sources import tables
@@ -94,12 +94,15 @@ class Warehouse:
         return staging.stage_orders(self.raw("order_rows"))
 
     def loaded_orders(self) -> DataFrame:
-        """Staged order lines tagged with the run that loaded their file."""
-        def build():
-            raw = self.raw("order_rows")
-            staged = staging.stage_orders(raw.withColumn("__postal", F.col("postal_code")))
-            return sched.with_load_run(staged, self.file_loads())
-        return self._memo("loaded_orders", build)
+        """Staged order lines tagged with the run that loaded their file.
+
+        A lazy plan, not a stored copy: each consumer reads only the raw
+        columns it uses (column pruning reaches the Parquet scan), and the file
+        listing is the small side of the join.
+        """
+        raw = self.raw("order_rows")
+        staged = staging.stage_orders(raw.withColumn("__postal", F.col("postal_code")))
+        return sched.with_load_run(staged, self.file_loads())
 
     def staged_employees(self) -> DataFrame:
         return staging.stage_employees(self.raw("staff_extracts"))
@@ -323,7 +326,7 @@ class Warehouse:
         if not log:
             rebuilds = [i for i, r in enumerate(runs) if r.rebuilds or i == 0]
             start = rebuilds[-1]
-        fact, fact_rows, log_rows = None, 0, []
+        fact, fact_rows, fact_mark, log_rows = None, 0, None, []
         label = "fact_upsert" if one_per_order else "fact"
         for i in range(start, len(runs)):
             run = runs[i]
@@ -339,18 +342,19 @@ class Warehouse:
                 new_fact = cand
             else:
                 assert_same_schema(cand, fact)
-                mark = high_water_mark(fact, "updated_at")
+                mark = fact_mark
                 kept = cand.where(F.col("updated_at") >= F.lit(mark)) if mark is not None else cand.limit(0)
                 new_fact = incremental_merge(fact, kept, key)
             enforce_contract(new_fact.drop(RAW_LOCATION_KEY), FACT_CONTRACT, label)
             new_fact = session.materialize(new_fact, f"{label}-run{run.run_id}")
-            new_rows = new_fact.count()
+            # Row count and high-water mark of the new state in one aggregate.
+            new_rows, next_mark = new_fact.agg(F.count(F.lit(1)), F.max("updated_at")).first()
             if log:
-                n_cand = cand.count()
-                n_kept = n_cand if rebuild else kept.count()
+                passes = F.lit(rebuild) | (F.col("updated_at") >= F.lit(mark)) if mark is not None else F.lit(rebuild)
+                n_cand, n_kept = cand.agg(F.count(F.lit(1)), F.count_if(passes)).first()
                 replaced = 0 if rebuild else fact_rows + n_kept - new_rows
                 log_rows.append((run.run_id, run.mode, rebuild, mark, n_cand, n_kept, replaced, new_rows))
-            fact, fact_rows = new_fact, new_rows
+            fact, fact_rows, fact_mark = new_fact, new_rows, next_mark
         if fact is None:
             fact = self.candidates(0, one_per_order)
         return fact, log_rows

@@ -148,25 +148,74 @@ def fact_row(r):
         return None if d is None else d.year * 10000 + d.month * 100 + d.day
     return {
         "fct_primary_key": key(r["order_id"], r["order_date"], r["updated_at"]),
+        "cust_surr_id": key(r["customer_id"], r["customer_name"]),
         "order_id": r["order_id"],
-        "updated_at": r["updated_at"],
+        "ship_mode": r["ship_mode"],
         "order_date_id": dk(r["order_date"]),
+        "ship_date_id": dk(r["ship_date"]),
+        "location_surr_id": key(r["country_region"], r["state"], r["city"], r["postal_code"], r["region"]),
+        "prod_surr_id": key(r["product_id"], r["category"], r["sub_category"], r["product_name"]),
+        "customer_id": r["customer_id"],
+        "emp_id": r["emp_id"],
         "sales": r["sales"],
+        "quantity": r["quantity"],
+        "cost_percent": r["cost_percent"],
+        "updated_at": r["updated_at"],
     }
 
 
-def fact_incremental(staged, columns, files, runs):
+# Tie-break among one order's rows after updated_at and the fact key.
+FACT_REST = ["cust_surr_id", "ship_mode", "order_date_id", "ship_date_id", "location_surr_id", "prod_surr_id",
+             "customer_id", "emp_id", "sales", "quantity", "cost_percent"]
+
+
+def one_per_order(cand):
+    """Greatest updated_at per order (NULL lowest), ties to the smallest fact key."""
+    best = {}
+    for c in cand:
+        if c["order_id"] is None:
+            continue
+        b = best.get(c["order_id"])
+        ck = ((c["updated_at"] is not None, c["updated_at"]),
+              (c["fct_primary_key"], sort_key_nulls_first([c[f] for f in FACT_REST])))
+        if b is None:
+            best[c["order_id"]] = c
+            continue
+        bk = ((b["updated_at"] is not None, b["updated_at"]),
+              (b["fct_primary_key"], sort_key_nulls_first([b[f] for f in FACT_REST])))
+        if ck[0][0] != bk[0][0]:
+            if ck[0][0]:
+                best[c["order_id"]] = c
+        elif ck[0][0] and ck[0][1] != bk[0][1]:
+            if ck[0][1] > bk[0][1]:
+                best[c["order_id"]] = c
+        elif ck[1] < bk[1]:
+            best[c["order_id"]] = c
+    return list(best.values())
+
+
+def fact_incremental(staged, columns, files, runs, by_order=False, log=None):
     seq_of = load_seq_of(files, runs)
+    key = "order_id" if by_order else "fct_primary_key"
     fact = []
     for i, run in enumerate(runs):
         loaded = [r for r in staged if seq_of.get(r["source_file"], 10**9) <= run["seq"]]
         cand = [fact_row(r) for r in dedupe(loaded, columns)]
+        if by_order:
+            cand = one_per_order(cand)
         if i == 0 or run["mode"] == "full_refresh" or not fact:
             fact = cand
+            if log is not None:
+                log.append((run["run_id"], True, None, len(cand), len(cand), 0, len(fact)))
             continue
         marks = [f["updated_at"] for f in fact if f["updated_at"] is not None]
         mark = max(marks) if marks else None
         kept = [c for c in cand if mark is not None and c["updated_at"] is not None and c["updated_at"] >= mark]
-        drop = {c["fct_primary_key"] for c in kept}
-        fact = [f for f in fact if f["fct_primary_key"] not in drop] + kept
+        drop = {c[key] for c in kept}
+        before = len(fact)
+        fact = [f for f in fact if f[key] not in drop]
+        replaced = before - len(fact)
+        fact = fact + kept
+        if log is not None:
+            log.append((run["run_id"], False, mark, len(cand), len(kept), replaced, len(fact)))
     return fact

@@ -15,7 +15,7 @@ FOLDERS = ["sf0.001", "odd"]
 def _inputs(spark, folder):
     wh = warehouse(spark, data_dir(folder))
     files = [r.asDict() for r in wh.raw("staged_files").collect()]
-    runs = [{"seq": r.seq, "run_ts": r.run_ts, "mode": r.mode} for r in wh.runs]
+    runs = [{"seq": r.seq, "run_id": r.run_id, "run_ts": r.run_ts, "mode": r.mode} for r in wh.runs]
     return wh, files, runs
 
 
@@ -69,6 +69,27 @@ def test_incremental_fact(spark, folder):
     assert _bag(got, cols) == _bag(want, cols)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_true_upsert_fact(spark, folder):
+    wh, files, runs = _inputs(spark, folder)
+    staged_df = wh.staged_orders()
+    staged = [r.asDict() for r in staged_df.collect()]
+    want = brute.fact_incremental(staged, staged_df.columns, files, runs, by_order=True)
+    cols = ["fct_primary_key", "order_id", "updated_at", "order_date_id", "sales"]
+    got = [r.asDict() for r in wh.fact_true_upsert().select(*cols).collect()]
+    assert _bag(got, cols) == _bag(want, cols)
+
+
+def test_fact_load_log(spark):
+    wh, files, runs = _inputs(spark, "sf0.001")
+    staged_df = wh.staged_orders()
+    staged = [r.asDict() for r in staged_df.collect()]
+    want = []
+    brute.fact_incremental(staged, staged_df.columns, files, runs, log=want)
+    _, got = wh.load_fact(log=True)
+    assert [(r[0], r[2], r[3], r[4], r[5], r[6], r[7]) for r in got] == want
+
+
 def test_full_refresh_keeps_one_row_per_dedupe_key(spark):
     wh, _, _ = _inputs(spark, "odd")
     fact = wh.fact_full_refresh()
