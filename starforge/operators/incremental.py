@@ -48,3 +48,14 @@ def incremental_merge(prev: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     assert_same_schema(delta, prev)
     drop = delta.select(*keys).distinct()
     return prev.join(drop, list(keys), "left_anti").unionByName(delta)
+
+
+def update_where(df: DataFrame, cond, assignments: dict, touched_col: str | None = None, touched_value=None) -> DataFrame:
+    """Rows matching ``cond`` get ``assignments`` (column -> Column or value);
+    with ``touched_col`` those rows also get ``touched_value`` (a new update
+    time). One projection: no join, no second pass."""
+    changes = {c: F.when(cond, v if hasattr(v, "alias") else F.lit(v)).otherwise(F.col(c)) for c, v in assignments.items()}
+    if touched_col:
+        changes[touched_col] = F.when(cond, touched_value if hasattr(touched_value, "alias") else F.lit(touched_value)
+                                      ).otherwise(F.col(touched_col))
+    return df.withColumns(changes)

@@ -154,3 +154,21 @@ def test_freshness_and_diff(spark):
     a = spark.createDataFrame([("x",), ("x",), ("y",)], "v string")
     e = spark.createDataFrame([("x",), ("z",)], "v string")
     assert sorted(q.diff_rows(a, e, ["v"]).collect()) == [("missing", "z"), ("unexpected", "x"), ("unexpected", "y")]
+
+
+def test_update_where_changes_only_matching_rows(spark):
+    from starforge.operators.incremental import update_where
+
+    df = spark.createDataFrame([(1, "AE", JAN1), (2, "AE", JAN1)], "emp_id long, job_title string, updated_at timestamp_ntz")
+    out = update_where(df, F.col("emp_id") == 1, {"job_title": "MGR"}, "updated_at", F.lit(FEB1).cast("timestamp_ntz"))
+    assert sorted(out.collect()) == [(1, "MGR", FEB1), (2, "AE", JAN1)]
+
+
+def test_list_folder_reads_metadata(spark, tmp_path):
+    from starforge.sources.stage import list_folder
+
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "x.csv").write_text("h\n1\n")
+    (tmp_path / "y.tmp").write_text("zz")
+    rows = list_folder(spark, str(tmp_path), "*.csv").collect()
+    assert [(r.path.endswith("a/x.csv"), r.length) for r in rows] == [(True, 4)]
