@@ -225,6 +225,31 @@ def replay_timestamp(
     )
 
 
+def validity_problems(history: DataFrame, key: str) -> DataFrame:
+    """Broken validity in a history: one row per (version, problem).
+
+    'open' marks each open version of a key beyond its earliest; 'overlap' a
+    version whose interval meets an earlier-starting one (open end unbounded)
+    or that starts at the same instant as another; 'inverted' an end before
+    its start. One window pass, partitioned by key.
+    """
+    far = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
+    by_start = Window.partitionBy(key).orderBy(VALID_FROM)
+    open_w = Window.partitionBy(key, F.col(VALID_TO).isNull()).orderBy(VALID_FROM)
+    flagged = history.select(
+        key, VALID_FROM, VALID_TO,
+        F.max(F.coalesce(VALID_TO, far)).over(by_start.rowsBetween(Window.unboundedPreceding, -1)).alias("__prev_end"),
+        F.count(F.lit(1)).over(Window.partitionBy(key, VALID_FROM)).alias("__same_start"),
+        F.row_number().over(open_w).alias("__open_rank"),
+    )
+    problems = F.array(
+        F.when(F.col(VALID_TO).isNull() & (F.col("__open_rank") > 1), F.lit("open")),
+        F.when((F.col("__same_start") > 1) | (F.col("__prev_end") > F.col(VALID_FROM)), F.lit("overlap")),
+        F.when(F.col(VALID_TO) < F.col(VALID_FROM), F.lit("inverted")),
+    )
+    return flagged.select(key, VALID_FROM, VALID_TO, F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
+
+
 def with_validity(history: DataFrame, open_end: str = OPEN_END) -> DataFrame:
     """Replace an open end by the sentinel and add ``is_current`` (1 while open)."""
     return history.withColumn("is_current", F.col(VALID_TO).isNull().cast("int")).withColumn(

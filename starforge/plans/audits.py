@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from starforge.functions.parse import integer_or_null
 from starforge.operators import quality as q
+from starforge.operators import scd2
 from starforge.operators.contracts import contract_report
 from starforge.plans import schedule as sched
 from starforge.plans import staging
-from starforge.plans.sql_text import STAGED_ORDERS_SELECT, sql_date, sql_integer
+from starforge.plans.sql_text import (
+    CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT, sql_date, sql_integer,
+)
 from starforge.plans.warehouse import (
     CUSTOMERS_CONTRACT, EMPLOYEES_CONTRACT, FACT_CONTRACT, LOCATION_CONTRACT, PRODUCTS_CONTRACT, warehouse,
 )
@@ -161,27 +164,10 @@ def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
         ("snapshot_employees", wh.employee_versions(), F.col("emp_id").cast("string")),
         ("snapshot_products", wh.product_versions(), F.concat_ws("|", "product_id", "product_name")),
     ]
-    far = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
     out = None
     for table, versions, key in inputs:
-        v = versions.select(key.alias("natural_key"), "valid_from", "valid_to")
-        by_start = Window.partitionBy("natural_key").orderBy("valid_from")
-        open_w = Window.partitionBy("natural_key", F.col("valid_to").isNull()).orderBy("valid_from")
-        flagged = v.select(
-            "natural_key", "valid_from", "valid_to",
-            F.max(F.coalesce("valid_to", far)).over(by_start.rowsBetween(Window.unboundedPreceding, -1)).alias("__prev_end"),
-            F.count(F.lit(1)).over(Window.partitionBy("natural_key", "valid_from")).alias("__same_start"),
-            F.row_number().over(open_w).alias("__open_rank"),
-        )
-        problems = F.array(
-            F.when(F.col("valid_to").isNull() & (F.col("__open_rank") > 1), F.lit("open")),
-            F.when((F.col("__same_start") > 1) | (F.col("__prev_end") > F.col("valid_from")), F.lit("overlap")),
-            F.when(F.col("valid_to") < F.col("valid_from"), F.lit("inverted")),
-        )
-        rows = flagged.select(
-            F.lit(table).alias("table_name"), "natural_key", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"),
-            "valid_from",
-        )
+        rows = scd2.validity_problems(versions.select(key.alias("natural_key"), "valid_from", "valid_to"), "natural_key")
+        rows = rows.select(F.lit(table).alias("table_name"), "natural_key", "problem", "valid_from")
         out = rows if out is None else out.unionByName(rows)
     return out
 
@@ -313,6 +299,38 @@ FROM runs r JOIN marks m ON m.seq = r.seq LEFT JOIN loaded x ON x.load_seq = r.s
 GROUP BY r.run_id, r.run_ts, r.mode, m.mark
 """
 
+PRODUCT_KEY_SPLITS_SQL = f"""
+SELECT product_id, count(DISTINCT product_name) AS names, count(*) AS versions,
+       count(DISTINCT CASE WHEN valid_to IS NULL THEN product_name END) AS open_keys
+FROM ({PRODUCT_SNAPSHOT_SQL}) GROUP BY product_id HAVING count(DISTINCT product_name) >= 2
+"""
+
+
+def _integrity_sql(table: str, snapshot_sql: str, key_sql: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, natural_key, problem, valid_from FROM (
+  SELECT natural_key, valid_from,
+         unnest([CASE WHEN valid_to IS NULL AND open_rank > 1 THEN 'open' END,
+                 CASE WHEN same_start > 1 OR prev_end > valid_from THEN 'overlap' END,
+                 CASE WHEN valid_to < valid_from THEN 'inverted' END]) AS problem
+  FROM (
+    SELECT natural_key, valid_from, valid_to,
+           max(coalesce(valid_to, TIMESTAMP '9999-12-31 23:59:59')) OVER (
+             PARTITION BY natural_key ORDER BY valid_from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end,
+           count(*) OVER (PARTITION BY natural_key, valid_from) AS same_start,
+           row_number() OVER (PARTITION BY natural_key, valid_to IS NULL ORDER BY valid_from) AS open_rank
+    FROM (SELECT {key_sql} AS natural_key, valid_from, valid_to FROM ({snapshot_sql}))
+  )
+) WHERE problem IS NOT NULL
+"""
+
+
+HISTORY_INTEGRITY_SQL = "\nUNION ALL\n".join([
+    _integrity_sql("snapshot_customers", CUSTOMER_SNAPSHOT_SQL, "customer_id"),
+    _integrity_sql("snapshot_employees", EMPLOYEE_SNAPSHOT_SQL, "CAST(emp_id AS VARCHAR)"),
+    _integrity_sql("snapshot_products", PRODUCT_SNAPSHOT_SQL, "product_id || '|' || product_name"),
+])
+
 SHIP_BEFORE_ORDER_SQL = f"""
 SELECT row_id, order_id, order_date, ship_date, source_file, CAST(order_date - ship_date AS INTEGER) AS days_early
 FROM ({STAGED_ORDERS_SELECT})

@@ -17,7 +17,7 @@ from starforge.operators.contracts import enforce_contract
 from starforge.operators.quality import Check, all_passed, audit, not_null, positive_value, unique
 from starforge.plans import staging
 from starforge.plans.sql_text import (
-    CUSTOMER_SNAPSHOT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT, history_dim_sql, sql_date, sql_date_key,
+    CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT, history_dim_sql, sql_date, sql_date_key,
     sql_decimal, sql_integer, sql_key,
 )
 from starforge.plans.warehouse import FACT_CONTRACT, warehouse
@@ -108,6 +108,18 @@ DIM_PRODUCTS_CURRENT_SQL = (
     "SELECT prod_surr_id, product_id, category, sub_category, product_name, valid_from, valid_to, updated_at "
     f"FROM ({DIM_PRODUCTS_HISTORY_SQL}) WHERE is_current = 1"
 )
+SNAPSHOT_EMPLOYEES_SQL = EMPLOYEE_SNAPSHOT_SQL
+DIM_EMPLOYEES_HISTORY_SQL = history_dim_sql(
+    EMPLOYEE_SNAPSHOT_SQL,
+    sql_key(("emp_id", "integer"), ("first_name", "s"), ("last_name", "s")) + " AS emp_surr_id",
+    ["emp_surr_id", "emp_id", "first_name", "last_name", "level", "state", "age", "hire_date", "job_title",
+     "status", "valid_from", "valid_to", "is_current", "updated_at"],
+)
+DIM_EMPLOYEES_CURRENT_SQL = (
+    "SELECT * EXCLUDE (is_current) "
+    f"FROM ({DIM_EMPLOYEES_HISTORY_SQL}) WHERE is_current = 1"
+)
+DIM_EMPLOYEES_ACTIVE_SQL = f"SELECT * FROM ({DIM_EMPLOYEES_CURRENT_SQL}) WHERE status = 'A'"
 KEY_HISTORY_SQL = (
     f"SELECT * FROM ({DIM_CUSTOMERS_HISTORY_SQL}) WHERE customer_id = 'CU-00-000001' ORDER BY valid_from DESC"
 )

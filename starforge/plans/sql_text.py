@@ -119,3 +119,40 @@ dim AS (SELECT {key_sql}, *, coalesce(valid_to, {OPEN_END_SQL}) AS end_at,
                CAST(valid_to IS NULL AS INTEGER) AS is_current FROM snap)
 SELECT {cols} FROM (SELECT * EXCLUDE (valid_to), end_at AS valid_to FROM dim)
 """
+
+
+EMPLOYEE_COLUMNS = ["first_name", "last_name", "level", "state", "age", "hire_date", "job_title", "status"]
+
+EMPLOYEE_SNAPSHOT_SQL = f"""
+WITH {RUN_FILES_CTE},
+staff_files AS (SELECT DISTINCT source_file AS path FROM staff_extracts),
+loaded AS (SELECT f.path, f.load_seq, s.modification_time
+           FROM files f JOIN staff_files USING (path) JOIN staged_files s USING (path)
+           WHERE f.load_seq IS NOT NULL),
+newest AS (SELECT path, load_seq FROM (
+             SELECT *, row_number() OVER (PARTITION BY load_seq ORDER BY modification_time DESC, path DESC) AS rn
+             FROM loaded) WHERE rn = 1),
+epochs AS (SELECT n.path, n.load_seq AS seq, r.run_ts, row_number() OVER (ORDER BY n.load_seq) AS epoch
+           FROM newest n JOIN runs r ON r.seq = n.load_seq),
+staged AS (SELECT {sql_integer('emp_id')} AS emp_id, name AS first_name, surname AS last_name, level, state,
+                  {sql_integer('age')} AS age, {sql_date('hire_date')} AS hire_date, job_title, status, updated_at,
+                  source_file
+           FROM staff_extracts),
+obs AS (SELECT * FROM (
+          SELECT e.epoch, s.* EXCLUDE (source_file),
+                 row_number() OVER (PARTITION BY s.emp_id, e.epoch ORDER BY s.updated_at DESC,
+                   {", ".join(f"s.{c} ASC NULLS FIRST" for c in EMPLOYEE_COLUMNS)}) AS rn
+          FROM staged s JOIN epochs e ON e.path = s.source_file
+          WHERE s.emp_id IS NOT NULL AND s.updated_at IS NOT NULL) WHERE rn = 1),
+streaks AS (SELECT *, epoch - row_number() OVER (PARTITION BY emp_id ORDER BY epoch) AS streak FROM obs),
+flagged AS (SELECT *,
+              max(updated_at) OVER (PARTITION BY emp_id, streak ORDER BY epoch
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+              max(epoch) OVER (PARTITION BY emp_id, streak) AS streak_end
+            FROM streaks),
+ins AS (SELECT *, lead(updated_at) OVER (PARTITION BY emp_id, streak ORDER BY epoch) AS next_from
+        FROM flagged WHERE prev_max IS NULL OR updated_at > prev_max)
+SELECT i.emp_id, {", ".join("i." + c for c in EMPLOYEE_COLUMNS)}, i.updated_at, i.updated_at AS valid_from,
+       coalesce(i.next_from, nx.run_ts) AS valid_to
+FROM ins i LEFT JOIN epochs nx ON nx.epoch = i.streak_end + 1
+"""

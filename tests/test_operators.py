@@ -172,3 +172,22 @@ def test_list_folder_reads_metadata(spark, tmp_path):
     (tmp_path / "y.tmp").write_text("zz")
     rows = list_folder(spark, str(tmp_path), "*.csv").collect()
     assert [(r.path.endswith("a/x.csv"), r.length) for r in rows] == [(True, 4)]
+
+
+def test_validity_problems_finds_planted_faults(spark):
+    d = dt.datetime
+    rows = [
+        ("ok", d(2024, 1, 1), d(2024, 2, 1)), ("ok", d(2024, 2, 1), None),
+        ("two_open", d(2024, 1, 1), None), ("two_open", d(2024, 3, 1), None),
+        ("overlap", d(2024, 1, 1), d(2024, 3, 1)), ("overlap", d(2024, 2, 1), d(2024, 4, 1)),
+        ("same", d(2024, 1, 1), d(2024, 2, 1)), ("same", d(2024, 1, 1), d(2024, 3, 1)),
+        ("inverted", d(2024, 3, 1), d(2024, 1, 1)),
+    ]
+    hist = spark.createDataFrame(rows, "k string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = sorted((r.k, r.problem, r.valid_from) for r in scd2.validity_problems(hist, "k").collect())
+    assert got == [
+        ("inverted", "inverted", d(2024, 3, 1)),
+        ("overlap", "overlap", d(2024, 2, 1)),
+        ("same", "overlap", d(2024, 1, 1)), ("same", "overlap", d(2024, 1, 1)),
+        ("two_open", "open", d(2024, 3, 1)), ("two_open", "overlap", d(2024, 3, 1)),
+    ]
