@@ -77,6 +77,12 @@ class Warehouse:
             self._paths[name] = path
         return self.spark.read.parquet(path)
 
+    def _memo_written(self, name: str, build: Callable[[], str]) -> DataFrame:
+        """Like ``_memo`` for builders that write their own folder and return its path."""
+        if name not in self._paths:
+            self._paths[name] = build()
+        return self.spark.read.parquet(self._paths[name])
+
     def raw(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
 
@@ -326,7 +332,7 @@ class Warehouse:
         if not log:
             rebuilds = [i for i, r in enumerate(runs) if r.rebuilds or i == 0]
             start = rebuilds[-1]
-        fact, fact_rows, fact_mark, log_rows = None, 0, None, []
+        fact, fact_rows, fact_mark, log_rows, written = None, 0, None, [], []
         label = "fact_upsert" if one_per_order else "fact"
         for i in range(start, len(runs)):
             run = runs[i]
@@ -346,7 +352,12 @@ class Warehouse:
                 kept = cand.where(F.col("updated_at") >= F.lit(mark)) if mark is not None else cand.limit(0)
                 new_fact = incremental_merge(fact, kept, key)
             enforce_contract(new_fact.drop(RAW_LOCATION_KEY), FACT_CONTRACT, label)
-            new_fact = session.materialize(new_fact, f"{label}-run{run.run_id}")
+            path = session.fresh_dir(self.spark, f"{label}-run{run.run_id}")
+            new_fact = session.spark_read_written(new_fact, path)
+            # Keep the new state and the one before it; older states of this load go.
+            written.append(path)
+            if len(written) > 2:
+                session.remove_own_dir(written.pop(0))
             # Row count and high-water mark of the new state in one aggregate.
             new_rows, next_mark = new_fact.agg(F.count(F.lit(1)), F.max("updated_at")).first()
             if log:
@@ -356,18 +367,27 @@ class Warehouse:
                 log_rows.append((run.run_id, run.mode, rebuild, mark, n_cand, n_kept, replaced, new_rows))
             fact, fact_rows, fact_mark = new_fact, new_rows, next_mark
         if fact is None:
-            fact = self.candidates(0, one_per_order)
+            path = session.fresh_dir(self.spark, f"{label}-empty")
+            fact = session.spark_read_written(self.candidates(0, one_per_order), path)
+            written.append(path)
+        self._last_fact_path = written[-1]
         return fact, log_rows
 
     def fact_state(self) -> DataFrame:
         """The incremental fact with the raw-postal location key alongside."""
-        return self._memo("fact_incremental", lambda: self.load_fact()[0])
+        return self._memo_written("fact_incremental", lambda: self._load_fact_path())
 
     def fact_incremental(self) -> DataFrame:
         return self.fact_state().drop(RAW_LOCATION_KEY)
 
     def fact_true_upsert(self) -> DataFrame:
-        return self._memo("fact_true_upsert", lambda: self.load_fact(one_per_order=True)[0]).drop(RAW_LOCATION_KEY)
+        return self._memo_written(
+            "fact_true_upsert", lambda: self._load_fact_path(one_per_order=True)
+        ).drop(RAW_LOCATION_KEY)
+
+    def _load_fact_path(self, one_per_order: bool = False) -> str:
+        self.load_fact(one_per_order=one_per_order)
+        return self._last_fact_path
 
     def fact_full_refresh(self, seq: int | None = None) -> DataFrame:
         """Fact rebuilt from all raw order rows (``seq`` None) or from the lines

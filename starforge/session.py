@@ -32,13 +32,37 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _arrow_filesystem(path: str):
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def remove_own_dir(path: str) -> None:
+    """Delete a folder this library created earlier in the same job.
+
+    Only ever called on folders returned by ``fresh_dir`` in the same run, such
+    as superseded intermediate states; never on a path from an argument, a
+    setting or the data.
+    """
+    filesystem, inner = _arrow_filesystem(path)
+    filesystem.delete_dir(inner)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh Parquet folder and read it back.
 
     Cuts the lineage of iterative plans (run-by-run loads) so that a lost
     executor recomputes from the written state, not from the first run.
     """
-    spark = df.sparkSession
-    path = fresh_dir(spark, label)
+    return spark_read_written(df, fresh_dir(df.sparkSession, label))
+
+
+def spark_read_written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (which must not exist) and read it back."""
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
