@@ -103,18 +103,19 @@ def dedupe_orders(staged: DataFrame) -> DataFrame:
     return keep_first(staged, ORDER_DEDUPE_KEYS, dedupe_order(staged.columns))
 
 
-def fact_rows(staged: DataFrame, keep_raw_location: bool = False) -> DataFrame:
+def fact_rows(staged: DataFrame, keep_raw_location: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 14 order fact columns of staged lines.
 
     Every key is a hash of the line's own columns, so building the fact needs
     no dimension lookup. The location key hashes the staged integer postal code;
     with ``keep_raw_location`` a 15th column ``raw_location_surr_id`` hashes the
-    postal code as delivered, the way the location dimension does.
+    postal code as delivered, the way the location dimension does. Columns
+    named in ``extra`` pass through at the end.
     """
-    extra = []
+    extra_cols = []
     if keep_raw_location:
         text = [F.col("postal_code_text" if c == "postal_code" else c) for c in LOCATION_COLUMNS]
-        extra = [surrogate_key_of([(c, T.StringType()) for c in text]).alias("raw_location_surr_id")]
+        extra_cols = [surrogate_key_of([(c, T.StringType()) for c in text]).alias("raw_location_surr_id")]
     return staged.select(
         surrogate_key(staged, "order_id", "order_date", "updated_at").alias("fct_primary_key"),
         surrogate_key(staged, "customer_id", "customer_name").alias("cust_surr_id"),
@@ -130,6 +131,7 @@ def fact_rows(staged: DataFrame, keep_raw_location: bool = False) -> DataFrame:
         "quantity",
         "cost_percent",
         "updated_at",
+        *extra_cols,
         *extra,
     )
 

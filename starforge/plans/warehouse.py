@@ -302,69 +302,142 @@ class Warehouse:
             ).drop("__rank", "__prev_min", "load_ts")
         return self._memo("order_survivors", build)
 
+    def _one_per_order(self, rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+        """Greatest ``updated_at`` per order (NULL lowest), ties to the smallest
+        fact key, then the remaining fact columns; NULL orders dropped."""
+        rest = [c for c in staging.FACT_COLUMNS if c not in ("order_id", "updated_at", "fct_primary_key")]
+        return keep_first(
+            rows.where(F.col("order_id").isNotNull()),
+            ["order_id", *extra_keys],
+            [F.col("updated_at").desc_nulls_last(), F.col("fct_primary_key").asc()]
+            + [F.col(c).asc_nulls_first() for c in rest],
+        )
+
     def candidates(self, seq: int, one_per_order: bool = False) -> DataFrame:
         """Fact rows of the lines loaded by run ``seq``, de-duplicated."""
         alive = (F.col("from_seq") <= seq) & (F.col("to_seq").isNull() | (F.col("to_seq") > seq))
         lines = self.survivors().where(alive).drop("from_seq", "to_seq")
         rows = staging.fact_rows(lines, keep_raw_location=True)
-        if one_per_order:
-            rows = keep_first(
-                rows.where(F.col("order_id").isNotNull()),
-                ["order_id"],
-                [F.col("updated_at").desc_nulls_last(), F.col("fct_primary_key").asc()]
-                + [F.col(c).asc_nulls_first() for c in staging.FACT_COLUMNS if c not in ("order_id", "updated_at", "fct_primary_key")],
-            )
-        return rows
+        return self._one_per_order(rows) if one_per_order else rows
+
+    def fact_backfill(self, upto_seq: int, one_per_order: bool = False) -> DataFrame:
+        """The fact after runs 1..``upto_seq`` in one set-based pass.
+
+        A rebuild replaces the fact, so only runs from the last rebuild ``L``
+        matter. High-water marks never fall, and after ``L`` the mark is at
+        least the rebuild's largest ``updated_at`` (``M``); so only survivor
+        lines with ``updated_at >= M`` (the hot lines) can be kept by a later
+        run. For each later run the hot lines alive at that run give its mark
+        (running maximum of the marks before) and its kept rows; each key's
+        rows then come from the last batch that held the key: the rebuild, or
+        the latest run that kept it. This equals applying the runs one by one
+        (the tests check it) but writes the fact once.
+        """
+        runs = self.runs[:upto_seq]
+        key = "order_id" if one_per_order else "fct_primary_key"
+        start = max(i for i, r in enumerate(runs) if r.rebuilds or i == 0)
+        base, size, top = None, 0, None
+        # An empty fact counts as a first run: move the rebuild forward past empty runs.
+        while start < len(runs):
+            base = self.candidates(runs[start].seq, one_per_order)
+            size, top = base.agg(F.count(F.lit(1)), F.max("updated_at")).first()
+            if size or start == len(runs) - 1:
+                break
+            start += 1
+        if base is None:
+            return self.candidates(0, one_per_order)
+        later = [r.seq for r in runs[start + 1:]]
+        if not later or top is None or size == 0:
+            return base
+        first, last = later[0], later[-1]
+        hot_lines = self.survivors().where(
+            (F.col("updated_at") >= sched.ts_literal(top)) & (F.col("from_seq") <= last)
+            & (F.col("to_seq").isNull() | (F.col("to_seq") > first))
+        )
+        per_run = self._hot_per_run(hot_lines, first, last, one_per_order)
+        run_max = {r: m for r, m in per_run.groupBy("run_seq").agg(F.max("updated_at")).collect()}
+        marks, mark = {}, top
+        for seq in later:
+            marks[seq] = mark
+            if run_max.get(seq) is not None and run_max[seq] > mark:
+                mark = run_max[seq]
+        mark_df = self.spark.createDataFrame(
+            [(seq, m.isoformat(sep=" ")) for seq, m in marks.items()], "run_seq int, mark string"
+        ).withColumn("mark", F.col("mark").cast("timestamp_ntz"))
+        kept = per_run.join(F.broadcast(mark_df), "run_seq").where(F.col("updated_at") >= F.col("mark")).drop("mark")
+        newest = F.max("run_seq").over(Window.partitionBy(key))
+        latest = kept.withColumn("__newest", newest).where(F.col("run_seq") == F.col("__newest"))
+        latest = latest.drop("run_seq", "__newest")
+        return base.join(latest.select(key).distinct(), key, "left_anti").unionByName(latest)
+
+    def _hot_per_run(self, hot_lines: DataFrame, first: int, last: int, one_per_order: bool) -> DataFrame:
+        """Fact rows of hot lines, once per run (``run_seq``) in which the line survives."""
+        span_from = F.greatest(F.col("from_seq"), F.lit(first))
+        span_to = F.least(F.coalesce(F.col("to_seq") - 1, F.lit(last)), F.lit(last))
+        lines = hot_lines.withColumn("run_seq", F.explode(F.sequence(span_from, span_to)))
+        rows = staging.fact_rows(lines, keep_raw_location=True, extra=("run_seq",))
+        return self._one_per_order(rows, extra_keys=("run_seq",)) if one_per_order else rows
+
+    def _step(self, fact: DataFrame | None, fact_rows: int, fact_mark, run: sched.Run, first: bool,
+              one_per_order: bool):
+        """One run of the incremental load on stored state ``fact``.
+
+        Returns ``(new_fact, candidates, kept, mark, rebuilt)``; nothing is
+        written. The first run, a full refresh or an empty fact rebuilds; any
+        other run keeps candidates at or after the mark, drops fact rows whose
+        key they hold and appends them. The incoming schema must equal the
+        stored one, and both sides must match the fact contract.
+        """
+        label = "fact_upsert" if one_per_order else "fact"
+        key = ["order_id"] if one_per_order else ["fct_primary_key"]
+        cand = self.candidates(run.seq, one_per_order)
+        enforce_contract(cand.drop(RAW_LOCATION_KEY), FACT_CONTRACT, label)
+        rebuilt = first or run.rebuilds or fact is None or fact_rows == 0
+        if rebuilt:
+            return cand, cand, cand, None, True
+        assert_same_schema(cand, fact)
+        mark = fact_mark
+        kept = cand.where(F.col("updated_at") >= sched.ts_literal(mark)) if mark is not None else cand.limit(0)
+        new_fact = incremental_merge(fact, kept, key)
+        enforce_contract(new_fact.drop(RAW_LOCATION_KEY), FACT_CONTRACT, label)
+        return new_fact, cand, kept, mark, False
 
     def load_fact(self, one_per_order: bool = False, log: bool = False):
-        """Run the incremental fact load over the schedule.
+        """Replay the incremental fact load run by run over the schedule.
 
         Returns ``(fact, log_rows)``. A full refresh replaces the fact, so
         without ``log`` the loop starts at the last rebuild and skips runs that
         load no new file (re-running them changes nothing). Each state is
         written to a new folder before the next run reads it; a failed run
-        leaves the previous state readable.
+        leaves the previous state readable, and states older than the previous
+        one are removed.
         """
         runs = self.runs
-        key = ["order_id"] if one_per_order else ["fct_primary_key"]
         file_seqs = {r.load_seq for r in self.file_loads().select("load_seq").distinct().collect()}
         start = 0
         if not log:
-            rebuilds = [i for i, r in enumerate(runs) if r.rebuilds or i == 0]
-            start = rebuilds[-1]
+            start = max(i for i, r in enumerate(runs) if r.rebuilds or i == 0)
         fact, fact_rows, fact_mark, log_rows, written = None, 0, None, [], []
         label = "fact_upsert" if one_per_order else "fact"
         for i in range(start, len(runs)):
             run = runs[i]
-            rebuild = i == start or run.rebuilds or fact_rows == 0
-            if not log and not rebuild and run.seq not in file_seqs:
+            changes = run.rebuilds or run.seq in file_seqs or i == start
+            if not log and not changes:
                 continue
-            if not log and fact is not None and fact_rows == 0 and run.seq not in file_seqs and not run.rebuilds:
-                continue
-            cand = self.candidates(run.seq, one_per_order)
-            enforce_contract(cand.drop(RAW_LOCATION_KEY), FACT_CONTRACT, label)
-            if rebuild:
-                mark, kept, replaced = None, cand, 0
-                new_fact = cand
-            else:
-                assert_same_schema(cand, fact)
-                mark = fact_mark
-                kept = cand.where(F.col("updated_at") >= F.lit(mark)) if mark is not None else cand.limit(0)
-                new_fact = incremental_merge(fact, kept, key)
-            enforce_contract(new_fact.drop(RAW_LOCATION_KEY), FACT_CONTRACT, label)
+            new_fact, cand, kept, mark, rebuilt = self._step(fact, fact_rows, fact_mark, run, i == start, one_per_order)
             path = session.fresh_dir(self.spark, f"{label}-run{run.run_id}")
             new_fact = session.spark_read_written(new_fact, path)
-            # Keep the new state and the one before it; older states of this load go.
             written.append(path)
             if len(written) > 2:
                 session.remove_own_dir(written.pop(0))
             # Row count and high-water mark of the new state in one aggregate.
             new_rows, next_mark = new_fact.agg(F.count(F.lit(1)), F.max("updated_at")).first()
             if log:
-                passes = F.lit(rebuild) | (F.col("updated_at") >= F.lit(mark)) if mark is not None else F.lit(rebuild)
+                passes = F.lit(True) if rebuilt else (
+                    F.col("updated_at") >= sched.ts_literal(mark) if mark is not None else F.lit(False))
                 n_cand, n_kept = cand.agg(F.count(F.lit(1)), F.count_if(passes)).first()
-                replaced = 0 if rebuild else fact_rows + n_kept - new_rows
-                log_rows.append((run.run_id, run.mode, rebuild, mark, n_cand, n_kept, replaced, new_rows))
+                replaced = 0 if rebuilt else fact_rows + n_kept - new_rows
+                log_rows.append((run.run_id, run.mode, rebuilt, mark, n_cand, n_kept, replaced, new_rows))
             fact, fact_rows, fact_mark = new_fact, new_rows, next_mark
         if fact is None:
             path = session.fresh_dir(self.spark, f"{label}-empty")
@@ -373,22 +446,37 @@ class Warehouse:
         self._last_fact_path = written[-1]
         return fact, log_rows
 
+    def fact_after_schedule(self, one_per_order: bool = False) -> str:
+        """Folder of the fact after the last run, loaded the way a daily job does:
+        the state after the previous run (a set-based backfill) is stored, then
+        the last run is applied to it with the one-run step."""
+        label = "fact_upsert" if one_per_order else "fact"
+        runs = self.runs
+        if not runs:
+            path = session.fresh_dir(self.spark, f"{label}-empty")
+            self.candidates(0, one_per_order).write.parquet(path)
+            return path
+        prev, prev_rows, prev_mark = None, 0, None
+        if len(runs) > 1:
+            prev = session.materialize(self.fact_backfill(len(runs) - 1, one_per_order), f"{label}-backfill")
+            prev_rows, prev_mark = prev.agg(F.count(F.lit(1)), F.max("updated_at")).first()
+        new_fact, *_ = self._step(prev, prev_rows, prev_mark, runs[-1], len(runs) == 1, one_per_order)
+        path = session.fresh_dir(self.spark, f"{label}-run{runs[-1].run_id}")
+        new_fact.write.mode("errorifexists").parquet(path)
+        return path
+
     def fact_state(self) -> DataFrame:
         """The incremental fact with the raw-postal location key alongside."""
-        return self._memo_written("fact_incremental", lambda: self._load_fact_path())
+        return self._memo_written("fact_incremental", lambda: self.fact_after_schedule())
 
     def fact_incremental(self) -> DataFrame:
         return self.fact_state().drop(RAW_LOCATION_KEY)
 
     def fact_true_upsert(self) -> DataFrame:
         return self._memo_written(
-            "fact_true_upsert", lambda: self._load_fact_path(one_per_order=True)
+            "fact_true_upsert", lambda: self.fact_after_schedule(one_per_order=True)
         ).drop(RAW_LOCATION_KEY)
 
-    def _load_fact_path(self, one_per_order: bool = False) -> str:
-        self.load_fact(one_per_order=one_per_order)
-        return self._last_fact_path
-
     def fact_full_refresh(self, seq: int | None = None) -> DataFrame:
         """Fact rebuilt from all raw order rows (``seq`` None) or from the lines
         loaded by run ``seq``."""

@@ -109,3 +109,15 @@ def test_daily_step_on_stored_history_equals_replay(spark, folder, name):
     got = Counter(tuple(r) for r in daily.collect())
     want = Counter(tuple(r) for r in full.select(*cols).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("by_order", [False, True])
+def test_fact_backfill_equals_runs_at_every_cutoff(spark, by_order):
+    wh, files, runs = _inputs(spark, "odd")
+    staged_df = wh.staged_orders()
+    staged = [r.asDict() for r in staged_df.collect()]
+    cols = ["fct_primary_key", "order_id", "updated_at", "order_date_id", "sales"]
+    for upto in (2, 9, 31, 46, 63, 65, len(runs)):
+        want = brute.fact_incremental(staged, staged_df.columns, files, runs[:upto], by_order=by_order)
+        got = [r.asDict() for r in wh.fact_backfill(upto, one_per_order=by_order).select(*cols).collect()]
+        assert _bag(got, cols) == _bag(want, cols), upto
