@@ -282,24 +282,36 @@ class Warehouse:
         including, ``to_seq`` (NULL: to the end).
 
         Loaded lines only accumulate, so a key's survivor changes only when a
-        run loads a line that sorts first. One pass finds those changes: the
-        best new line per key and run (a partial top-1 before the shuffle),
-        its rank within the key, and a running minimum of ranks over runs.
+        run loads a line that sorts first. One shuffle by key and one sort do
+        it: a key's lines ordered by (run, survivor order) carry a running
+        minimum of the survivor order; the first line of each run holds the
+        survivor as of that run, and a new interval starts wherever that
+        survivor differs from the previous run's.
         """
         def build():
             lines = self.loaded_orders()
             keys = staging.ORDER_DEDUPE_KEYS
-            order = staging.dedupe_order(lines.columns, skip=("load_seq", "load_ts"))
-            per_run = keep_first(lines, keys + ["load_seq"], order)
+            rest = [c for c in lines.columns if c not in keys and c not in ("updated_at", "load_seq", "load_ts")]
+            # Survivor order as a struct: non-NULL updated_at first, earliest first, then the rest, NULLs first.
+            order = F.struct(F.col("updated_at").isNull().alias("__u_null"), "updated_at", *rest)
             by_key = Window.partitionBy(*keys)
-            ranked = per_run.withColumn("__rank", F.dense_rank().over(by_key.orderBy(*order)))
+            in_lines = by_key.orderBy("load_seq", "__order")
+            ranked = lines.withColumn("__order", order).select(
+                *keys, "load_seq",
+                F.min("__order").over(in_lines.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__best"),
+                F.lag("load_seq").over(in_lines).alias("__prev_seq"),
+            )
+            per_run = ranked.where(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col("load_seq")))
             in_runs = by_key.orderBy("load_seq")
-            starts = ranked.withColumn(
-                "__prev_min", F.min("__rank").over(in_runs.rowsBetween(Window.unboundedPreceding, -1))
-            ).where(F.col("__prev_min").isNull() | (F.col("__rank") < F.col("__prev_min")))
-            return starts.withColumn("to_seq", F.lead("load_seq").over(in_runs)).withColumnRenamed(
-                "load_seq", "from_seq"
-            ).drop("__rank", "__prev_min", "load_ts")
+            starts = per_run.withColumn("__prev_best", F.lag("__best").over(in_runs)).where(
+                ~F.col("__prev_best").eqNullSafe(F.col("__best"))
+            )
+            return starts.select(
+                *keys,
+                *[F.col(f"__best.{c}").alias(c) for c in ["updated_at", *rest]],
+                F.col("load_seq").alias("from_seq"),
+                F.lead("load_seq").over(in_runs).alias("to_seq"),
+            )
         return self._memo("order_survivors", build)
 
     def _one_per_order(self, rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
