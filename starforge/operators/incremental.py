@@ -47,7 +47,8 @@ def incremental_merge(prev: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     """
     assert_same_schema(delta, prev)
     drop = delta.select(*keys).distinct()
-    return prev.join(drop, list(keys), "left_anti").unionByName(delta)
+    kept = prev.join(drop, list(keys), "left_anti").select(*prev.columns)
+    return kept.unionByName(delta)
 
 
 def update_where(df: DataFrame, cond, assignments: dict, touched_col: str | None = None, touched_value=None) -> DataFrame:

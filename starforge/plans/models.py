@@ -17,7 +17,8 @@ from starforge.operators.contracts import enforce_contract
 from starforge.operators.quality import Check, all_passed, audit, not_null, positive_value, unique
 from starforge.plans import staging
 from starforge.plans.sql_text import (
-    CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT, history_dim_sql, sql_date, sql_date_key,
+    CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT,
+    TRUE_UPSERT_FACT_SQL, history_dim_sql, sql_date, sql_date_key,
     sql_decimal, sql_integer, sql_key,
 )
 from starforge.plans.warehouse import FACT_CONTRACT, warehouse
@@ -124,6 +125,9 @@ KEY_HISTORY_SQL = (
     f"SELECT * FROM ({DIM_CUSTOMERS_HISTORY_SQL}) WHERE customer_id = 'CU-00-000001' ORDER BY valid_from DESC"
 )
 
+FACT_ORDERS_INCREMENTAL_SQL = INCREMENTAL_FACT_SQL
+FACT_ORDERS_TRUE_UPSERT_SQL = TRUE_UPSERT_FACT_SQL
+
 STAGE_LOCATION_SQL = "SELECT DISTINCT country_region, state, city, postal_code, region FROM order_rows"
 STAGE_PRODUCTS_SQL = "SELECT DISTINCT product_id, category, sub_category, product_name, updated_at FROM order_rows"
 

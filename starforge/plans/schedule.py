@@ -80,4 +80,4 @@ def with_load_run(rows: DataFrame, loads: DataFrame, file_col: str = "source_fil
     join; adaptive execution broadcasts it when it is under the size threshold.
     """
     small = loads.select(F.col("path").alias(file_col), "load_seq", "load_ts")
-    return rows.join(small, file_col, "inner")
+    return rows.join(small, file_col, "inner").select(*rows.columns, "load_seq", "load_ts")

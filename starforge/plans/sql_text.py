@@ -61,7 +61,7 @@ FROM order_rows
 """
 
 
-RUN_FILES_CTE = """runs AS (SELECT run_id, run_ts, row_number() OVER (ORDER BY run_ts, run_id) AS seq FROM build_runs),
+RUN_FILES_CTE = """runs AS (SELECT run_id, run_ts, mode, row_number() OVER (ORDER BY run_ts, run_id) AS seq FROM build_runs),
 files AS (SELECT f.path, (SELECT min(r.seq) FROM runs r WHERE r.run_ts >= f.modification_time) AS load_seq
           FROM staged_files f)"""
 
@@ -156,3 +156,79 @@ SELECT i.emp_id, {", ".join("i." + c for c in EMPLOYEE_COLUMNS)}, i.updated_at,
        coalesce(i.next_from, nx.run_ts) AS valid_to
 FROM ins i LEFT JOIN epochs nx ON nx.epoch = i.streak_end + 1
 """
+
+
+STAGED_ORDER_COLUMNS = [
+    "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "emp_id",
+    "country_region", "city", "state", "postal_code", "region", "product_id", "category", "sub_category",
+    "product_name", "sales", "quantity", "cost_percent", "updated_at", "source_file",
+]
+DEDUPE_KEYS = ["order_id", "order_date", "ship_date", "ship_mode", "sales", "quantity", "cost_percent"]
+# Survivor order among a de-duplication key's lines.
+DEDUPE_ORDER = "updated_at ASC NULLS LAST, " + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in STAGED_ORDER_COLUMNS if c not in DEDUPE_KEYS and c != "updated_at"
+)
+FACT_SELECT = f"""
+  {sql_key(('order_id', 's'), ('order_date', 'date'), ('updated_at', 'timestamp'))} AS fct_primary_key,
+  {sql_key(('customer_id', 's'), ('customer_name', 's'))} AS cust_surr_id,
+  order_id, ship_mode, {sql_date_key('order_date')} AS order_date_id, {sql_date_key('ship_date')} AS ship_date_id,
+  {sql_key(('country_region', 's'), ('state', 's'), ('city', 's'), ('postal_code', 'integer'), ('region', 's'))}
+    AS location_surr_id,
+  {sql_key(('product_id', 's'), ('category', 's'), ('sub_category', 's'), ('product_name', 's'))} AS prod_surr_id,
+  customer_id, emp_id, sales, quantity, cost_percent, updated_at"""
+FACT_NAMES = ("fct_primary_key, cust_surr_id, order_id, ship_mode, order_date_id, ship_date_id, location_surr_id, "
+              "prod_surr_id, customer_id, emp_id, sales, quantity, cost_percent, updated_at")
+# Tie-break among one order's fact rows after updated_at and the fact key.
+FACT_REST_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in [
+    "cust_surr_id", "ship_mode", "order_date_id", "ship_date_id", "location_surr_id", "prod_surr_id",
+    "customer_id", "emp_id", "sales", "quantity", "cost_percent"])
+
+
+def incremental_fact_sql(by_order: bool) -> str:
+    """The fact after the whole schedule, in DuckDB SQL, in closed form.
+
+    From the last rebuild ``l`` (moved forward while nothing is loaded), each
+    later run ``r`` keeps its candidates at or after the running maximum of
+    the candidates' largest ``updated_at`` over runs ``l..r-1`` (no run keeps
+    anything when the rebuild's maximum is NULL); each key then keeps the rows
+    of the last batch (the rebuild or a run) that held it.
+    """
+    key = "order_id" if by_order else "fct_primary_key"
+    per_order = (
+        f"""SELECT * EXCLUDE (o_rn) FROM (
+              SELECT *, row_number() OVER (PARTITION BY r, order_id
+                ORDER BY updated_at DESC NULLS LAST, fct_primary_key ASC, {FACT_REST_ORDER}) AS o_rn
+              FROM facts_all WHERE order_id IS NOT NULL) WHERE o_rn = 1"""
+        if by_order else "SELECT * FROM facts_all"
+    )
+    return f"""
+WITH {RUN_FILES_CTE},
+staged AS ({STAGED_ORDERS_SELECT}),
+lines AS (SELECT s.*, f.load_seq FROM staged s JOIN files f ON f.path = s.source_file WHERE f.load_seq IS NOT NULL),
+bounds AS (SELECT greatest((SELECT max(seq) FROM runs WHERE mode = 'full_refresh' OR seq = 1),
+                           (SELECT min(load_seq) FROM lines)) AS l,
+                  (SELECT max(seq) FROM runs) AS n),
+steps AS (SELECT seq AS r FROM runs, bounds WHERE seq >= l AND seq <= n),
+cand AS (SELECT * EXCLUDE (rn) FROM (
+           SELECT st.r, x.*, row_number() OVER (
+             PARTITION BY st.r, {", ".join("x." + c for c in DEDUPE_KEYS)} ORDER BY {DEDUPE_ORDER}) AS rn
+           FROM steps st JOIN lines x ON x.load_seq <= st.r) WHERE rn = 1),
+facts_all AS (SELECT r, {FACT_SELECT} FROM cand),
+facts AS ({per_order}),
+maxima AS (SELECT r, max(updated_at) AS mx FROM facts GROUP BY r),
+marks AS (SELECT st.r,
+                 CASE WHEN (SELECT mx FROM maxima, bounds WHERE maxima.r = bounds.l) IS NULL THEN NULL
+                      ELSE (SELECT max(mx) FROM maxima, bounds WHERE maxima.r >= bounds.l AND maxima.r < st.r) END
+                   AS mark
+          FROM steps st),
+batches AS (SELECT f.* FROM facts f, bounds WHERE f.r = bounds.l
+            UNION ALL
+            SELECT f.* FROM facts f JOIN marks k ON k.r = f.r, bounds
+            WHERE f.r > bounds.l AND f.updated_at >= k.mark),
+latest AS (SELECT *, max(r) OVER (PARTITION BY {key}) AS last_r FROM batches)
+SELECT {FACT_NAMES} FROM latest WHERE r = last_r
+"""
+
+
+INCREMENTAL_FACT_SQL = incremental_fact_sql(by_order=False)
+TRUE_UPSERT_FACT_SQL = incremental_fact_sql(by_order=True)

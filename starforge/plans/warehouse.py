@@ -380,7 +380,8 @@ class Warehouse:
         newest = F.max("run_seq").over(Window.partitionBy(key))
         latest = kept.withColumn("__newest", newest).where(F.col("run_seq") == F.col("__newest"))
         latest = latest.drop("run_seq", "__newest")
-        return base.join(latest.select(key).distinct(), key, "left_anti").unionByName(latest)
+        untouched = base.join(latest.select(key).distinct(), key, "left_anti").select(*base.columns)
+        return untouched.unionByName(latest)
 
     def _hot_per_run(self, hot_lines: DataFrame, first: int, last: int, one_per_order: bool) -> DataFrame:
         """Fact rows of hot lines, once per run (``run_seq``) in which the line survives."""

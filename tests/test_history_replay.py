@@ -10,6 +10,10 @@ from tests import brute
 from tests.conftest import data_dir
 
 FOLDERS = ["sf0.001", "odd"]
+FACT_COLUMNS = [
+    "fct_primary_key", "cust_surr_id", "order_id", "ship_mode", "order_date_id", "ship_date_id", "location_surr_id",
+    "prod_surr_id", "customer_id", "emp_id", "sales", "quantity", "cost_percent", "updated_at",
+]
 
 
 def _inputs(spark, folder):
@@ -64,7 +68,7 @@ def test_incremental_fact(spark, folder):
     staged_df = wh.staged_orders()
     staged = [r.asDict() for r in staged_df.collect()]
     want = brute.fact_incremental(staged, staged_df.columns, files, runs)
-    cols = ["fct_primary_key", "order_id", "updated_at", "order_date_id", "sales"]
+    cols = FACT_COLUMNS
     got = [r.asDict() for r in wh.fact_incremental().select(*cols).collect()]
     assert _bag(got, cols) == _bag(want, cols)
 
@@ -75,7 +79,7 @@ def test_true_upsert_fact(spark, folder):
     staged_df = wh.staged_orders()
     staged = [r.asDict() for r in staged_df.collect()]
     want = brute.fact_incremental(staged, staged_df.columns, files, runs, by_order=True)
-    cols = ["fct_primary_key", "order_id", "updated_at", "order_date_id", "sales"]
+    cols = FACT_COLUMNS
     got = [r.asDict() for r in wh.fact_true_upsert().select(*cols).collect()]
     assert _bag(got, cols) == _bag(want, cols)
 
@@ -116,7 +120,7 @@ def test_fact_backfill_equals_runs_at_every_cutoff(spark, by_order):
     wh, files, runs = _inputs(spark, "odd")
     staged_df = wh.staged_orders()
     staged = [r.asDict() for r in staged_df.collect()]
-    cols = ["fct_primary_key", "order_id", "updated_at", "order_date_id", "sales"]
+    cols = FACT_COLUMNS
     for upto in (2, 9, 31, 46, 63, 65, len(runs)):
         want = brute.fact_incremental(staged, staged_df.columns, files, runs[:upto], by_order=by_order)
         got = [r.asDict() for r in wh.fact_backfill(upto, one_per_order=by_order).select(*cols).collect()]
