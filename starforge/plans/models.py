@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import session
+from starforge.functions.calendar import DEFAULT_END, DEFAULT_START, FIXED_HOLIDAYS, WEEK_HOLIDAYS
 from starforge.functions.parse import parse_date, parse_decimal, parse_integer
 from starforge.operators import scd2
 from starforge.operators.contracts import enforce_contract
@@ -18,10 +19,9 @@ from starforge.operators.quality import Check, all_passed, audit, not_null, posi
 from starforge.plans import staging
 from starforge.plans.sql_text import (
     CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT,
-    TRUE_UPSERT_FACT_SQL, history_dim_sql, sql_date, sql_date_key,
-    sql_decimal, sql_integer, sql_key,
+    TRUE_UPSERT_FACT_SQL, dim_date_sql, history_dim_sql, sql_date, sql_date_key, sql_decimal, sql_integer, sql_key,
 )
-from starforge.plans.warehouse import FACT_CONTRACT, warehouse
+from starforge.plans.warehouse import CALENDAR_BUILD_TS, FACT_CONTRACT, warehouse
 from starforge.sources import tables
 
 # ---- staging ---------------------------------------------------------------
@@ -125,6 +125,11 @@ KEY_HISTORY_SQL = (
     f"SELECT * FROM ({DIM_CUSTOMERS_HISTORY_SQL}) WHERE customer_id = 'CU-00-000001' ORDER BY valid_from DESC"
 )
 
+DIM_DATE_SQL = dim_date_sql(
+    DEFAULT_START.isoformat(), DEFAULT_END.isoformat(), FIXED_HOLIDAYS, WEEK_HOLIDAYS,
+    CALENDAR_BUILD_TS.isoformat(sep=" "),
+)
+
 FACT_ORDERS_INCREMENTAL_SQL = INCREMENTAL_FACT_SQL
 FACT_ORDERS_TRUE_UPSERT_SQL = TRUE_UPSERT_FACT_SQL
 

@@ -16,6 +16,9 @@ from starforge.functions.calendar import calendar_rows
 from starforge.functions.parse import integer_or_null
 from starforge.operators import scd2
 from starforge.operators.star import rollup_sales, rounded_mean, running_mean, running_sum
+from starforge.plans import models
+from starforge.plans.models import DIM_DATE_SQL
+from starforge.plans.sql_text import INCREMENTAL_FACT_SQL, sql_integer_or_null, sql_rounded_mean
 from starforge.plans.warehouse import RAW_LOCATION_KEY, warehouse
 
 # The calendar is broadcast only below this many rows (a century of days).
@@ -23,6 +26,111 @@ CALENDAR_BROADCAST_ROWS = 40_000
 
 SUMMARY_KEYS = ["order_year", "order_month", "category", "sub_category"]
 
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+_FACT = f"({INCREMENTAL_FACT_SQL})"
+_CAL = f"({DIM_DATE_SQL})"
+
+
+def _summary_sql(per_level: bool) -> str:
+    lvl = ", lvl" if per_level else ""
+    windows = {
+        "w_year": f"PARTITION BY order_year{lvl}",
+        "w_cat": f"PARTITION BY order_year, category{lvl}",
+        "w_sub": f"PARTITION BY order_year, sub_category{lvl}",
+    }
+    order = "ORDER BY order_year ASC NULLS LAST, order_month ASC NULLS LAST"
+    win = ", ".join(f"{n} AS ({p} {order})" for n, p in windows.items())
+    return f"""
+WITH j AS (
+  SELECT d.yr AS order_year, d.mth AS order_month, p.category, p.sub_category, f.order_id, f.quantity, f.sales
+  FROM {_FACT} f JOIN ({models.DIM_PRODUCTS_CURRENT_SQL}) p ON p.prod_surr_id = f.prod_surr_id
+  JOIN {_CAL} d ON f.order_date_id = d.date_id),
+s AS (
+  SELECT order_year, order_month, category, sub_category, count(order_id) AS total_orders,
+         sum(quantity) AS q_sum, count(quantity) AS q_n, sum(sales) AS s_sum, count(sales) AS s_n,
+         grouping(order_year, order_month, category, sub_category) AS lvl
+  FROM j GROUP BY ROLLUP (order_year, order_month, category, sub_category))
+SELECT CAST(order_year AS INTEGER) AS order_year, CAST(order_month AS INTEGER) AS order_month, category, sub_category,
+       CAST(total_orders AS BIGINT) AS total_orders, CAST(q_sum AS BIGINT) AS total_quantity,
+       {sql_rounded_mean('q_sum', 'q_n', 1, as_double=True)} AS avg_quantity_per_order,
+       CAST(s_sum AS DECIMAL(38,2)) AS total_sales,
+       CAST({sql_rounded_mean('s_sum', 's_n', 2)} AS DECIMAL(38,2)) AS average_sales_per_order,
+       CAST(sum(s_sum) OVER w_year AS DECIMAL(38,2)) AS running_total_by_category_by_month_year,
+       CAST({sql_rounded_mean('sum(s_sum) OVER w_cat', 'count(s_sum) OVER w_cat', 2)} AS DECIMAL(38,2))
+         AS avg_sales_by_category,
+       CAST(sum(s_sum) OVER w_sub AS DECIMAL(38,2)) AS total_sales_by_sub_category_by_year,
+       CAST({sql_rounded_mean('sum(s_sum) OVER w_sub', 'count(s_sum) OVER w_sub', 2)} AS DECIMAL(38,2))
+         AS avg_sales_by_sub_category{", CAST(lvl AS INTEGER) AS rollup_level" if per_level else ""}
+FROM s WINDOW {win}
+"""
+
+
+SALES_SUMMARY_SQL = _summary_sql(per_level=False)
+SALES_SUMMARY_PER_LEVEL_SQL = _summary_sql(per_level=True)
+
+_EMP_JOIN = f"JOIN ({models.DIM_EMPLOYEES_CURRENT_SQL}) e ON e.emp_id = {sql_integer_or_null('f.emp_id')}"
+
+ORDER_DETAIL_SQL = f"""
+SELECT f.order_id, f.customer_id, c.customer_name, l.country_region, l.region, l.state, l.city, l.postal_code,
+       od.yr, od.mth, od.date_day AS order_date, od.date_day AS ship_date, od.day_name, od.quarter_of_yr,
+       od.weekend_flag AS order_placed_on_weekend, od.holiday_flag AS order_placed_on_holiday, f.ship_mode,
+       e.emp_id, e.first_name, e.last_name, e.job_title, p.product_name, p.category, p.sub_category,
+       f.sales, f.quantity, f.cost_percent, f.updated_at
+FROM {_FACT} f {_EMP_JOIN}
+JOIN ({models.DIM_PRODUCTS_CURRENT_SQL}) p ON p.prod_surr_id = f.prod_surr_id
+JOIN {_CAL} od ON od.date_id = f.order_date_id
+JOIN {_CAL} sd ON sd.date_id = f.ship_date_id
+JOIN ({models.DIM_CUSTOMERS_CURRENT_SQL}) c ON c.cust_surr_id = f.cust_surr_id
+JOIN ({models.DIM_LOCATION_SQL}) l ON l.location_surr_id = f.location_surr_id
+"""
+
+
+def _finance_sql(true_ship_date: bool) -> str:
+    ship = "sd.date_day" if true_ship_date else "od.date_day"
+    return f"""
+SELECT f.order_id, od.date_day AS order_date, {ship} AS ship_date, f.ship_mode, e.emp_id, e.first_name, e.last_name,
+       e.job_title, p.product_name, p.category, p.sub_category, f.sales, f.quantity, f.cost_percent, f.updated_at
+FROM {_FACT} f {_EMP_JOIN}
+JOIN ({models.DIM_PRODUCTS_CURRENT_SQL}) p ON p.prod_surr_id = f.prod_surr_id
+JOIN {_CAL} od ON od.date_id = f.order_date_id
+JOIN {_CAL} sd ON sd.date_id = f.ship_date_id
+"""
+
+
+FINANCE_ORDERS_SQL = _finance_sql(true_ship_date=False)
+FINANCE_ORDERS_TRUE_SHIP_DATE_SQL = _finance_sql(true_ship_date=True)
+
+SALES_BY_REGION_MONTH_SQL = f"""
+SELECT yr, mth, region, count(order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(sales) AS DECIMAL(38,2)) AS sales
+FROM ({ORDER_DETAIL_SQL}) GROUP BY yr, mth, region
+"""
+
+HOLIDAY_WEEKEND_SALES_SQL = f"""
+SELECT yr, order_placed_on_weekend, order_placed_on_holiday, count(order_id) AS orders,
+       CAST(sum(sales) AS DECIMAL(38,2)) AS sales,
+       CAST({sql_rounded_mean('sum(sales)', 'count(sales)', 2)} AS DECIMAL(38,2)) AS avg_sales
+FROM ({ORDER_DETAIL_SQL}) GROUP BY yr, order_placed_on_weekend, order_placed_on_holiday
+"""
+
+CATEGORY_SALES_YOY_SQL = f"""
+WITH g AS (SELECT yr, category, CAST(sum(sales) AS DECIMAL(38,2)) AS sales FROM ({ORDER_DETAIL_SQL}) GROUP BY yr, category)
+SELECT g.yr, g.category, g.sales, p.sales AS prev_sales,
+       CASE WHEN p.sales IS NULL OR p.sales = 0 THEN NULL ELSE CAST(g.sales AS DOUBLE) / CAST(p.sales AS DOUBLE) - 1 END
+         AS growth
+FROM g LEFT JOIN g p ON p.yr = g.yr - 1 AND p.category IS NOT DISTINCT FROM g.category
+"""
+
+TOP_AGENTS_BY_YEAR_SQL = f"""
+SELECT CAST(year AS INTEGER) AS year, CAST(rank AS INTEGER) AS rank, emp_id, first_name, last_name, sales FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY sales DESC, emp_id ASC, first_name ASC NULLS FIRST,
+                                                        last_name ASC NULLS FIRST) AS rank
+  FROM (SELECT year(order_date) AS year, emp_id, first_name, last_name, CAST(sum(sales) AS DECIMAL(38,2)) AS sales
+        FROM ({FINANCE_ORDERS_SQL}) WHERE sales IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+
 
 def _calendar(spark: SparkSession, folder: str) -> DataFrame:
     dd = warehouse(spark, folder).dim_date()

@@ -232,3 +232,35 @@ SELECT {FACT_NAMES} FROM latest WHERE r = last_r
 
 INCREMENTAL_FACT_SQL = incremental_fact_sql(by_order=False)
 TRUE_UPSERT_FACT_SQL = incremental_fact_sql(by_order=True)
+
+
+def sql_integer_or_null(col: str) -> str:
+    """Text read as an integer key: whole numbers, optionally with an all-zero fraction."""
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+([.]0+)?') "
+            f"THEN TRY_CAST(TRY_CAST(trim({col}) AS DECIMAL(38,18)) AS BIGINT) END)")
+
+
+def sql_rounded_mean(total: str, count: str, scale: int, as_double: bool = False) -> str:
+    """round(total / count, scale) half away from zero, in integers (``total`` has at most ``scale`` places)."""
+    units = f"CAST(({total}) * {10 ** scale} AS HUGEINT)"
+    whole = (f"(CASE WHEN {units} >= 0 THEN (2 * {units} + {count}) // (2 * {count}) "
+             f"ELSE -((-2 * {units} + {count}) // (2 * {count})) END)")
+    value = f"({whole} / {10.0 ** scale})" if as_double else f"(CAST({whole} AS DECIMAL(38,0)) * {10.0 ** -scale:.{scale}f})"
+    return f"(CASE WHEN {count} > 0 THEN {value} END)"
+
+
+def dim_date_sql(start: str, end: str, fixed: list[tuple[int, int]], week_rules, refreshed_at: str) -> str:
+    """The calendar dimension over [start, end) in DuckDB SQL."""
+    holiday = " OR ".join(
+        [f"(month(d) = {m} AND day(d) = {dd})" for m, dd in fixed]
+        + [f"(month(d) = {m} AND weekofyear(d) = {w} AND dayofweek(d) IN ({', '.join(map(str, days))}))"
+           for m, w, days in week_rules]
+    )
+    return f"""
+SELECT {sql_date_key('d')} AS date_id, d AS date_day, CAST(year(d) AS INTEGER) AS yr,
+       CAST(quarter(d) AS INTEGER) AS quarter_of_yr, CAST(month(d) AS INTEGER) AS mth,
+       CAST(weekofyear(d) AS INTEGER) AS wk_of_yr, CAST(dayofweek(d) AS INTEGER) AS day_of_wk,
+       lower(dayname(d)) AS day_name, CAST(dayofweek(d) IN (0, 6) AS INTEGER) AS weekend_flag,
+       CAST({holiday} AS INTEGER) AS holiday_flag, TIMESTAMP '{refreshed_at}' AS refreshed_at
+FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '{start}', DATE '{end}', INTERVAL 1 DAY))
+"""
