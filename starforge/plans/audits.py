@@ -12,8 +12,10 @@ from starforge.operators import scd2
 from starforge.operators.contracts import contract_report
 from starforge.plans import schedule as sched
 from starforge.plans import staging
+from starforge.plans import models
 from starforge.plans.sql_text import (
-    CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT, sql_date, sql_integer,
+    CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, LOADED_FULL_REFRESH_SQL, PRODUCT_SNAPSHOT_SQL,
+    STAGED_ORDERS_SELECT, sql_date, sql_integer, sql_integer_or_null,
 )
 from starforge.plans.warehouse import (
     CUSTOMERS_CONTRACT, EMPLOYEES_CONTRACT, FACT_CONTRACT, LOCATION_CONTRACT, PRODUCTS_CONTRACT, warehouse,
@@ -331,6 +333,46 @@ HISTORY_INTEGRITY_SQL = "\nUNION ALL\n".join([
     _integrity_sql("snapshot_products", PRODUCT_SNAPSHOT_SQL, "product_id || '|' || product_name"),
 ])
 
+_RELATIONSHIPS = [
+    ("cust_surr_id", "cust_surr_id", "dim_customers_current", "cust_surr_id"),
+    ("customer_id", "customer_id", "dim_customers_current", "customer_id"),
+    ("order_date_id", "order_date_id", "dim_date", "date_id"),
+    ("ship_date_id", "ship_date_id", "dim_date", "date_id"),
+    ("location_surr_id", "location_surr_id", "dim_location", "location_surr_id"),
+    ("prod_surr_id", "prod_surr_id", "dim_products_current", "prod_surr_id"),
+    ("emp_id", "ek", "dim_employees_current", "emp_id"),
+]
+
+FACT_RELATIONSHIPS_SQL = f"""
+WITH f AS MATERIALIZED (SELECT *, {sql_integer_or_null('emp_id')} AS ek FROM ({INCREMENTAL_FACT_SQL})),
+dim_customers_current AS MATERIALIZED ({models.DIM_CUSTOMERS_CURRENT_SQL}),
+dim_date AS MATERIALIZED ({models.DIM_DATE_SQL}),
+dim_location AS MATERIALIZED ({models.DIM_LOCATION_SQL}),
+dim_products_current AS MATERIALIZED ({models.DIM_PRODUCTS_CURRENT_SQL}),
+dim_employees_current AS MATERIALIZED ({models.DIM_EMPLOYEES_CURRENT_SQL}),
+r AS (""" + " UNION ALL ".join(
+    f"SELECT '{col}' AS column_name, '{table}.{pcol}' AS parent, CAST(count(*) FILTER (WHERE f.{col} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {table} p WHERE p.{pcol} = f.{key})) AS BIGINT) AS failures FROM f"
+    for col, key, table, pcol in _RELATIONSHIPS
+) + """)
+SELECT column_name, parent, failures, failures = 0 AS passed FROM r
+"""
+
+PUBLISH_FACT_ORDERS_SQL = _audit_sql(
+    INCREMENTAL_FACT_SQL,
+    [("not_null", c, "") for c in models.FACT_NOT_NULL]
+    + [("unique", "fct_primary_key", ""), ("unique", "order_id", ""),
+       ("positive_value", "sales", ""), ("positive_value", "quantity", "")],
+)
+
+FACT_RECONCILIATION_SQL = f"""
+WITH actual AS MATERIALIZED ({INCREMENTAL_FACT_SQL}),
+expected AS MATERIALIZED ({LOADED_FULL_REFRESH_SQL})
+SELECT 'missing' AS side, * FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual)
+UNION ALL
+SELECT 'unexpected' AS side, * FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected)
+"""
+
 SHIP_BEFORE_ORDER_SQL = f"""
 SELECT row_id, order_id, order_date, ship_date, source_file, CAST(order_date - ship_date AS INTEGER) AS days_early
 FROM ({STAGED_ORDERS_SELECT})

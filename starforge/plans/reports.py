@@ -18,7 +18,7 @@ from starforge.operators import scd2
 from starforge.operators.star import rollup_sales, rounded_mean, running_mean, running_sum
 from starforge.plans import models
 from starforge.plans.models import DIM_DATE_SQL
-from starforge.plans.sql_text import INCREMENTAL_FACT_SQL, sql_integer_or_null, sql_rounded_mean
+from starforge.plans.sql_text import EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, sql_integer_or_null, sql_rounded_mean
 from starforge.plans.warehouse import RAW_LOCATION_KEY, warehouse
 
 # The calendar is broadcast only below this many rows (a century of days).
@@ -121,6 +121,50 @@ SELECT g.yr, g.category, g.sales, p.sales AS prev_sales,
 FROM g LEFT JOIN g p ON p.yr = g.yr - 1 AND p.category IS NOT DISTINCT FROM g.category
 """
 
+SHIP_MODE_MIX_BY_YEAR_SQL = f"""
+WITH g AS (SELECT CAST(year(order_date) AS INTEGER) AS year, ship_mode, count(*) AS lines,
+                  CAST(sum(sales) AS DECIMAL(38,2)) AS sales
+           FROM ({FINANCE_ORDERS_SQL}) GROUP BY ALL)
+SELECT year, ship_mode, lines, sales,
+       lines / sum(lines) OVER (PARTITION BY year) AS line_share,
+       CASE WHEN sum(sales) OVER (PARTITION BY year) IS NULL OR sum(sales) OVER (PARTITION BY year) = 0 THEN NULL
+            ELSE CAST(sales AS DOUBLE) / CAST(sum(sales) OVER (PARTITION BY year) AS DOUBLE) END AS sales_share
+FROM g
+"""
+
+EMPLOYEE_AS_OF_ORDER_SQL = f"""
+WITH f AS (SELECT *, CAST(try_strptime(CAST(order_date_id AS VARCHAR), '%Y%m%d') AS DATE) AS od,
+                  {sql_integer_or_null('emp_id')} AS ek
+           FROM {_FACT})
+SELECT f.fct_primary_key, f.order_id, f.emp_id, f.od AS order_date, v.job_title, v.level, v.status, v.valid_from
+FROM f LEFT JOIN ({EMPLOYEE_SNAPSHOT_SQL}) v
+  ON v.emp_id = f.ek AND v.valid_from <= CAST(f.od AS TIMESTAMP)
+ AND (v.valid_to IS NULL OR CAST(f.od AS TIMESTAMP) < v.valid_to)
+"""
+
+REPORT_ROW_LOSS_SQL = f"""
+WITH f AS (SELECT *, {sql_integer_or_null('emp_id')} AS ek FROM {_FACT}),
+emp AS MATERIALIZED ({models.DIM_EMPLOYEES_CURRENT_SQL}),
+prod AS MATERIALIZED ({models.DIM_PRODUCTS_CURRENT_SQL}),
+cal AS MATERIALIZED ({DIM_DATE_SQL}),
+cust AS MATERIALIZED ({models.DIM_CUSTOMERS_CURRENT_SQL}),
+loc AS MATERIALIZED ({models.DIM_LOCATION_SQL}),
+charged AS (
+  SELECT sales, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM emp WHERE emp.emp_id = f.ek) THEN 'employee'
+    WHEN NOT EXISTS (SELECT 1 FROM prod WHERE prod.prod_surr_id = f.prod_surr_id) THEN 'product'
+    WHEN NOT EXISTS (SELECT 1 FROM cal WHERE cal.date_id = f.order_date_id) THEN 'order_date'
+    WHEN NOT EXISTS (SELECT 1 FROM cal WHERE cal.date_id = f.ship_date_id) THEN 'ship_date'
+    WHEN NOT EXISTS (SELECT 1 FROM cust WHERE cust.cust_surr_id = f.cust_surr_id) THEN 'customer'
+    WHEN NOT EXISTS (SELECT 1 FROM loc WHERE loc.location_surr_id = f.location_surr_id) THEN 'location'
+    ELSE 'kept' END AS reason
+  FROM f),
+counted AS (SELECT reason, count(*) AS rows, sum(sales) AS sales FROM charged GROUP BY reason)
+SELECT r.reason, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, CAST(coalesce(c.sales, 0) AS DECIMAL(38,2)) AS sales
+FROM (VALUES ('employee'), ('product'), ('order_date'), ('ship_date'), ('customer'), ('location'), ('kept')) r(reason)
+LEFT JOIN counted c USING (reason)
+"""
+
 TOP_AGENTS_BY_YEAR_SQL = f"""
 SELECT CAST(year AS INTEGER) AS year, CAST(rank AS INTEGER) AS rank, emp_id, first_name, last_name, sales FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY sales DESC, emp_id ASC, first_name ASC NULLS FIRST,

@@ -231,6 +231,16 @@ SELECT {FACT_NAMES} FROM latest WHERE r = last_r
 
 
 INCREMENTAL_FACT_SQL = incremental_fact_sql(by_order=False)
+
+LOADED_FULL_REFRESH_SQL = f"""
+WITH {RUN_FILES_CTE},
+staged AS ({STAGED_ORDERS_SELECT}),
+lines AS (SELECT s.* FROM staged s JOIN files f ON f.path = s.source_file
+          WHERE f.load_seq IS NOT NULL AND f.load_seq <= (SELECT max(seq) FROM runs)),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(DEDUPE_KEYS)} ORDER BY {DEDUPE_ORDER}) AS rn
+                        FROM lines) WHERE rn = 1)
+SELECT {FACT_SELECT} FROM kept
+"""
 TRUE_UPSERT_FACT_SQL = incremental_fact_sql(by_order=True)
 
 
