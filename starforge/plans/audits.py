@@ -373,6 +373,52 @@ UNION ALL
 SELECT 'unexpected' AS side, * FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected)
 """
 
+def _dim_audit_sql() -> str:
+    current = {
+        "dim_employees_current": [c for c, _ in EMPLOYEES_CONTRACT if c != "is_current"],
+        "dim_products_current": [c for c, _ in PRODUCTS_CONTRACT if c != "is_current"],
+    }
+    tables_sql = {
+        "dim_customers_history": (models.DIM_CUSTOMERS_HISTORY_SQL, [c for c, _ in CUSTOMERS_CONTRACT]),
+        "dim_employees_history": (models.DIM_EMPLOYEES_HISTORY_SQL, [c for c, _ in EMPLOYEES_CONTRACT]),
+        "dim_products_history": (models.DIM_PRODUCTS_HISTORY_SQL, [c for c, _ in PRODUCTS_CONTRACT]),
+        "dim_location": (models.DIM_LOCATION_SQL, [c for c, _ in LOCATION_CONTRACT]),
+        "dim_employees_current": (models.DIM_EMPLOYEES_CURRENT_SQL, current["dim_employees_current"]),
+        "dim_products_current": (models.DIM_PRODUCTS_CURRENT_SQL, current["dim_products_current"]),
+        "dim_date": (models.DIM_DATE_SQL, ["date_id", "date_day", "yr", "quarter_of_yr", "mth", "wk_of_yr", "day_of_wk",
+                                           "day_name", "weekend_flag", "holiday_flag", "refreshed_at"]),
+    }
+    skip = {"dim_employees_current": {"updated_at"}, "dim_products_current": {"updated_at"}, "dim_date": {"date_day"}}
+    statuses = ", ".join(f"'{v}'" for v in DIM_STATUSES)
+    regions = ", ".join(f"'{v}'" for v in REGIONS)
+    extra = {
+        "dim_employees_current": [("unique", "emp_surr_id", ""), ("unique", "emp_id", ""),
+                                  ("accepted_values", "status", statuses)],
+        "dim_employees_history": [("accepted_values", "status", statuses)],
+        "dim_products_current": [("unique", "prod_surr_id", "")],
+        "dim_location": [("unique", "location_surr_id", ""), ("accepted_values", "region", regions)],
+        "dim_date": [("unique", "date_id", "")],
+    }
+    ctes, parts = [], []
+    for table, (sql, cols) in tables_sql.items():
+        ctes.append(f"{table} AS MATERIALIZED ({sql})")
+        checks = [("not_null", c, "") for c in cols if c not in skip.get(table, set())] + extra.get(table, [])
+        for check, col, arg in checks:
+            if check == "not_null":
+                failures = f"(SELECT count(*) FROM {table} WHERE {col} IS NULL)"
+            elif check == "unique":
+                failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+                            f"GROUP BY 1 HAVING count(*) > 1))")
+            else:
+                failures = f"(SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({arg}))"
+            parts.append(f"SELECT '{table}' AS table_name, '{check}' AS check_name, '{col}' AS column_name, "
+                         f"CAST({failures} AS BIGINT) AS failures")
+    return ("WITH " + ",\n".join(ctes) + ",\nreport AS (" + "\nUNION ALL ".join(parts) + ")\n"
+            "SELECT table_name, check_name, column_name, failures, failures = 0 AS passed FROM report")
+
+
+DIM_AUDIT_SQL = _dim_audit_sql()
+
 SHIP_BEFORE_ORDER_SQL = f"""
 SELECT row_id, order_id, order_date, ship_date, source_file, CAST(order_date - ship_date AS INTEGER) AS days_early
 FROM ({STAGED_ORDERS_SELECT})

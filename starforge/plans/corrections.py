@@ -14,6 +14,24 @@ from starforge.sources import tables
 CORRECTABLE = ["ship_mode", "quantity", "sales", "ship_date", "customer_name", "region"]
 
 
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+APPLY_CORRECTIONS_SQL = f"""
+WITH c AS (SELECT *, lower(trim(column_name)) AS col FROM order_corrections),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, col
+                                                  ORDER BY corrected_at DESC, correction_id DESC) AS rn
+                     FROM c WHERE col IN ({", ".join(f"'{x}'" for x in CORRECTABLE)})) WHERE rn = 1),
+p AS (SELECT order_id, max(corrected_at) AS bumped,
+             {", ".join(f"bool_or(col = '{x}') AS set_{x}, max(new_value) FILTER (WHERE col = '{x}') AS v_{x}"
+                        for x in CORRECTABLE)}
+      FROM w GROUP BY order_id)
+SELECT {", ".join(
+    f"CASE WHEN p.set_{x} THEN p.v_{x} ELSE o.{x} END AS {x}" if x in CORRECTABLE
+    else ("coalesce(p.bumped, o.updated_at) AS updated_at" if x == "updated_at" else f"o.{x}")
+    for x in tables.RAW_ORDER_COLUMNS + ["source_file"])}
+FROM order_rows o LEFT JOIN p ON p.order_id = o.order_id
+"""
+
+
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """Per order and column, the latest correction (ties to the larger id)."""
     norm = corrections.withColumn("column_name", F.lower(F.trim(F.col("column_name")))).where(

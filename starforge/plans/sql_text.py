@@ -51,16 +51,21 @@ def sql_date_key(col: str) -> str:
     return f"CAST(year({col}) * 10000 + month({col}) * 100 + day({col}) AS INTEGER)"
 
 
-STAGED_ORDERS_SELECT = f"""
+def staged_orders_select(source: str) -> str:
+    """The staging rules over a relation with the raw order columns."""
+    return f"""
 SELECT {sql_integer('row_id')} AS row_id, order_id, {sql_date('order_date')} AS order_date,
        {sql_date('ship_date')} AS ship_date, ship_mode, customer_id, customer_name, sales_agent_id AS emp_id,
        country_region, city, state, {sql_integer('postal_code')} AS postal_code, region, product_id, category,
        sub_category, product_name, {sql_decimal('sales', 20, 2)} AS sales, {sql_integer('quantity')} AS quantity,
        {sql_decimal('cost_percent', 3, 2)} AS cost_percent, updated_at, source_file
-FROM order_rows
+FROM {source}
 """
 
 
+STAGED_ORDERS_SELECT = staged_orders_select("order_rows")
+
+
 RUN_FILES_CTE = """runs AS (SELECT run_id, run_ts, mode, row_number() OVER (ORDER BY run_ts, run_id) AS seq FROM build_runs),
 files AS (SELECT f.path, (SELECT min(r.seq) FROM runs r WHERE r.run_ts >= f.modification_time) AS load_seq
           FROM staged_files f)"""
