@@ -15,7 +15,7 @@ from starforge.plans import staging
 from starforge.plans import models
 from starforge.plans.sql_text import (
     CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, LOADED_FULL_REFRESH_SQL, PRODUCT_SNAPSHOT_SQL,
-    STAGED_ORDERS_SELECT, sql_date, sql_integer, sql_integer_or_null,
+    RUN_FILES_CTE, STAGED_ORDERS_SELECT, sql_date, sql_integer, sql_integer_or_null,
 )
 from starforge.plans.warehouse import (
     CUSTOMERS_CONTRACT, EMPLOYEES_CONTRACT, FACT_CONTRACT, LOCATION_CONTRACT, PRODUCTS_CONTRACT, warehouse,
@@ -419,6 +419,28 @@ def _dim_audit_sql() -> str:
 
 DIM_AUDIT_SQL = _dim_audit_sql()
 
+SNAPSHOT_RUN_LOG_SQL = f"""
+WITH {RUN_FILES_CTE},
+v AS (
+  SELECT 'customers' AS snapshot, o.seq AS opened_seq, c.seq AS closed_seq
+  FROM ({CUSTOMER_SNAPSHOT_SQL}) s JOIN runs o ON o.run_ts = s.valid_from LEFT JOIN runs c ON c.run_ts = s.valid_to
+  UNION ALL
+  SELECT 'products', o.seq, c.seq
+  FROM ({PRODUCT_SNAPSHOT_SQL}) s JOIN runs o ON o.run_ts = s.valid_from LEFT JOIN runs c ON c.run_ts = s.valid_to
+  UNION ALL
+  SELECT 'employees', opened_seq, closed_seq FROM ({EMPLOYEE_SNAPSHOT_SQL})
+),
+grid AS (SELECT r.seq, r.run_id, n.snapshot FROM runs r,
+         (VALUES ('customers'), ('employees'), ('products')) n(snapshot))
+SELECT g.run_id, g.snapshot,
+       CAST(count(*) FILTER (WHERE v.opened_seq = g.seq) AS BIGINT) AS inserted,
+       CAST(count(*) FILTER (WHERE v.closed_seq = g.seq) AS BIGINT) AS closed,
+       CAST(count(*) FILTER (WHERE v.opened_seq <= g.seq AND (v.closed_seq IS NULL OR v.closed_seq > g.seq))
+            AS BIGINT) AS open_after
+FROM grid g LEFT JOIN v ON v.snapshot = g.snapshot
+GROUP BY g.run_id, g.snapshot
+"""
+
 SHIP_BEFORE_ORDER_SQL = f"""
 SELECT row_id, order_id, order_date, ship_date, source_file, CAST(order_date - ship_date AS INTEGER) AS days_early
 FROM ({STAGED_ORDERS_SELECT})

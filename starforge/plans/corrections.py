@@ -32,6 +32,18 @@ FROM order_rows o LEFT JOIN p ON p.order_id = o.order_id
 """
 
 
+# White space as Python's str.split() sees it, for the normalised name.
+_WHITE_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+CUSTOMER_NAME_VARIANTS_SQL = f"""
+WITH n AS (SELECT DISTINCT customer_id, customer_name FROM order_rows
+           WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL)
+SELECT customer_id, count(*) AS raw_names,
+       count(DISTINCT lower(trim(regexp_replace(nfc_normalize(customer_name), '{_WHITE_SPACE}', ' ', 'g'))))
+         AS normal_names
+FROM n GROUP BY customer_id HAVING count(*) > normal_names
+"""
+
+
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """Per order and column, the latest correction (ties to the larger id)."""
     norm = corrections.withColumn("column_name", F.lower(F.trim(F.col("column_name")))).where(

@@ -109,9 +109,9 @@ DIM_PRODUCTS_CURRENT_SQL = (
     "SELECT prod_surr_id, product_id, category, sub_category, product_name, valid_from, valid_to, updated_at "
     f"FROM ({DIM_PRODUCTS_HISTORY_SQL}) WHERE is_current = 1"
 )
-SNAPSHOT_EMPLOYEES_SQL = EMPLOYEE_SNAPSHOT_SQL
+SNAPSHOT_EMPLOYEES_SQL = f"SELECT * EXCLUDE (opened_seq, closed_seq) FROM ({EMPLOYEE_SNAPSHOT_SQL})"
 DIM_EMPLOYEES_HISTORY_SQL = history_dim_sql(
-    EMPLOYEE_SNAPSHOT_SQL,
+    SNAPSHOT_EMPLOYEES_SQL,
     sql_key(("emp_id", "integer"), ("first_name", "s"), ("last_name", "s")) + " AS emp_surr_id",
     ["emp_surr_id", "emp_id", "first_name", "last_name", "level", "state", "age", "hire_date", "job_title",
      "status", "valid_from", "valid_to", "is_current", "updated_at"],

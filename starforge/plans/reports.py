@@ -18,7 +18,9 @@ from starforge.operators import scd2
 from starforge.operators.star import rollup_sales, rounded_mean, running_mean, running_sum
 from starforge.plans import models
 from starforge.plans.models import DIM_DATE_SQL
-from starforge.plans.sql_text import EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, sql_integer_or_null, sql_rounded_mean
+from starforge.plans.sql_text import (
+    EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, incremental_fact_sql, sql_integer_or_null, sql_rounded_mean,
+)
 from starforge.plans.warehouse import RAW_LOCATION_KEY, warehouse
 
 # The calendar is broadcast only below this many rows (a century of days).
@@ -70,21 +72,28 @@ SALES_SUMMARY_PER_LEVEL_SQL = _summary_sql(per_level=True)
 
 _EMP_JOIN = f"JOIN ({models.DIM_EMPLOYEES_CURRENT_SQL}) e ON e.emp_id = {sql_integer_or_null('f.emp_id')}"
 
-ORDER_DETAIL_SQL = f"""
+def _order_detail_sql(postal_as_string: bool) -> str:
+    fact = f"({incremental_fact_sql(False, raw_location=True)})" if postal_as_string else _FACT
+    loc_key = "raw_location_surr_id" if postal_as_string else "location_surr_id"
+    return f"""
 SELECT f.order_id, f.customer_id, c.customer_name, l.country_region, l.region, l.state, l.city, l.postal_code,
        od.yr, od.mth, od.date_day AS order_date, od.date_day AS ship_date, od.day_name, od.quarter_of_yr,
        od.weekend_flag AS order_placed_on_weekend, od.holiday_flag AS order_placed_on_holiday, f.ship_mode,
        e.emp_id, e.first_name, e.last_name, e.job_title, p.product_name, p.category, p.sub_category,
        f.sales, f.quantity, f.cost_percent, f.updated_at
-FROM {_FACT} f {_EMP_JOIN}
+FROM {fact} f {_EMP_JOIN}
 JOIN ({models.DIM_PRODUCTS_CURRENT_SQL}) p ON p.prod_surr_id = f.prod_surr_id
 JOIN {_CAL} od ON od.date_id = f.order_date_id
 JOIN {_CAL} sd ON sd.date_id = f.ship_date_id
 JOIN ({models.DIM_CUSTOMERS_CURRENT_SQL}) c ON c.cust_surr_id = f.cust_surr_id
-JOIN ({models.DIM_LOCATION_SQL}) l ON l.location_surr_id = f.location_surr_id
+JOIN ({models.DIM_LOCATION_SQL}) l ON l.location_surr_id = f.{loc_key}
 """
 
 
+ORDER_DETAIL_SQL = _order_detail_sql(postal_as_string=False)
+ORDER_DETAIL_POSTAL_AS_STRING_SQL = _order_detail_sql(postal_as_string=True)
+
+
 def _finance_sql(true_ship_date: bool) -> str:
     ship = "sd.date_day" if true_ship_date else "od.date_day"
     return f"""

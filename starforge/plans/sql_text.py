@@ -158,8 +158,11 @@ flagged AS (SELECT *,
 ins AS (SELECT *, lead(updated_at) OVER (PARTITION BY emp_id, streak ORDER BY epoch) AS next_from
         FROM flagged WHERE prev_max IS NULL OR updated_at > prev_max)
 SELECT i.emp_id, {", ".join("i." + c for c in EMPLOYEE_COLUMNS)}, i.updated_at, i.updated_at AS valid_from,
-       coalesce(i.next_from, nx.run_ts) AS valid_to
-FROM ins i LEFT JOIN epochs nx ON nx.epoch = i.streak_end + 1
+       coalesce(i.next_from, nx.run_ts) AS valid_to, op.seq AS opened_seq, coalesce(ne.seq, nx.seq) AS closed_seq
+FROM (SELECT *, lead(epoch) OVER (PARTITION BY emp_id, streak ORDER BY epoch) AS next_epoch FROM ins) i
+LEFT JOIN epochs nx ON nx.epoch = i.streak_end + 1 AND i.next_from IS NULL
+LEFT JOIN epochs op ON op.epoch = i.epoch
+LEFT JOIN epochs ne ON ne.epoch = i.next_epoch
 """
 
 
@@ -189,7 +192,7 @@ FACT_REST_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in [
     "customer_id", "emp_id", "sales", "quantity", "cost_percent"])
 
 
-def incremental_fact_sql(by_order: bool) -> str:
+def incremental_fact_sql(by_order: bool, raw_location: bool = False) -> str:
     """The fact after the whole schedule, in DuckDB SQL, in closed form.
 
     From the last rebuild ``l`` (moved forward while nothing is loaded), each
@@ -199,6 +202,15 @@ def incremental_fact_sql(by_order: bool) -> str:
     of the last batch (the rebuild or a run) that held it.
     """
     key = "order_id" if by_order else "fct_primary_key"
+    staged = STAGED_ORDERS_SELECT
+    order = DEDUPE_ORDER
+    extra = ""
+    if raw_location:
+        staged = staged_orders_select("order_rows").replace(
+            "updated_at, source_file\n", "updated_at, source_file, order_rows.postal_code AS postal_code_text\n")
+        order = DEDUPE_ORDER + ", postal_code_text ASC NULLS FIRST"
+        extra = ", " + sql_key(("country_region", "s"), ("state", "s"), ("city", "s"), ("postal_code_text", "s"),
+                               ("region", "s")) + " AS raw_location_surr_id"
     per_order = (
         f"""SELECT * EXCLUDE (o_rn) FROM (
               SELECT *, row_number() OVER (PARTITION BY r, order_id
@@ -208,7 +220,7 @@ def incremental_fact_sql(by_order: bool) -> str:
     )
     return f"""
 WITH {RUN_FILES_CTE},
-staged AS ({STAGED_ORDERS_SELECT}),
+staged AS ({staged}),
 lines AS (SELECT s.*, f.load_seq FROM staged s JOIN files f ON f.path = s.source_file WHERE f.load_seq IS NOT NULL),
 bounds AS (SELECT greatest((SELECT max(seq) FROM runs WHERE mode = 'full_refresh' OR seq = 1),
                            (SELECT min(load_seq) FROM lines)) AS l,
@@ -216,9 +228,9 @@ bounds AS (SELECT greatest((SELECT max(seq) FROM runs WHERE mode = 'full_refresh
 steps AS (SELECT seq AS r FROM runs, bounds WHERE seq >= l AND seq <= n),
 cand AS (SELECT * EXCLUDE (rn) FROM (
            SELECT st.r, x.*, row_number() OVER (
-             PARTITION BY st.r, {", ".join("x." + c for c in DEDUPE_KEYS)} ORDER BY {DEDUPE_ORDER}) AS rn
+             PARTITION BY st.r, {", ".join("x." + c for c in DEDUPE_KEYS)} ORDER BY {order}) AS rn
            FROM steps st JOIN lines x ON x.load_seq <= st.r) WHERE rn = 1),
-facts_all AS (SELECT r, {FACT_SELECT} FROM cand),
+facts_all AS (SELECT r, {FACT_SELECT}{extra} FROM cand),
 facts AS ({per_order}),
 maxima AS (SELECT r, max(updated_at) AS mx FROM facts GROUP BY r),
 marks AS (SELECT st.r,
@@ -231,7 +243,7 @@ batches AS (SELECT f.* FROM facts f, bounds WHERE f.r = bounds.l
             SELECT f.* FROM facts f JOIN marks k ON k.r = f.r, bounds
             WHERE f.r > bounds.l AND f.updated_at >= k.mark),
 latest AS (SELECT *, max(r) OVER (PARTITION BY {key}) AS last_r FROM batches)
-SELECT {FACT_NAMES} FROM latest WHERE r = last_r
+SELECT {FACT_NAMES}{", raw_location_surr_id" if raw_location else ""} FROM latest WHERE r = last_r
 """
 
 
