@@ -573,8 +573,7 @@ def snapshot_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: rebuild or increment, the mark used and the rows in and out of the fact."""
-    wh = warehouse(spark, folder)
-    _, rows = wh.load_fact(log=True)
+    rows = warehouse(spark, folder).load_log()
     return spark.createDataFrame(
         rows,
         "run_id bigint, mode string, rebuilt boolean, mark timestamp_ntz, candidates bigint, kept bigint, "

@@ -459,6 +459,100 @@ class Warehouse:
         self._last_fact_path = written[-1]
         return fact, log_rows
 
+    def load_log(self) -> list[tuple]:
+        """Per-run figures of the incremental load, set-based.
+
+        (run_id, mode, rebuilt, mark, candidates, kept, replaced, fact_rows)
+        for every run, equal to what ``load_fact(log=True)`` records run by
+        run. Candidate counts come from counting survivor intervals alive at
+        each run; within each stretch after a rebuild only hot lines (at or
+        above the rebuild's largest ``updated_at``) can be kept, so marks,
+        kept rows and replaced rows are computed from those alone.
+        """
+        runs = self.runs
+        if not runs:
+            return []
+        surv = self.survivors()
+        opened = surv.select(F.col("from_seq").alias("seq"), F.lit(1).alias("d"))
+        closed = surv.where(F.col("to_seq").isNotNull()).select(F.col("to_seq").alias("seq"), F.lit(-1).alias("d"))
+        deltas = {r.seq: r.d for r in opened.unionByName(closed).groupBy("seq").agg(F.sum("d").alias("d")).collect()}
+        count, cand = 0, {}
+        for run in runs:
+            count += deltas.get(run.seq, 0)
+            cand[run.seq] = count
+        # Rebuild runs: the first, full refreshes, and any run that finds the fact empty.
+        rebuilt, empty = {}, True
+        for i, run in enumerate(runs):
+            rebuilt[run.seq] = i == 0 or run.rebuilds or empty
+            if rebuilt[run.seq]:
+                empty = cand[run.seq] == 0
+        bases = [r.seq for r in runs if rebuilt[r.seq] and cand[r.seq] > 0]
+
+        def alive(seq):
+            return (F.col("from_seq") <= seq) & (F.col("to_seq").isNull() | (F.col("to_seq") > seq))
+
+        tops = surv.agg(*[F.max(F.when(alive(b), F.col("updated_at"))).alias(f"m{b}") for b in bases]).first() \
+            if bases else None
+        segments = []  # (base seq, its top, later incremental seqs)
+        for b in bases:
+            later = []
+            for run in runs[b:]:
+                if rebuilt[run.seq]:
+                    break
+                later.append(run.seq)
+            top = tops[f"m{b}"]
+            if later and top is not None:
+                segments.append((b, top, later))
+        per_run: dict[int, tuple[int, int]] = {}
+        marks: dict[int, object] = {}
+        if segments:
+            parts = []
+            for b, top, later in segments:
+                last = later[-1]
+                lines = surv.where(
+                    (F.col("updated_at") >= sched.ts_literal(top)) & (F.col("from_seq") <= last)
+                    & (F.col("to_seq").isNull() | (F.col("to_seq") > b))
+                )
+                span = F.sequence(F.greatest(F.col("from_seq"), F.lit(b)),
+                                  F.least(F.coalesce(F.col("to_seq") - 1, F.lit(last)), F.lit(last)))
+                parts.append(lines.withColumn("seg", F.lit(b)).withColumn("run_seq", F.explode(span)))
+            hot_lines = parts[0]
+            for part in parts[1:]:
+                hot_lines = hot_lines.unionByName(part)
+            hot = session.materialize(
+                staging.fact_rows(hot_lines, extra=("seg", "run_seq")).select("seg", "run_seq", "fct_primary_key", "updated_at"),
+                "load_log_hot",
+            )
+            run_max = {r.run_seq: r.mx for r in hot.where(F.col("run_seq") > F.col("seg"))
+                       .groupBy("run_seq").agg(F.max("updated_at").alias("mx")).collect()}
+            for b, top, later in segments:
+                mark = top
+                for seq in later:
+                    marks[seq] = mark
+                    if run_max.get(seq) is not None and run_max[seq] > mark:
+                        mark = run_max[seq]
+            mark_df = self.spark.createDataFrame(
+                [(seq, m.isoformat(sep=" ")) for seq, m in marks.items()], "run_seq int, mark string"
+            ).withColumn("mark", F.col("mark").cast("timestamp_ntz"))
+            base_rows = hot.where(F.col("run_seq") == F.col("seg"))
+            kept_rows = hot.join(F.broadcast(mark_df), "run_seq").where(F.col("updated_at") >= F.col("mark"))
+            batches = base_rows.unionByName(kept_rows.select(*base_rows.columns)).groupBy(
+                "seg", "run_seq", "fct_primary_key").agg(F.count(F.lit(1)).alias("n"))
+            by_key = Window.partitionBy("seg", "fct_primary_key").orderBy("run_seq")
+            flagged = batches.withColumn("prev_n", F.lag("n").over(by_key)).where(F.col("run_seq") > F.col("seg"))
+            per_run = {r.run_seq: (r.kept, r.replaced) for r in flagged.groupBy("run_seq").agg(
+                F.sum("n").alias("kept"), F.sum(F.coalesce("prev_n", F.lit(0))).alias("replaced")).collect()}
+        rows, fact_rows = [], 0
+        for run in runs:
+            if rebuilt[run.seq]:
+                fact_rows = cand[run.seq]
+                rows.append((run.run_id, run.mode, True, None, cand[run.seq], cand[run.seq], 0, fact_rows))
+                continue
+            kept, replaced = per_run.get(run.seq, (0, 0))
+            fact_rows = fact_rows - replaced + kept
+            rows.append((run.run_id, run.mode, False, marks.get(run.seq), cand[run.seq], kept, replaced, fact_rows))
+        return rows
+
     def fact_after_schedule(self, one_per_order: bool = False) -> str:
         """Folder of the fact after the last run, loaded the way a daily job does:
         the state after the previous run (a set-based backfill) is stored, then

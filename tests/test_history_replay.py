@@ -90,8 +90,19 @@ def test_fact_load_log(spark):
     staged = [r.asDict() for r in staged_df.collect()]
     want = []
     brute.fact_incremental(staged, staged_df.columns, files, runs, log=want)
-    _, got = wh.load_fact(log=True)
-    assert [(r[0], r[2], r[3], r[4], r[5], r[6], r[7]) for r in got] == want
+    _, stepwise = wh.load_fact(log=True)
+    assert [(r[0], r[2], r[3], r[4], r[5], r[6], r[7]) for r in stepwise] == want
+    assert wh.load_log() == stepwise
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_set_based_load_log(spark, folder):
+    wh, files, runs = _inputs(spark, folder)
+    staged_df = wh.staged_orders()
+    staged = [r.asDict() for r in staged_df.collect()]
+    want = []
+    brute.fact_incremental(staged, staged_df.columns, files, runs, log=want)
+    assert [(r[0], r[2], r[3], r[4], r[5], r[6], r[7]) for r in wh.load_log()] == want
 
 
 def test_full_refresh_keeps_one_row_per_dedupe_key(spark):
