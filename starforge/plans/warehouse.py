@@ -176,7 +176,7 @@ class Warehouse:
             out.append((i, newest[seq].path, seq, newest[seq].load_ts))
         return out
 
-    def _staff_observations(self, epochs) -> DataFrame:
+    def _staff_observations(self, epochs) -> tuple[DataFrame, DataFrame]:
         """One staged row per employee and extract: the latest ``updated_at``, ties
         to the smallest remaining columns."""
         ep_df = self.spark.createDataFrame(
