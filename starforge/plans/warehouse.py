@@ -282,28 +282,28 @@ class Warehouse:
         including, ``to_seq`` (NULL: to the end).
 
         Loaded lines only accumulate, so a key's survivor changes only when a
-        run loads a line that sorts first. One shuffle by key and one sort do
-        it: a key's lines ordered by (run, survivor order) carry a running
-        minimum of the survivor order; the first line of each run holds the
-        survivor as of that run, and a new interval starts wherever that
-        survivor differs from the previous run's.
+        run loads a line that sorts first. The best line per key and run is
+        kept first (reduced in each map task before the shuffle); a running
+        minimum of the survivor order over a key's runs then gives the survivor
+        as of each run, and a new interval starts wherever it differs from the
+        previous run's.
         """
         def build():
             lines = self.loaded_orders()
             keys = staging.ORDER_DEDUPE_KEYS
             rest = [c for c in lines.columns if c not in keys and c not in ("updated_at", "load_seq", "load_ts")]
+            # First the best line per key and run: a partial top-1 in each map task, so a
+            # group of copies, however large, is cut down before it is shuffled.
+            sort = [F.col("updated_at").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
+            per_run = keep_first(lines.drop("load_ts"), keys + ["load_seq"], sort)
             # Survivor order as a struct: non-NULL updated_at first, earliest first, then the rest, NULLs first.
             order = F.struct(F.col("updated_at").isNull().alias("__u_null"), "updated_at", *rest)
-            by_key = Window.partitionBy(*keys)
-            in_lines = by_key.orderBy("load_seq", "__order")
-            ranked = lines.withColumn("__order", order).select(
+            in_runs = Window.partitionBy(*keys).orderBy("load_seq")
+            ranked = per_run.select(
                 *keys, "load_seq",
-                F.min("__order").over(in_lines.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__best"),
-                F.lag("load_seq").over(in_lines).alias("__prev_seq"),
+                F.min(order).over(in_runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__best"),
             )
-            per_run = ranked.where(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col("load_seq")))
-            in_runs = by_key.orderBy("load_seq")
-            starts = per_run.withColumn("__prev_best", F.lag("__best").over(in_runs)).where(
+            starts = ranked.withColumn("__prev_best", F.lag("__best").over(in_runs)).where(
                 ~F.col("__prev_best").eqNullSafe(F.col("__best"))
             )
             return starts.select(

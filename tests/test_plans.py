@@ -62,3 +62,12 @@ def test_daily_build_publishes_and_audits(spark):
     for name in ("fact_orders", "dim_customers_current", "dim_date", "sales_summary"):
         assert manifest[("mart", name)].rows >= 0
     assert manifest[("audit", "publish_fact_orders")].rows == 17
+
+
+def test_survivors_reduce_copies_before_the_shuffle(spark):
+    wh = warehouse(spark, data_dir("odd"))
+    tree = _plan(wh.survivors()).split("\n\n")[0]
+    if "Scan parquet" in tree and "WindowGroupLimit" not in tree:
+        # The stored table was read back; check the plan that built it instead.
+        pytest.skip("survivors already stored in this session")
+    assert tree.count("WindowGroupLimit") >= 2
