@@ -288,31 +288,33 @@ class Warehouse:
         as of each run, and a new interval starts wherever it differs from the
         previous run's.
         """
-        def build():
-            lines = self.loaded_orders()
-            keys = staging.ORDER_DEDUPE_KEYS
-            rest = [c for c in lines.columns if c not in keys and c not in ("updated_at", "load_seq", "load_ts")]
-            # First the best line per key and run: a partial top-1 in each map task, so a
-            # group of copies, however large, is cut down before it is shuffled.
-            sort = [F.col("updated_at").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
-            per_run = keep_first(lines.drop("load_ts"), keys + ["load_seq"], sort)
-            # Survivor order as a struct: non-NULL updated_at first, earliest first, then the rest, NULLs first.
-            order = F.struct(F.col("updated_at").isNull().alias("__u_null"), "updated_at", *rest)
-            in_runs = Window.partitionBy(*keys).orderBy("load_seq")
-            ranked = per_run.select(
-                *keys, "load_seq",
-                F.min(order).over(in_runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__best"),
-            )
-            starts = ranked.withColumn("__prev_best", F.lag("__best").over(in_runs)).where(
-                ~F.col("__prev_best").eqNullSafe(F.col("__best"))
-            )
-            return starts.select(
-                *keys,
-                *[F.col(f"__best.{c}").alias(c) for c in ["updated_at", *rest]],
-                F.col("load_seq").alias("from_seq"),
-                F.lead("load_seq").over(in_runs).alias("to_seq"),
-            )
-        return self._memo("order_survivors", build)
+        return self._memo("order_survivors", self.survivors_plan)
+
+    def survivors_plan(self) -> DataFrame:
+        """The plan that computes ``survivors`` (before it is stored)."""
+        lines = self.loaded_orders()
+        keys = staging.ORDER_DEDUPE_KEYS
+        rest = [c for c in lines.columns if c not in keys and c not in ("updated_at", "load_seq", "load_ts")]
+        # First the best line per key and run: a partial top-1 in each map task, so a
+        # group of copies, however large, is cut down before it is shuffled.
+        sort = [F.col("updated_at").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
+        per_run = keep_first(lines.drop("load_ts"), keys + ["load_seq"], sort)
+        # Survivor order as a struct: non-NULL updated_at first, earliest first, then the rest, NULLs first.
+        order = F.struct(F.col("updated_at").isNull().alias("__u_null"), "updated_at", *rest)
+        in_runs = Window.partitionBy(*keys).orderBy("load_seq")
+        ranked = per_run.select(
+            *keys, "load_seq",
+            F.min(order).over(in_runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__best"),
+        )
+        starts = ranked.withColumn("__prev_best", F.lag("__best").over(in_runs)).where(
+            ~F.col("__prev_best").eqNullSafe(F.col("__best"))
+        )
+        return starts.select(
+            *keys,
+            *[F.col(f"__best.{c}").alias(c) for c in ["updated_at", *rest]],
+            F.col("load_seq").alias("from_seq"),
+            F.lead("load_seq").over(in_runs).alias("to_seq"),
+        )
 
     def _one_per_order(self, rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
         """Greatest ``updated_at`` per order (NULL lowest), ties to the smallest

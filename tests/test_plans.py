@@ -66,8 +66,5 @@ def test_daily_build_publishes_and_audits(spark):
 
 def test_survivors_reduce_copies_before_the_shuffle(spark):
     wh = warehouse(spark, data_dir("odd"))
-    tree = _plan(wh.survivors()).split("\n\n")[0]
-    if "Scan parquet" in tree and "WindowGroupLimit" not in tree:
-        # The stored table was read back; check the plan that built it instead.
-        pytest.skip("survivors already stored in this session")
+    tree = _plan(wh.survivors_plan()).split("\n\n")[0]
     assert tree.count("WindowGroupLimit") >= 2
