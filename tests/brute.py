@@ -219,3 +219,62 @@ def fact_incremental(staged, columns, files, runs, by_order=False, log=None):
         if log is not None:
             log.append((run["run_id"], False, mark, len(cand), len(kept), replaced, len(fact)))
     return fact
+
+
+def split_csv_line(line):
+    """Fields of one CSV record, or None when the line is malformed.
+
+    A field is either wholly quoted (doubled quotes inside) or holds no quote
+    and no comma. Empty fields are None.
+    """
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            i += 1
+            buf = []
+            while True:
+                if i >= n:
+                    return None
+                if line[i] == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        buf.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                buf.append(line[i])
+                i += 1
+            value = "".join(buf)
+        else:
+            j = i
+            while j < n and line[j] not in ',"':
+                j += 1
+            if j < n and line[j] == '"':
+                return None
+            value = line[i:j]
+            i = j
+        fields.append(value if value != "" else None)
+        if i == n:
+            return fields
+        if line[i] != ",":
+            return None
+        i += 1
+
+
+def load_drop(lines, paths, width):
+    """(rows, quarantine) of landing files from (file_id, line_number, line) rows."""
+    rows, bad = [], []
+    for file_id, number, text in sorted(lines):
+        if file_id not in paths:
+            continue
+        text = text[:-1] if text.endswith("\r") else text
+        if number == 1:
+            continue
+        if text == "":
+            continue
+        fields = split_csv_line(text)
+        if fields is None or len(fields) != width:
+            bad.append((paths[file_id], number))
+        else:
+            rows.append((paths[file_id], number, fields))
+    return rows, bad

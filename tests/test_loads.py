@@ -1,5 +1,6 @@
 """Loading CSV lines by position, and the restartable streaming jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans import loads
@@ -55,3 +56,59 @@ def test_stream_dedupe_keeps_each_row_once(spark):
     assert got.count() == raw.select(*tables.RAW_ORDER_COLUMNS).distinct().count()
     want = raw.groupBy(*tables.RAW_ORDER_COLUMNS).agg(F.min("source_file").alias("first_file"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _parse_ts(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    try:
+        return dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("feed,width", [("orders", 21), ("employees", 10)])
+def test_drop_loads_match_a_line_by_line_parse(spark, folder, feed, width):
+    from tests import brute
+
+    path = data_dir(folder)
+    files = tables.staged_files(spark, path).where(F.col("feed") == feed)
+    paths = {r.file_id: r.path for r in files.collect()}
+    lines = [(r.file_id, r.line_number, r.line) for r in tables.drop_lines(spark, path).collect()]
+    want_rows, want_bad = brute.load_drop(lines, paths, width)
+    got = (loads.load_order_drops if feed == "orders" else loads.load_staff_drop)(spark, path)
+    cols = got.columns[:width]
+    got_rows = sorted(
+        (r.source_file, r.line_number, tuple(r[c] for c in cols)) for r in got.collect()
+    )
+    want = sorted(
+        (p, n, tuple(f[:width - 1]) + (_parse_ts(f[width - 1]),)) for p, n, f in want_rows
+    )
+    assert got_rows == want
+    assert len(want_bad) + len(want_rows) > 0
+
+
+def test_preview_returns_whole_rows(spark):
+    from collections import Counter
+
+    from starforge.plans import models
+
+    path = data_dir("odd")
+    sample = models.preview(spark, path, n=25).collect()
+    table = Counter(tuple(r) for r in tables.order_rows(spark, path).collect())
+    assert len(sample) == min(25, sum(table.values()))
+    assert not Counter(tuple(r) for r in sample) - table
+
+
+def test_contract_check_reports_ok_and_flags_drift(spark):
+    from starforge.operators.contracts import contract_report, parse_contract
+    from starforge.plans import audits
+
+    report = audits.contract_check(spark, data_dir("sf0.001"))
+    assert {r.status for r in report.collect()} == {"ok"}
+    df = spark.createDataFrame([(1, "x")], "a int, c string")
+    got = {(r.column_name, r.status) for r in contract_report(spark, {"t": (df, parse_contract("a bigint, b string"))}).collect()}
+    assert got == {("a", "type"), ("b", "missing"), ("c", "extra")}
