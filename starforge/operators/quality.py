@@ -124,8 +124,8 @@ def freshness(df: DataFrame, col: str, as_of, warn_after_seconds: int = 86400) -
     'warn' when older than the threshold (or missing), else 'pass'."""
     newest = df.agg(F.max(col).alias("max_updated_at"))
     as_of_col = F.lit(as_of).cast("timestamp_ntz") if isinstance(as_of, str) else as_of
-    age = (F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("max_updated_at").cast("timestamp")))
-    age_s = F.floor(age / F.lit(1_000_000)).cast("bigint")
+    # Whole seconds on zone-less timestamps: no session time zone, no daylight-saving shift.
+    age_s = F.timestamp_diff("SECOND", F.col("max_updated_at"), as_of_col).cast("bigint")
     return newest.select(
         "max_updated_at",
         age_s.alias("age_seconds"),

@@ -191,3 +191,15 @@ def test_validity_problems_finds_planted_faults(spark):
         ("same", "overlap", d(2024, 1, 1)), ("same", "overlap", d(2024, 1, 1)),
         ("two_open", "open", d(2024, 3, 1)), ("two_open", "overlap", d(2024, 3, 1)),
     ]
+
+
+def test_freshness_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2021, 3, 13, 12, 0, 0),)], "updated_at timestamp_ntz")
+        # 2021-03-14 is a daylight-saving change in that zone; zone-less time has none.
+        r = q.freshness(df, "updated_at", "2021-03-14 12:00:00").first()
+        assert (r.age_seconds, r.status) == (86400, "pass")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
