@@ -9,6 +9,8 @@ from its date range before it is built.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -389,16 +391,43 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
     )
 
 
-# Rank accuracy of the quantile sketch: rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 1_000_000
+# Relative value error of the quantile buckets (the bound each quantile keeps).
+QUANTILE_RELATIVE_ERROR = 0.01
 
 
 def approx_sales_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of line sales per category."""
+    """Approximate median, 90th and 99th percentile of line sales per category.
+
+    Values fall into logarithmic buckets whose bounds grow by a factor
+    (1 + a) / (1 - a), so any value is within relative error a of its bucket's
+    representative. Bucket counts are a partial hash aggregate (state is a few
+    thousand buckets per category, whatever the row count); a running count
+    over each category's ordered buckets finds the bucket that holds the exact
+    quantile (the smallest value with at least q * n values at or below it).
+    Negative values use mirrored buckets and zero a bucket of its own.
+    """
+    a = QUANTILE_RELATIVE_ERROR
+    gamma = (1 + a) / (1 - a)
     staged = warehouse(spark, folder).staged_orders().where(F.col("sales").isNotNull())
-    q = F.percentile_approx(F.col("sales").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    g = staged.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
-    return g.select("category", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+    v = F.col("sales").cast("double")
+    sign = F.signum(v).cast("int")
+    index = F.when(v != 0, F.ceil(F.log(F.abs(v)) / F.lit(math.log(gamma)))).otherwise(F.lit(0)).cast("long")
+    buckets = staged.groupBy("category", sign.alias("sign"), index.alias("idx")).agg(F.count(F.lit(1)).alias("n"))
+    rep = F.col("sign") * F.lit(2.0) * F.pow(F.lit(gamma), F.col("idx")) / F.lit(gamma + 1)
+    order = [F.col("sign"), (F.col("sign") * F.col("idx"))]
+    by_cat = Window.partitionBy("category")
+    ranked = buckets.select(
+        "category", rep.alias("value"),
+        F.sum("n").over(by_cat.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum("n").over(by_cat).alias("lines"),
+    )
+    quantiles = [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]
+    found = ranked.groupBy("category").agg(
+        F.first("lines").cast("bigint").alias("lines"),
+        *[F.min_by("value", F.when(F.col("cum") >= F.lit(q) * F.col("lines"), F.col("cum"))).alias(name)
+          for q, name in quantiles],
+    )
+    return found.select("category", "lines", *[F.col(name).cast("double").alias(name) for _, name in quantiles])
 
 
 def employee_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
