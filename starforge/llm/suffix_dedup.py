@@ -7,12 +7,14 @@ move each text ``length`` times over the network. Instead, each window of
 hash in the middle of the window. Equal windows have equal anchors, so windows
 only need comparing where the text around their anchors, the core, is the same.
 
-Anchors are dealt out by core, each with just the bytes by which its windows
-reach beyond the core, about the size of the text in all. Where several anchors
-share a core, the continuations to the right and, reversed, to the left are
-ordered like the suffixes of a suffix array, by deep-shallow sorting: multikey
-quicksort to a shallow depth, and blind tries for the groups that still agree
-there. The common prefixes of neighbours then tell which windows are equal.
+Anchors are dealt out by core as four numbers each. Most have a core of their
+own, and most others agree with another anchor in all of their windows; hashes
+settle both. What is left are the ends of repeated passages. For these, the
+bytes by which the windows reach beyond the core are fetched from the texts. The
+continuations to the right and, reversed, to the left are ordered like the
+suffixes of a suffix array, by deep-shallow sorting: multikey quicksort to a
+shallow depth, and blind tries for the groups that still agree there. The common
+prefixes of neighbours then tell which windows are equal.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.common import join_hot, table
+from starforge.session import materialize
 
 LENGTH = 200
 SHALLOW_DEPTH = 32
@@ -102,7 +105,7 @@ class _Shape:
 
     def __init__(self, length: int) -> None:
         self.length = length
-        self.width = max(1, (length - _GRAM) * 2 // 3)  # anchors of a window stand within this many places
+        self.width = max(1, (length - _GRAM) * 5 // 6)  # anchors of a window stand within this many places
         self.reach = self.width - 1  # bytes by which a window exceeds its core
         self.core = length - self.reach
         self.lead = (self.core - _GRAM) // 2  # from the start of the core to the anchor
@@ -139,33 +142,108 @@ def _text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def _encoded(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass")
+
+
 def _deal(texts: DataFrame, shape: _Shape) -> DataFrame:
-    """One row per anchor: core hash, text, start of the core, and the bytes before and after the core."""
+    """One row per anchor: hashes of the core and of all its windows together, the text, and the windows.
+
+    ``place`` packs the start of the core and how far the windows reach before and after it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         digest, seen = xxhash.xxh3_64_intdigest, {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows: list[list] = [[], [], [], [], []]
-                for key, text in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+            for at in range(0, batch.num_rows, 1024):
+                cores, spans, keys, places = [], [], [], []
+                for key, text in zip(*(c.to_pylist() for c in batch.slice(at, 1024).columns)):
                     seen[key] = seen.get(key, 0) + 1
                     if seen[key] > 2:  # two copies prove the repetition
                         continue
-                    body = text.encode("utf-8", "surrogatepass")
+                    body = _encoded(text)
                     for core, first, last in anchors(body, shape):
-                        end = core + shape.core
-                        rows[0].append(digest(body[core:end]))
-                        rows[2].append(core)
-                        rows[3].append(body[first:core])
-                        rows[4].append(body[end : last + shape.length])
-                    rows[1] += [key] * (len(rows[0]) - len(rows[1]))
-                cores = np.array(rows[0], np.uint64).view(np.int64)
-                arrays = [pa.array(cores), *(pa.array(r, t) for r, t in zip(rows[1:], (pa.int64(), pa.int64(), pa.binary(), pa.binary())))]
-                yield pa.RecordBatch.from_arrays(arrays, ["core", "text_key", "place", "before", "after"])
+                        cores.append(digest(body[core : core + shape.core]))
+                        spans.append(digest(body[first : last + shape.length], core - first))
+                        places.append((core * shape.length + core - first) * shape.length + last - first)
+                    keys += [key] * (len(cores) - len(keys))
+                hashes = [pa.array(np.array(h, np.uint64).view(np.int64)) for h in (cores, spans)]
+                yield pa.RecordBatch.from_arrays([*hashes, pa.array(keys, pa.int64()), pa.array(places, pa.int64())], ["core", "span", "text_key", "place"])
+
+    return texts.mapInArrow(run, "core long, span long, text_key long, place long")
+
+
+def _windows(place: np.ndarray, shape: _Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of the core, first and last window of packed places."""
+    rest, more = np.divmod(place, shape.length)
+    core, before = np.divmod(rest, shape.length)
+    return core, core - before, core - before + more
+
+
+def _settle(dealt: DataFrame, shape: _Shape) -> DataFrame:
+    """Anchors with a core that others have too: ``settled`` if all their windows are repeated, ``asked`` if their bytes are needed.
+
+    Where a core has anchors with different windows, each different one is
+    asked for, once.
+    """
 
-    return texts.mapInArrow(run, "core long, text_key long, place long, before binary, after binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in _with_end(batches):
+            if batch is not None:
+                held = pa.Table.from_batches([*(held.to_batches() if held else []), batch]).combine_chunks()
+                core = held.column("core").to_numpy()
+                whole = int(np.searchsorted(core, core[-1]))
+            elif held is None:
+                return
+            else:
+                whole = held.num_rows
+            rows, held = held.slice(0, whole), held.slice(whole)
+            core, span = rows.column("core").to_numpy(), rows.column("span").to_numpy()
+            if not len(core):
+                continue
+            same_core, same_span = core[1:] == core[:-1], (core[1:] == core[:-1]) & (span[1:] == span[:-1])
+            settled = np.append(same_span, False) | np.insert(same_span, 0, False)
+            group = np.cumsum(np.insert(~same_core, 0, True)) - 1
+            first = np.insert(~same_span, 0, True)
+            asked = first & (np.bincount(group, first) > 1)[group]
+            keep = settled | asked
+            columns = [rows.column(c).filter(pa.array(keep)) for c in ("core", "text_key", "place")]
+            yield from pa.table([*columns, pa.array(settled[keep]), pa.array(asked[keep])], ["core", "text_key", "place", "settled", "asked"]).to_batches()
+
+    ordered = dealt.repartition("core").sortWithinPartitions("core", "span")
+    return ordered.mapInArrow(run, "core long, text_key long, place long, settled boolean, asked boolean")
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from (b for b in batches if b.num_rows)
+    yield None
+
+
+def _fetch(texts: DataFrame, asked: DataFrame, shape: _Shape) -> DataFrame:
+    """The asked anchors with the bytes before and after their cores."""
+    places = asked.groupBy("text_key").agg(F.collect_list(F.struct("core", "place")).alias("places"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            rows: list[list] = [[], [], [], [], []]
+            for key, text, places in zip(*(batch.column(c).to_pylist() for c in ("text_key", "text", "places"))):
+                if key in seen:  # a copy
+                    continue
+                seen.add(key)
+                body = _encoded(text)
+                for core, first, last, p in zip(*(x.tolist() for x in _windows(np.array([p["place"] for p in places]), shape)), places):
+                    end = core + shape.core
+                    for column, value in zip(rows, (p["core"], key, core, body[first:core], body[end : last + shape.length])):
+                        column.append(value)
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, kinds)], ["core", "text_key", "place", "before", "after"])
+
+    joined = join_hot(texts, places, "text_key", "inner")
+    return joined.mapInArrow(run, "core long, text_key long, place long, before binary, after binary")
 
 
 def _order(groups: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +281,8 @@ def _repeated(before: list[list[bytes]], after: list[list[bytes]], reach: int) -
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``texts`` has (text_key, text). Returns (text_key, start, stop) of bytes inside repeated windows; spans may overlap."""
     shape = _Shape(length)
-    dealt = _deal(texts, shape).repartition("core").sortWithinPartitions("core")
+    anchored = materialize(_settle(_deal(texts, shape), shape), "anchors")
+    dealt = _fetch(texts, anchored.where("asked"), shape).repartition("core").sortWithinPartitions("core")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -235,7 +314,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                          ["text_key", "start", "stop"])
         yield from found.to_batches()
 
-    return dealt.mapInArrow(run, "text_key long, start long, stop long")
+    more = F.col("place") % length
+    before = F.floor(F.col("place") / length) % length
+    first = F.floor(F.col("place") / (length * length)) - before
+    settled = anchored.where("settled").select("text_key", first.alias("start"), (first + more + length).alias("stop"))
+    return settled.union(dealt.mapInArrow(run, "text_key long, start long, stop long"))
 
 
 def _merge(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -267,7 +350,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
         for batch in batches:
             kept, removed, runs = [], [], []
             for text, found in zip(batch.column(place).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-                body, gone, at, parts = (text or "").encode("utf-8", "surrogatepass"), _merge(found), 0, []
+                body, gone, at, parts = _encoded(text or ""), _merge(found), 0, []
                 for start, stop in gone:
                     parts.append(body[at:start])
                     at = stop
