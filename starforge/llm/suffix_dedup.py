@@ -37,6 +37,7 @@ _SEGMENT = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_AT_ONCE = 50_000
+_REMEMBERED = 500_000
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -150,29 +151,38 @@ def _deal(texts: DataFrame, shape: _Shape) -> DataFrame:
     """One row per anchor: hashes of the core and of all its windows together, the text, and the windows.
 
     ``place`` packs the start of the core and how far the windows reach before and after it.
+    Where a task meets the same windows a third time, they are ``known`` to be
+    repeated. Such rows get a key of their own, so a very common passage is not
+    gathered in one place.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        digest, seen = xxhash.xxh3_64_intdigest, {}
+        digest, seen, met = xxhash.xxh3_64_intdigest, {}, {}
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                cores, spans, keys, places = [], [], [], []
+                cores, spans, keys, places, known = [], [], [], [], []
+                if len(met) > _REMEMBERED:
+                    met.clear()
                 for key, text in zip(*(c.to_pylist() for c in batch.slice(at, 1024).columns)):
                     seen[key] = seen.get(key, 0) + 1
                     if seen[key] > 2:  # two copies prove the repetition
                         continue
                     body = _encoded(text)
                     for core, first, last in anchors(body, shape):
-                        cores.append(digest(body[core : core + shape.core]))
-                        spans.append(digest(body[first : last + shape.length], core - first))
+                        span = digest(body[first : last + shape.length], core - first)
+                        met[span] = times = met.get(span, 0) + 1
+                        known.append(times > 2)
+                        spans.append(span)
                         places.append((core * shape.length + core - first) * shape.length + last - first)
+                        cores.append(digest(body[core : core + shape.core]) if times < 3 else digest(b"%d %d" % (key, core)))
                     keys += [key] * (len(cores) - len(keys))
                 hashes = [pa.array(np.array(h, np.uint64).view(np.int64)) for h in (cores, spans)]
-                yield pa.RecordBatch.from_arrays([*hashes, pa.array(keys, pa.int64()), pa.array(places, pa.int64())], ["core", "span", "text_key", "place"])
+                arrays = [*hashes, pa.array(keys, pa.int64()), pa.array(places, pa.int64()), pa.array(known, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(arrays, ["core", "span", "text_key", "place", "known"])
 
-    return texts.mapInArrow(run, "core long, span long, text_key long, place long")
+    return texts.mapInArrow(run, "core long, span long, text_key long, place long, known boolean")
 
 
 def _windows(place: np.ndarray, shape: _Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,6 +216,7 @@ def _settle(dealt: DataFrame, shape: _Shape) -> DataFrame:
                 continue
             same_core, same_span = core[1:] == core[:-1], (core[1:] == core[:-1]) & (span[1:] == span[:-1])
             settled = np.append(same_span, False) | np.insert(same_span, 0, False)
+            settled |= rows.column("known").to_numpy()
             group = np.cumsum(np.insert(~same_core, 0, True)) - 1
             first = np.insert(~same_span, 0, True)
             asked = first & (np.bincount(group, first) > 1)[group]

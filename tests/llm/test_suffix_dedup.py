@@ -28,7 +28,7 @@ def texts():
         start = dice.randrange(0, 500)
         out.append(letters(dice.randrange(300), "ab") + passage[start : start + dice.randrange(150, 400)] + letters(dice.randrange(300), "ab"))
         out.append(letters(40) + short[dice.randrange(0, 15) :] + letters(40))
-    return out + [out[-1]] * 4 + [passage + "!" + passage]
+    return out + [out[-1]] * 4 + [letters(50) + passage + letters(50) for _ in range(30)] + [(short + "\n") * 20] + [passage + "!" + passage]
 
 
 def test_removed_bytes_equal_plain_version(spark):
