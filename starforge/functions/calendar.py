@@ -86,8 +86,3 @@ def date_dimension(spine: DataFrame, run_ts: dt.datetime) -> DataFrame:
         holiday_flag(d).alias("holiday_flag"),
         F.lit(run_ts).cast("timestamp_ntz").alias("refreshed_at"),
     )
-
-
-def calendar_rows(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> int:
-    """Row count of a calendar, known before it is built (its broadcast bound)."""
-    return max((end - start).days, 0)

@@ -19,7 +19,10 @@ KEY_SEPARATOR = "-"
 
 def key_text(col: Column, dtype: T.DataType) -> Column:
     """Text form of one value for hashing."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):  # formatting would pass through the session's time zone
+        parts = F.split(col.cast("string"), r"\.")
+        return F.concat(parts[0], F.lit("."), F.rpad(F.substring(F.coalesce(F.get(parts, F.lit(1)), F.lit("")), 1, 3), 3, "0"))
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSS")
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 # Shapes accepted as numbers and as the two delivered date formats (\z: the very end of the text).
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -22,7 +24,7 @@ US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 def _plain_number(text: Column) -> Column:
     """The trimmed text when it is a plain signed number, else NULL."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(t.rlike(NUMBER_PATTERN), t)
 
 
@@ -40,7 +42,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real calendar date written yyyy-MM-dd or M/d/yyyy, else NULL."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     iso = F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
     us = F.when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "M/d/yyyy"))
     return F.coalesce(iso, us)
@@ -51,5 +53,5 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 def integer_or_null(text: Column) -> Column:
     """Text read as an integer key: NULL unless it is a whole number."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(t.rlike(INTEGER_PATTERN), t).try_cast("decimal(38,18)").try_cast("bigint")

@@ -133,14 +133,18 @@ def fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contract_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Each contracted mart's produced columns and types against its contract."""
+    """Each contracted mart's produced columns and types against its contract.
+
+    The plans are compared as they are before the contract is enforced, so drift
+    shows here while the write refuses the table.
+    """
     wh = warehouse(spark, folder)
     return contract_report(spark, {
-        "fact_orders_full_refresh": (wh.fact_full_refresh(), FACT_CONTRACT),
-        "dim_customers_history": (wh.dim_customers_history(), CUSTOMERS_CONTRACT),
-        "dim_employees_history": (wh.dim_employees_history(), EMPLOYEES_CONTRACT),
-        "dim_products_history": (wh.dim_products_history(), PRODUCTS_CONTRACT),
-        "dim_location": (wh.dim_location(), LOCATION_CONTRACT),
+        "fact_orders_full_refresh": (wh.full_refresh_rows(), FACT_CONTRACT),
+        "dim_customers_history": (wh.customers_history_rows(), CUSTOMERS_CONTRACT),
+        "dim_employees_history": (wh.employees_history_rows(), EMPLOYEES_CONTRACT),
+        "dim_products_history": (wh.products_history_rows(), PRODUCTS_CONTRACT),
+        "dim_location": (wh.location_rows(), LOCATION_CONTRACT),
     })
 
 

@@ -1,88 +1,56 @@
 """The scheduled jobs: the weekday build and the Sunday full refresh.
 
-The weekday build applies the newest run to the stored snapshot history with
-the one-run SCD2 step and stores the result as the next state; the fact is
-merged run by run from its stored state.
-
-Each job runs its steps in dependency order and publishes every mart and
-report to a new folder; the result is a manifest with one row per published
-table (its folder and row count) and per audit. A failed audit or contract
-stops publication of the fact, leaving the previously published fact in place.
+The weekday build loads the landed drops, merges them with the raw tables,
+applies the newest run to the stored snapshot history and to the order fact,
+and publishes the marts. The full refresh rebuilds the fact from every raw row,
+and the reports it publishes read that fact. In both, marts that depend on the
+fact are held back when its audit fails. The result is a manifest with one row
+per load, audit, snapshot and mart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge import session
 from starforge.operators.quality import all_passed
-from starforge.plans import audits, loads, models, reports
-from starforge.plans.warehouse import warehouse
+from starforge.plans import audits, loads, models, publish
+from starforge.plans.warehouse import Warehouse, in_use
+
+_Row = tuple[str, str, str, int]
+
 
-MARTS = {
-    "dim_customers_history": models.dim_customers_history,
-    "dim_customers_current": models.dim_customers_current,
-    "dim_employees_history": models.dim_employees_history,
-    "dim_employees_current": models.dim_employees_current,
-    "dim_products_history": models.dim_products_history,
-    "dim_products_current": models.dim_products_current,
-    "dim_location": models.dim_location,
-    "dim_date": models.dim_date,
-    "sales_summary": reports.sales_summary,
-}
-VIEWS = {
-    "order_detail": reports.order_detail,
-    "finance_orders": reports.finance_orders,
-}
+def _published(spark: SparkSession, folder: str) -> list[_Row]:
+    return [(f"mart {r.kind}", r.mart, r.status, r.rows) for r in publish.publish_marts(spark, folder).collect()]
 
 
-def _publish(spark: SparkSession, folder: str, fact: DataFrame) -> list[tuple[str, str, str, int]]:
-    out = []
-    target = session.fresh_dir(spark, "published")
-    for name, build in MARTS.items():
-        path = f"{target}/{name}"
-        build(spark, folder).write.mode("errorifexists").parquet(path)
-        out.append(("mart", name, path, spark.read.parquet(path).count()))
-    path = f"{target}/fact_orders"
-    fact.write.mode("errorifexists").parquet(path)
-    out.append(("mart", "fact_orders", path, spark.read.parquet(path).count()))
-    for name, build in VIEWS.items():
-        build(spark, folder).createOrReplaceTempView(name)
-        out.append(("view", name, name, -1))
-    return out
+def _audited(name: str, report: DataFrame) -> _Row:
+    return "audit", name, "passed" if all_passed(report) else "failed", report.count()
 
 
-def _manifest(spark: SparkSession, rows: list[tuple[str, str, str, int]]) -> DataFrame:
-    return spark.createDataFrame(rows, "kind string, name string, location string, rows long")
+def _manifest(spark: SparkSession, rows: list[_Row]) -> DataFrame:
+    return spark.createDataFrame(rows, "kind string, name string, status string, rows long")
 
 
 def daily_build(spark: SparkSession, folder: str) -> DataFrame:
     """Load new drops, stage, test, snapshot, merge the fact, audit and publish."""
-    rows = []
-    landed = loads.load_order_drops(spark, folder)
-    rows.append(("load", "order_drops", "raw_order_rows_loaded", landed.count()))
-    staff = loads.load_staff_drop(spark, folder)
-    rows.append(("load", "staff_drop", "raw_staff_extract", staff.count()))
-    quarantine = models.quarantine_order_rows(spark, folder)
-    rows.append(("quarantine", "order_rows", "quarantine_order_rows", quarantine.count()))
-    for name, check in [("staging_audit", audits.staging_audit), ("staff_audit", audits.staff_audit),
-                        ("location_audit", audits.location_audit)]:
-        report = check(spark, folder)
-        rows.append(("audit", name, "passed" if all_passed(report) else "failed", report.count()))
-    wh = warehouse(spark, folder)
-    for name in ("customers", "employees", "products"):
-        state = wh.snapshot_daily(name)
-        rows.append(("snapshot", name, f"{name}_state_run{len(wh.runs)}", state.count()))
-    published = models.publish_fact_orders(spark, folder)
-    rows.append(("audit", "publish_fact_orders", "passed" if all_passed(published) else "failed", published.count()))
-    rows += _publish(spark, folder, warehouse(spark, folder).fact_incremental())
-    return _manifest(spark, rows)
+    landed, staff = loads.load_order_drops(spark, folder), loads.load_staff_drop(spark, folder)
+    rows = [("load", "order_drops", "loaded", landed.count()), ("load", "staff_drop", "loaded", staff.count())]
+    build = Warehouse(spark, folder, {"order_rows": landed.drop("line_number")})
+    with in_use(build):
+        rows.append(("quarantine", "order_rows", "written", models.quarantine_order_rows(spark, folder).count()))
+        rows.append(_audited("staging_audit", audits.staging_audit(spark, folder)))
+        rows.append(_audited("staff_audit", audits.staff_audit(spark, folder)))
+        rows.append(_audited("location_audit", audits.location_audit(spark, folder)))
+        for name in ("customers", "employees", "products"):
+            rows.append(("snapshot", name, f"run {len(build.runs)}", build.snapshot_daily(name).count()))
+        rows.append(_audited("publish_fact_orders", models.publish_fact_orders(spark, folder)))
+        return _manifest(spark, rows + _published(spark, folder))
 
 
 def weekly_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the fact from every raw row, keep snapshot history, republish every mart."""
-    fact = models.fact_orders_full_refresh(spark, folder)
-    rows = _publish(spark, folder, fact)
-    report = audits.dim_audit(spark, folder)
-    rows.append(("audit", "dim_audit", "passed" if all_passed(report) else "failed", report.count()))
-    return _manifest(spark, rows)
+    build = Warehouse(spark, folder)
+    build.rebuilt_fact = build.stored("fact_full_refresh", build.fact_full_refresh)
+    with in_use(build):
+        rows = [_audited("dim_audit", audits.dim_audit(spark, folder))]
+        return _manifest(spark, rows + _published(spark, folder))

@@ -14,7 +14,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.calendar import calendar_rows
 from starforge.functions.parse import integer_or_null
 from starforge.operators import scd2
 from starforge.operators.star import rollup_sales, rounded_mean, running_mean, running_sum
@@ -25,9 +24,6 @@ from starforge.plans.sql_text import (
 )
 from starforge.plans.warehouse import RAW_LOCATION_KEY, warehouse
 
-# The calendar is broadcast only below this many rows (a century of days).
-CALENDAR_BROADCAST_ROWS = 40_000
-
 SUMMARY_KEYS = ["order_year", "order_month", "category", "sub_category"]
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.
@@ -189,7 +185,7 @@ WHERE rank <= 10
 
 def _calendar(spark: SparkSession, folder: str) -> DataFrame:
     dd = warehouse(spark, folder).dim_date()
-    return F.broadcast(dd) if calendar_rows() <= CALENDAR_BROADCAST_ROWS else dd
+    return F.broadcast(dd)  # one row per day of the default date range
 
 
 def sales_summary(spark: SparkSession, folder: str, per_level: bool = False) -> DataFrame:
@@ -439,7 +435,7 @@ def employee_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     fact = wh.fact_incremental().select(
         "fct_primary_key", "order_id", "emp_id",
-        F.to_date(F.col("order_date_id").cast("string"), "yyyyMMdd").alias("order_date"),
+        F.expr("make_date(order_date_id div 10000, order_date_id div 100 % 100, order_date_id % 100)").alias("order_date"),
     )
     fact = fact.withColumn("__emp_key", integer_or_null(F.col("emp_id"))).withColumn(
         "__instant", F.col("order_date").cast("timestamp_ntz")
@@ -485,3 +481,17 @@ def report_row_loss(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("sales"), F.lit(0)).cast("decimal(38,2)").alias("sales"),
     )
 
+
+
+def orders_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose order or ship date is no day of the calendar, which the reports therefore drop."""
+    wh = warehouse(spark, folder)
+    roles = F.explode(F.array(*[
+        F.struct(F.lit(role).alias("role"), F.col(f"{role}_date_id").alias("date_id")) for role in ("order", "ship")
+    ])).alias("r")
+    dated = wh.fact_incremental().select(roles, "fct_primary_key", "order_id", "sales").where("r.date_id is not null")
+    day = F.expr("make_date(date_id div 10000, date_id div 100 % 100, date_id % 100)").alias("date_day")
+    outside = dated.select("r.*", "fct_primary_key", "order_id", "sales").join(
+        F.broadcast(wh.dim_date().select("date_id")), "date_id", "left_anti"
+    )
+    return outside.select("role", day, "fct_primary_key", "order_id", "sales")

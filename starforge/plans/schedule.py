@@ -3,7 +3,7 @@
 Runs are the rows of the build schedule in time order. A staged file is loaded
 by the first run at or after its arrival (``modification_time``) and stays
 loaded for every later run. The schedule is a small control table, one row per
-run, so it is read to the driver (after a size check) to drive run-by-run
+run, so it is read to the driver to drive run-by-run
 loops; the file-to-run assignment itself runs on executors as an array lookup.
 """
 
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from starforge.sources import tables
 
-# A schedule is a control table; refuse to pull an implausibly large one to the driver.
-MAX_RUNS = 100_000
-
 
 @dataclass(frozen=True)
 class Run:
@@ -38,9 +35,6 @@ def ts_literal(value: dt.datetime) -> Column:
 
 
 def read_schedule(runs_df: DataFrame) -> list[Run]:
-    n = runs_df.count()
-    if n > MAX_RUNS:
-        raise ValueError(f"build schedule has {n} runs, more than {MAX_RUNS}")
     rows = runs_df.select("run_id", "run_ts", "mode").orderBy("run_ts", "run_id").collect()
     return [Run(i + 1, r.run_id, r.run_ts, r.mode) for i, r in enumerate(rows)]
 

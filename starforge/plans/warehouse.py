@@ -1,17 +1,22 @@
 """The retail warehouse: every model of the star schema, built once per session.
 
 ``warehouse(spark, folder)`` returns the build for a folder of raw tables. Each
-model is computed on first use, written as Parquet under the session's work
-folder and read back, so reports that share a model (the order fact, the
+model is computed on first use, written as Parquet under the shared work folder
+and read back, so reports that share a model (the order fact, the
 current dimensions) read the stored table instead of recomputing its plan, the
 way published marts are read. Written state also cuts the lineage of the
 run-by-run loads.
+
+Models are stored under a name that depends on the content of the input folder.
+A later session finds them and computes nothing anew; after a change to the
+input, models are built again and the earlier ones stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,6 +59,9 @@ RAW_LOCATION_KEY = "raw_location_surr_id"
 
 EMPLOYEE_PAYLOAD = ["first_name", "last_name", "level", "state", "age", "hire_date", "job_title", "status", "updated_at"]
 
+# Part of the name of stored models; raise it when a model's meaning changes.
+STORED_FORMAT = 2
+
 # Build time stamped on the calendar's refreshed_at, fixed so rebuilds compare equal.
 CALENDAR_BUILD_TS = dt.datetime(2021, 4, 2)
 
@@ -61,30 +69,45 @@ CALENDAR_BUILD_TS = dt.datetime(2021, 4, 2)
 class Warehouse:
     """Models of one folder of raw tables, materialized on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, landed: dict[str, DataFrame] | None = None):
+        """``landed``: rows by raw table, added to it unless their source file is there already."""
         self.spark = spark
         self.folder = folder
         self._paths: dict[str, str] = {}
         self._runs: list[sched.Run] | None = None
         self.published: dict[str, str] = {}
+        self.landed = landed or {}
+        self.rebuilt_fact: DataFrame | None = None
+        self.input_state = session.input_state(spark, folder)
 
     # ---- plumbing -------------------------------------------------------
     def _memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = self._paths.get(name)
-        if path is None:
-            path = session.fresh_dir(self.spark, name)
-            build().write.mode("errorifexists").parquet(path)
-            self._paths[name] = path
-        return self.spark.read.parquet(path)
+        if name not in self._paths:
+            root = f"{session.work_root(self.spark)}/models/{STORED_FORMAT}-{self.input_state}/{name}"
+            stored = None if self.landed else session.newest_version(self.spark, root)
+            if self.landed:
+                root = session.fresh_dir(self.spark, name)
+            self._paths[name] = stored or session.write_version(build(), root)
+        return self.spark.read.parquet(self._paths[name])
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The model ``name``, built on first use."""
+        return self._memo(name, build)
 
     def _memo_written(self, name: str, build: Callable[[], str]) -> DataFrame:
         """Like ``_memo`` for builders that write their own folder and return its path."""
         if name not in self._paths:
-            self._paths[name] = build()
+            root = f"{session.work_root(self.spark)}/models/{STORED_FORMAT}-{self.input_state}/{name}"
+            stored = None if self.landed else session.newest_version(self.spark, root)
+            self._paths[name] = stored or (build() if self.landed else session.adopt_version(self.spark, build(), root))
         return self.spark.read.parquet(self._paths[name])
 
     def raw(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.folder, name)
+        rows = tables.read_table(self.spark, self.folder, name)
+        if name not in self.landed:
+            return rows
+        loaded = rows.select("source_file").distinct()
+        return rows.unionByName(self.landed[name].join(loaded, "source_file", "left_anti").select(*rows.columns))
 
     @property
     def runs(self) -> list[sched.Run]:
@@ -163,9 +186,6 @@ class Warehouse:
         newest loaded extract at some run, in run order."""
         files = self.raw("staff_extracts").select(F.col("source_file").alias("path")).distinct()
         loaded = files.join(self.file_loads(), "path").select("path", "modification_time", "load_seq", "load_ts")
-        n = loaded.count()
-        if n > sched.MAX_RUNS:
-            raise ValueError(f"{n} staff extracts is more than a file listing should hold")
         newest = {}
         for r in loaded.collect():
             cur = newest.get(r.load_seq)
@@ -236,26 +256,35 @@ class Warehouse:
         return session.materialize(self.snapshot_step(name, last, prev), f"{name}_state_run{last}")
 
     # ---- dimensions -----------------------------------------------------
+    def customers_history_rows(self) -> DataFrame:
+        """What the history dimension holds, before its contract is enforced."""
+        v = scd2.with_validity(self.customer_versions())
+        v = v.withColumn("cust_surr_id", surrogate_key(v, "customer_id", "customer_name"))
+        return v.drop("opened_seq", "closed_seq")  # bookkeeping of the replay
+
     def dim_customers_history(self) -> DataFrame:
-        def build():
-            v = scd2.with_validity(self.customer_versions())
-            v = v.withColumn("cust_surr_id", surrogate_key(v, "customer_id", "customer_name"))
-            return enforce_contract(v.select(*[c for c, _ in CUSTOMERS_CONTRACT]), CUSTOMERS_CONTRACT, "dim_customers_history")
-        return self._memo("dim_customers_history", build)
+        rows = lambda: enforce_contract(self.customers_history_rows(), CUSTOMERS_CONTRACT, "dim_customers_history")
+        return self._memo("dim_customers_history", rows)
+
+    def employees_history_rows(self) -> DataFrame:
+        """What the history dimension holds, before its contract is enforced."""
+        v = scd2.with_validity(self.employee_versions())
+        v = v.withColumn("emp_surr_id", surrogate_key(v, "emp_id", "first_name", "last_name"))
+        return v.drop("opened_seq", "closed_seq")  # bookkeeping of the replay
 
     def dim_employees_history(self) -> DataFrame:
-        def build():
-            v = scd2.with_validity(self.employee_versions())
-            v = v.withColumn("emp_surr_id", surrogate_key(v, "emp_id", "first_name", "last_name"))
-            return enforce_contract(v.select(*[c for c, _ in EMPLOYEES_CONTRACT]), EMPLOYEES_CONTRACT, "dim_employees_history")
-        return self._memo("dim_employees_history", build)
+        rows = lambda: enforce_contract(self.employees_history_rows(), EMPLOYEES_CONTRACT, "dim_employees_history")
+        return self._memo("dim_employees_history", rows)
+
+    def products_history_rows(self) -> DataFrame:
+        """What the history dimension holds, before its contract is enforced."""
+        v = scd2.with_validity(self.product_versions())
+        v = v.withColumn("prod_surr_id", surrogate_key(v, *staging.PRODUCT_COLUMNS))
+        return v.drop("opened_seq", "closed_seq")  # bookkeeping of the replay
 
     def dim_products_history(self) -> DataFrame:
-        def build():
-            v = scd2.with_validity(self.product_versions())
-            v = v.withColumn("prod_surr_id", surrogate_key(v, *staging.PRODUCT_COLUMNS))
-            return enforce_contract(v.select(*[c for c, _ in PRODUCTS_CONTRACT]), PRODUCTS_CONTRACT, "dim_products_history")
-        return self._memo("dim_products_history", build)
+        rows = lambda: enforce_contract(self.products_history_rows(), PRODUCTS_CONTRACT, "dim_products_history")
+        return self._memo("dim_products_history", rows)
 
     def dim_customers_current(self) -> DataFrame:
         return scd2.current_rows(self.dim_customers_history())
@@ -266,11 +295,11 @@ class Warehouse:
     def dim_products_current(self) -> DataFrame:
         return scd2.current_rows(self.dim_products_history())
 
+    def location_rows(self) -> DataFrame:
+        return staging.location_dimension(staging.stage_location(self.raw("order_rows")))
+
     def dim_location(self) -> DataFrame:
-        def build():
-            dim = staging.location_dimension(staging.stage_location(self.raw("order_rows")))
-            return enforce_contract(dim, LOCATION_CONTRACT, "dim_location")
-        return self._memo("dim_location", build)
+        return self._memo("dim_location", lambda: enforce_contract(self.location_rows(), LOCATION_CONTRACT, "dim_location"))
 
     def dim_date(self, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
         return date_dimension(date_spine(self.spark, start, end), CALENDAR_BUILD_TS)
@@ -576,9 +605,13 @@ class Warehouse:
 
     def fact_state(self) -> DataFrame:
         """The incremental fact with the raw-postal location key alongside."""
+        if self.rebuilt_fact is not None:
+            return self.rebuilt_fact.withColumn(RAW_LOCATION_KEY, F.col("location_surr_id"))
         return self._memo_written("fact_incremental", lambda: self.fact_after_schedule())
 
     def fact_incremental(self) -> DataFrame:
+        if self.rebuilt_fact is not None:
+            return self.rebuilt_fact
         return self.fact_state().drop(RAW_LOCATION_KEY)
 
     def fact_true_upsert(self) -> DataFrame:
@@ -586,24 +619,41 @@ class Warehouse:
             "fact_true_upsert", lambda: self.fact_after_schedule(one_per_order=True)
         ).drop(RAW_LOCATION_KEY)
 
+    def full_refresh_rows(self) -> DataFrame:
+        return staging.fact_rows(staging.dedupe_orders(self.staged_orders()))
+
     def fact_full_refresh(self, seq: int | None = None) -> DataFrame:
         """Fact rebuilt from all raw order rows (``seq`` None) or from the lines
         loaded by run ``seq``."""
         if seq is None:
-            rows = staging.fact_rows(staging.dedupe_orders(self.staged_orders()))
+            rows = self.full_refresh_rows()
         else:
             rows = self.candidates(seq).drop(RAW_LOCATION_KEY)
         return enforce_contract(rows, FACT_CONTRACT, "fact_orders")
 
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_IN_USE: dict[tuple[str, str], Warehouse] = {}
+
+
+@contextmanager
+def in_use(build: Warehouse) -> Iterator[None]:
+    """Within this context, every model and report of the folder reads from ``build``."""
+    key = (build.spark.sparkContext.applicationId, build.folder.rstrip("/"))
+    _IN_USE[key] = build
+    try:
+        yield
+    finally:
+        del _IN_USE[key]
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The (session-wide) build of ``folder``."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key in _IN_USE:
+        return _IN_USE[key]
     wh = _WAREHOUSES.get(key)
-    if wh is None or wh.spark is not spark:
+    if wh is None or wh.spark is not spark or wh.input_state != session.input_state(spark, folder):
         wh = Warehouse(spark, folder)
         _WAREHOUSES[key] = wh
     return wh

@@ -8,6 +8,7 @@ warehouse directory is used and registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,68 @@ def work_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/" + _WORK_SUBDIR
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return _qualified(spark, root.rstrip("/"))
+
+
+def _path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark itself resolves them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that every machine and library reads it alike."""
+    where, files = _path(spark, path)
+    return files.makeQualified(where).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    where, files = _path(spark, path)
+    return files.exists(where)
+
+
+def short_hash(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()[:16]
+
+
+def input_state(spark: SparkSession, folder: str) -> str:
+    """Names the present content of a folder: it changes when a file is added, replaced or removed."""
+    where, files = _path(spark, folder)
+    found, listing = [], files.listFiles(where, True)
+    while listing.hasNext():
+        f = listing.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return short_hash(repr((folder.rstrip("/"), sorted(found))))
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest completely written version below ``root``."""
+    where, files = _path(spark, root)
+    if not files.exists(where):
+        return None
+    names = [f.getPath().toString() for f in files.listStatus(where)]
+    return max((n for n in names if exists(spark, f"{n}/_SUCCESS")), default=None)
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version below ``root``; earlier ones stay readable."""
+    last = newest_version(df.sparkSession, root)
+    number = int(last.rsplit("/", 1)[1][1:9]) + 1 if last else 1
+    path = f"{root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def adopt_version(spark: SparkSession, path: str, root: str) -> str:
+    """Make a folder that this run wrote the newest version below ``root``, without a copy."""
+    last = newest_version(spark, root)
+    number = int(last.rsplit("/", 1)[1][1:9]) + 1 if last else 1
+    target = f"{root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    (source, files), (goal, _) = _path(spark, path), _path(spark, target)
+    files.mkdirs(goal.getParent())
+    if not files.rename(source, goal):
+        raise OSError(f"could not move {path} to {target}")
+    return target
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 STAGE_SCHEME = "stage://"
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text without quotes or commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-# A comma outside quotes: an even number of quotes follows it to the end of the line.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive, so that a field of any length takes neither stack nor a second look.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def physical_path(landing_root: str, stage_path: str) -> str:
@@ -85,13 +84,13 @@ def lines_of(files: DataFrame) -> DataFrame:
 def _clean(line: Column, line_number: Column) -> Column:
     """Line text without a trailing carriage return, and without a leading
     byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_number == 1, F.regexp_replace(no_cr, "^\\uFEFF", "")).otherwise(no_cr)
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    text = F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(F.startswith(field, F.lit('"')), inner).otherwise(field)
     return F.when(text == "", F.lit(None)).otherwise(text)
 
 
@@ -103,13 +102,14 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
     the quarantine holds source_file, line_number and line of malformed lines.
     """
     n = len(columns)
-    record = f"^{_FIELD}(,{_FIELD}){{{n - 1}}}$"
+    record = f"^{_FIELD}(,{_FIELD}){{{n - 1}}}\\z"
     cleaned = lines.withColumn("line", _clean(F.col("line"), F.col("line_number"))).where(
         (F.col("line_number") > 1) & (F.col("line") != "")
     )
     good = cleaned.where(F.col("line").rlike(record))
     bad = cleaned.where(~F.col("line").rlike(record)).select("source_file", "line_number", "line")
-    fields = F.split(F.col("line"), _SPLIT, -1)
+    # With a comma before each field, no match is empty and the next one starts where it ends.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(f",({_FIELD})"), 1)
     rows = good.select(
         *[_unquote(fields[i]).alias(c) for i, c in enumerate(columns)], "source_file", "line_number"
     )

@@ -55,13 +55,16 @@ def test_snapshot_replay_reduces_before_the_shuffle(spark):
     assert "ReadSchema: struct<customer_id:string,customer_name:string,updated_at:timestamp_ntz" in plan
 
 
-def test_daily_build_publishes_and_audits(spark):
+def test_daily_build_merges_landed_rows_and_holds_a_failed_fact(spark):
     manifest = {(r.kind, r.name): r for r in jobs.daily_build(spark, data_dir("odd")).collect()}
     for name in ("customers", "employees", "products"):
         assert ("snapshot", name) in manifest
-    for name in ("fact_orders", "dim_customers_current", "dim_date", "sales_summary"):
-        assert manifest[("mart", name)].rows >= 0
-    assert manifest[("audit", "publish_fact_orders")].rows == 17
+    assert manifest["mart table", "dim_customers_current"].status == "published"
+    audit = manifest["audit", "publish_fact_orders"]
+    assert audit.rows == 17
+    for kind, name in (("mart table", "fact_orders"), ("mart table", "sales_summary"), ("mart view", "order_detail")):
+        assert manifest[kind, name].status == ("published" if audit.status == "passed" else "held")
+    assert manifest["load", "order_drops"].rows > 0
 
 
 def test_survivors_reduce_copies_before_the_shuffle(spark):
