@@ -12,6 +12,8 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ ACCEPTED = 0.3
 TREES = 20
 DEPTH = 3
 LASSO = 0.001
+MAX_LABELLED_ROWS = 10_000
 FOLDS = 5
 STATISTICS = (
     "words", "word_length", "symbols", "bars", "shouts", "capitals", "digits", "stops", "distinct_words", "repeated_lines", "line_words",
@@ -38,6 +41,9 @@ class Rule:
         tests = [F.col(f"{stats}.{n}") > t if above else F.col(f"{stats}.{n}") <= t for n, above, t in self.bounds]
         return reduce(lambda a, b: a & b, tests)
 
+    def holds(self, rows: pd.DataFrame) -> np.ndarray:
+        return np.logical_and.reduce([(rows[n] > t) if above else (rows[n] <= t) for n, above, t in self.bounds])
+
 
 @dataclass(frozen=True)
 class RuleModel:
@@ -93,34 +99,53 @@ def _tree_rules(node, path: tuple[tuple[str, bool, float], ...], out: set[Rule])
         _tree_rules(node.rightChild(), (*path, (name, True, threshold)), out)
 
 
-def fit(labelled: DataFrame) -> RuleModel:
-    """``labelled`` has (_stats, quality 0 or 1). With one class or no rows at all, the score is constant."""
-    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+def lasso_logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 400) -> tuple[float, np.ndarray]:
+    """Intercept and sparse weights of a logistic model, by accelerated proximal gradient steps."""
+    x = np.column_stack([np.ones(len(x)), x])
+    size = 4 * len(x) / np.linalg.norm(x, 2) ** 2
+    weights = ahead = np.zeros(x.shape[1])
+    for step in range(steps):
+        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y) / len(x)
+        new = ahead - size * slope
+        new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - size * penalty, 0)
+        ahead = new + step / (step + 3) * (new - weights)
+        weights = new
+    return float(weights[0]), weights[1:]
+
+
+def fit(labelled: DataFrame, most_rows: int = MAX_LABELLED_ROWS) -> RuleModel:
+    """``labelled`` has (doc_id, _stats, quality 0 or 1). With one class or no rows at all, the score is constant.
+
+    At most ``most_rows`` rows are used, the first by hash of their id. The
+    trees are grown by Spark ML on these rows; the lasso runs on the driver.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    rows = labelled.select(F.col("quality").cast("double").alias("quality"), "_stats.*").where("quality in (0, 1)")
-    n, good = rows.agg(F.count("*"), F.coalesce(F.sum("quality"), F.lit(0.0))).first()
+    rows = labelled.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("quality"), "_stats.*")
+    rows = rows.orderBy(F.xxhash64("doc_id"), "quality", *STATISTICS).limit(most_rows).drop("doc_id").toPandas()
+    n, good = len(rows), float(rows["quality"].sum())
+    constant = RuleModel(math.log((good + 1) / (n - good + 1)), ())
     if good in (0, n):
-        return RuleModel(math.log((good + 1) / (n - good + 1)), ())
-    table_ = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(rows)
+        return constant
+    table_ = labelled.sparkSession.createDataFrame(rows).coalesce(1)
+    table_ = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(table_)
     forest = RandomForestClassifier(labelCol="quality", numTrees=TREES, maxDepth=DEPTH, seed=1, featureSubsetStrategy="onethird")
     rules: set[Rule] = set()
     for tree in forest.fit(table_).trees:
         _tree_rules(tree._java_obj.rootNode(), (), rules)
     ordered = sorted(rules, key=lambda r: r.bounds)
     if not ordered:
-        return RuleModel(math.log((good + 1) / (n - good + 1)), ())
-    stats = rows.select("quality", F.struct(*STATISTICS).alias("s"))
-    held = stats.select("quality", *[r.column("s").cast("double").alias(f"r{i}") for i, r in enumerate(ordered)])
-    held = VectorAssembler(inputCols=held.columns[1:], outputCol="features").transform(held).select("quality", "features")
-    lasso = LogisticRegression(labelCol="quality", elasticNetParam=1.0, regParam=LASSO, maxIter=60).fit(held)
-    return RuleModel(lasso.intercept, tuple((r, float(w)) for r, w in zip(ordered, lasso.coefficients.toArray()) if w))
+        return constant
+    holds = np.column_stack([r.holds(rows) for r in ordered]).astype(float)
+    intercept, weights = lasso_logistic(holds, rows["quality"].to_numpy(), LASSO)
+    return RuleModel(intercept, tuple((r, float(w)) for r, w in zip(ordered, weights) if w))
 
 
 def fit_documents(measured: DataFrame, labels: DataFrame) -> RuleModel:
     """Learn from the labels of all documents that are not held out. ``measured`` has (doc_id, _stats)."""
     known = labels.select("doc_id", "quality").where(~held_out() & F.col("quality").isNotNull())
-    return fit(measured.join(known, "doc_id").select("_stats", "quality"))
+    return fit(measured.join(known, "doc_id").select("doc_id", "_stats", "quality"))
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
