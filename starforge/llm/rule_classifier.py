@@ -142,24 +142,28 @@ def fit(labelled: DataFrame, most_rows: int = MAX_LABELLED_ROWS) -> RuleModel:
     return RuleModel(intercept, tuple((r, float(w)) for r, w in zip(ordered, weights) if w))
 
 
-def fit_documents(measured: DataFrame, labels: DataFrame) -> RuleModel:
-    """Learn from the labels of all documents that are not held out. ``measured`` has (doc_id, _stats)."""
-    known = labels.select("doc_id", "quality").where(~held_out() & F.col("quality").isNotNull())
-    return fit(measured.join(known, "doc_id").select("doc_id", "_stats", "quality"))
+def fit_documents(docs: DataFrame, labels: DataFrame, most_rows: int = MAX_LABELLED_ROWS) -> RuleModel:
+    """Learn from the labels of ``docs`` (doc_id, text) that are not held out.
+
+    The sample is drawn from ids alone, so only its own texts are measured.
+    """
+    known = labels.select("doc_id", "quality").where(~held_out() & F.col("quality").isin(0, 1)).distinct()
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = materialize(present.orderBy(F.xxhash64("doc_id"), "quality").limit(most_rows), "labelled-sample")
+    return fit(with_statistics(docs.select("doc_id", "text").join(sample, "doc_id")), most_rows)
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that score below ``ACCEPTED``, columns unchanged."""
-    measured = materialize(with_statistics(docs).select("doc_id", "_stats"), "statistics")
-    model = fit_documents(measured, labels)
+    model = fit_documents(docs, labels)
     return with_statistics(docs).where(model.column("_stats") >= ACCEPTED).select(*docs.columns)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Return doc_id, held_out, score and predicted per row of ``docs``."""
-    measured = materialize(with_statistics(docs).select("doc_id", "_stats"), "statistics")
-    score = fit_documents(measured, labels).column("_stats").alias("score")
-    scored = measured.select("doc_id", held_out().alias("held_out"), score)
+    model = fit_documents(docs, labels)
+    measured = with_statistics(docs.select("doc_id", "text"))
+    scored = measured.select("doc_id", held_out().alias("held_out"), model.column("_stats").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 
