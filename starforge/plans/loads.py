@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from starforge import session
 from starforge.sources import csv_drops, tables
+from starforge.sources.stage import list_folder
 
 RAW_STAFF_TEXT = ["emp_id", "name", "surname", "level", "state", "age", "hire_date", "job_title", "status", "updated_at"]
 
 
 def land_feed(spark: SparkSession, folder: str, feed: str, landing_root: str) -> list[str]:
-    """Write the landing files of one feed; returns their physical paths."""
+    """Write the landing files of one feed that are not there yet; returns the physical paths of the new ones."""
     files = tables.staged_files(spark, folder).where(F.col("feed") == feed)
+    if session.exists(spark, landing_root):
+        there = list_folder(spark, landing_root, "*.csv").select(csv_drops.stage_path_of(F.col("path"), landing_root).alias("path"))
+        files = files.join(there, "path", "left_anti")
     lines = tables.drop_lines(spark, folder).join(files.select("file_id"), "file_id")
     written = csv_drops.write_landing_files(lines, files, landing_root).select("physical_path").collect()
     return sorted(r.physical_path for r in written)
@@ -50,14 +54,17 @@ def load_landed(spark: SparkSession, paths: list[str], landing_root: str, column
 
 def load_order_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landing order drops by column position; malformed lines are quarantined
-    and loaded rows appended to a working raw orders table."""
+    and rows of files not loaded before are appended to a working raw orders table."""
     landing = session.fresh_dir(spark, "landing")
     paths = land_feed(spark, folder, "orders", landing)
     rows, bad = load_landed(spark, paths, landing, tables.RAW_ORDER_COLUMNS)
     bad.write.mode("errorifexists").parquet(session.fresh_dir(spark, "order_drop_quarantine"))
-    raw_table = session.work_root(spark) + "/raw_order_rows_loaded"
+    raw_table = session.lasting_dir(spark, "loaded-order-rows", folder)
     rows = session.materialize(rows, "order_drop_rows")
-    rows.write.mode("append").parquet(raw_table)
+    new = rows
+    if session.exists(spark, f"{raw_table}/_SUCCESS"):
+        new = rows.join(spark.read.parquet(raw_table).select("source_file").distinct(), "source_file", "left_anti")
+    new.select(*rows.columns).write.mode("append").parquet(raw_table)
     return rows
 
 

@@ -45,6 +45,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    where, files = _path(spark, path)
+    return files.getFileStatus(where).isFile()
+
+
+def lasting_dir(spark: SparkSession, label: str, folder: str) -> str:
+    """Where a job keeps what it has learned of an input folder, the same in every session."""
+    return f"{work_root(spark)}/{label}-{short_hash(_qualified(spark, folder.rstrip('/')))}"
+
+
 def short_hash(text: str) -> str:
     return hashlib.md5(text.encode()).hexdigest()[:16]
 
@@ -94,7 +104,8 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _arrow_filesystem(path: str):
+def arrow_filesystem(path: str):
+    """The pyarrow file system of a path, and the path within it."""
     from pyarrow import fs as pafs
 
     if path.startswith("file:"):
@@ -111,7 +122,7 @@ def remove_own_dir(path: str) -> None:
     as superseded intermediate states; never on a path from an argument, a
     setting or the data.
     """
-    filesystem, inner = _arrow_filesystem(path)
+    filesystem, inner = arrow_filesystem(path)
     filesystem.delete_dir(inner)
 
 

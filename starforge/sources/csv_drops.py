@@ -1,10 +1,10 @@
 """Landing CSV drops: writing staged files out and loading them by position.
 
 ``write_landing_files`` materialises the text of staged files (one row per
-physical line) as real files under a landing folder, one writer task per file,
-through the pyarrow filesystem layer (local paths, HDFS or object stores).
-``load_csv_lines`` then reads such files and loads them by column position with
-an explicit schema: no inference, the header line skipped, a leading byte-order
+physical line) as real files under a landing folder, streaming the lines through
+the pyarrow filesystem layer (local paths, HDFS or object stores). ``read_lines``
+reads such files in splits, so a file of any size is shared out among tasks, and
+``parse_csv_lines`` loads the lines by column position with an explicit schema: no inference, the header line skipped, a leading byte-order
 mark and trailing carriage returns ignored, empty lines ignored. A record never
 spans lines. A line that does not give exactly the expected number of fields,
 or has an unclosed quote, yields no row and goes to the quarantine.
@@ -16,11 +16,18 @@ may hold commas and doubled quotes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from starforge import session
+from starforge.session import arrow_filesystem
 
 STAGE_SCHEME = "stage://"
 
@@ -38,47 +45,53 @@ def write_landing_files(lines: DataFrame, files: DataFrame, landing_root: str) -
     """Write each staged file's lines, joined by newlines in line order, as one file.
 
     ``lines`` has file_id, line_number, line; ``files`` has file_id, path.
-    Returns one row per written file: path, physical_path, lines.
+    Returns one row per written file: path, physical_path, lines. Lines are
+    streamed in order, so a task holds one batch of them. A file appears under
+    its name once it is complete.
     """
     root = landing_root.rstrip("/")
-    with_path = lines.join(files.select("file_id", "path"), "file_id")
-
-    def write_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        import posixpath
+    with_path = lines.join(files.select("file_id", "path"), "file_id").select("path", "line_number", "line")
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((p, t) for b in batches for p, t in zip(b.column("path").to_pylist(), b.column("line").to_pylist()))
+        for stage_path, group in itertools.groupby(rows, key=lambda row: row[0]):
+            target, count = physical_path(root, stage_path), 0
+            filesystem, inner = arrow_filesystem(target)
+            filesystem.create_dir(posixpath.dirname(inner), recursive=True)
+            unfinished = f"{inner}.{uuid.uuid4().hex[:8]}.part"
+            with filesystem.open_output_stream(unfinished) as out:
+                for count, (_, line) in enumerate(group, 1):
+                    out.write((("\n" if count > 1 else "") + (line or "")).encode("utf-8"))
+            filesystem.move(unfinished, inner)
+            yield pa.RecordBatch.from_pydict({"path": [stage_path], "physical_path": [target], "lines": [count]})
+
+    ordered = with_path.repartition("path").sortWithinPartitions("path", "line_number")
+    return ordered.mapInArrow(write_all, "path string, physical_path string, lines long")
+
+
+def split_lines(reader: DataFrameReader | DataStreamReader, paths: Sequence[str] | str) -> DataFrame:
+    """Lines of text files, read in splits: file_path, block (where the split starts), line."""
+    return reader.format("text").option("lineSep", "\n").load(paths).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+    )
 
-        from pyarrow import fs as pafs
 
-        pdf = pdf.sort_values("line_number")
-        stage_path = pdf["path"].iloc[0]
-        target = root + "/" + stage_path[len("stage://"):]
-        if target.startswith("file:"):
-            filesystem, inner = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
-        elif "://" in target:
-            filesystem, inner = pafs.FileSystem.from_uri(target)
-        else:
-            filesystem, inner = pafs.LocalFileSystem(), target
-        filesystem.create_dir(posixpath.dirname(inner), recursive=True)
-        data = "\n".join(pdf["line"].tolist()).encode("utf-8")
-        with filesystem.open_output_stream(inner) as out:
-            out.write(data)
-        return pd.DataFrame({"path": [stage_path], "physical_path": [target], "lines": [len(pdf)]})
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``split_lines`` with line_number, counted from 1 in each file.
 
-    return with_path.groupBy("path").applyInPandas(write_one, "path string, physical_path string, lines long")
+    Lines get their place within the split as they are read; the number of lines
+    in the splits before it, one row per split, gives the rest.
+    """
+    placed = session.materialize(lines.withColumn("at", F.monotonically_increasing_id()), "lines")
+    splits = placed.groupBy("file_path", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("file_path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(before, ["file_path", "block"]).select("file_path", (F.col("at") + F.col("shift")).alias("line_number"), "line")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Physical lines of text files: file_path, line_number (1-based), line."""
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), "value"
-    )
-    return lines_of(files)
-
-
-def lines_of(files: DataFrame) -> DataFrame:
-    """Split whole-file text rows (file_path, value) into numbered lines."""
-    return files.select(
-        "file_path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")
-    ).select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    return number_lines(split_lines(spark.read, paths))
 
 
 def _clean(line: Column, line_number: Column) -> Column:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starforge import session
 from starforge.plans import loads
 from starforge.sources import csv_drops, tables
 from starforge.streaming import orders as streams
@@ -42,13 +43,53 @@ def test_load_order_drops_reads_every_landing_line(spark):
 
 def test_ingest_is_exactly_once_across_restarts(spark):
     folder = data_dir("sf0.001")
-    once = streams.ingest_new_files(spark, folder, restarts=0).count()
-    twice = streams.ingest_new_files(spark, folder, restarts=2).count()
+    once = streams.ingest_new_files(spark, folder).count()
+    twice = streams.ingest_new_files(spark.newSession(), folder).count()
     direct = loads.load_order_drops(spark, folder).count()
     raw = tables.order_rows(spark, folder).count()
     assert once == twice == raw + direct
 
 
+def test_loading_twice_adds_no_rows(spark):
+    folder = data_dir("sf0.001")
+    rows = loads.load_order_drops(spark, folder).count()
+    loads.load_order_drops(spark, folder)
+    loaded = spark.read.parquet(session.lasting_dir(spark, "loaded-order-rows", folder))
+    assert loaded.count() == rows
+
+
+def test_landed_files_are_read_in_splits_with_exact_lines(spark, tmp_path):
+    # Lines made up for the test: a very long field, a line separator inside quotes, lone carriage returns.
+    text = ["a,b", "1," + "x" * 100_000, '2,"one\u2028two"', "3,a\rb", "", *[f"{n},row" for n in range(4, 3000)]]
+    lines = spark.createDataFrame([(7, n, t) for n, t in enumerate(text, 1)], "file_id long, line_number long, line string")
+    files = spark.createDataFrame([(7, "stage://drops/f.csv")], "file_id long, path string")
+    written = csv_drops.write_landing_files(lines, files, f"file:{tmp_path}").collect()
+    assert [(r.path, r.lines) for r in written] == [("stage://drops/f.csv", len(text))]
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        split = csv_drops.split_lines(spark.read, written[0].physical_path)
+        assert split.select("block").distinct().count() > 3
+        got = sorted((r.line_number, r.line) for r in csv_drops.number_lines(split).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert got == list(enumerate(text, 1))
+
+
+def test_stream_resumes_in_another_session_and_writes_only_touched_rows(spark, tmp_path):
+    raw = tables.order_rows(spark, data_dir("odd"))
+    table = f"{tmp_path}/order_rows.parquet"
+    raw.coalesce(1).write.parquet(table)
+    first = streams.stream_order_dedupe(spark, str(tmp_path)).count()
+    late = raw.limit(5).withColumn("row_id", F.lit("late"))
+    late.coalesce(1).write.mode("append").parquet(table)
+    got = streams.stream_order_dedupe(spark.newSession(), str(tmp_path))
+    new = late.select(*tables.RAW_ORDER_COLUMNS).distinct().count()
+    assert got.count() == first + new
+    changes = spark.read.parquet(session.lasting_dir(spark, "stream-order-dedupe", str(tmp_path)) + "/changes")
+    assert {r["batch"]: r["count"] for r in changes.groupBy("batch").count().collect()} == {0: first, 1: new}
+
+
 def test_stream_dedupe_keeps_each_row_once(spark):
     folder = data_dir("odd")
     got = streams.stream_order_dedupe(spark, folder)
