@@ -136,8 +136,8 @@ def freshness(df: DataFrame, col: str, as_of, warn_after_seconds: int = 86400) -
 def diff_rows(actual: DataFrame, expected: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Two-way bag difference: side 'missing' for rows more often in expected,
     'unexpected' for rows more often in actual, one row per surplus copy."""
-    a = actual.select(*columns)
-    e = expected.select(*columns)
-    missing = e.exceptAll(a).select(F.lit("missing").alias("side"), *columns)
-    unexpected = a.exceptAll(e).select(F.lit("unexpected").alias("side"), *columns)
-    return missing.unionByName(unexpected)
+    sides = actual.select(*columns, F.lit(1).alias("__n")).union(expected.select(*columns, F.lit(-1).alias("__n")))
+    surplus = sides.groupBy(*columns).agg(F.sum("__n").alias("__n")).where("__n <> 0")
+    side = F.when(F.col("__n") > 0, "unexpected").otherwise("missing").alias("side")
+    copies = surplus.select(side, *columns, F.explode(F.sequence(F.lit(1), F.abs("__n"))).alias("__copy"))
+    return copies.drop("__copy")

@@ -3,6 +3,8 @@ history integrity, load diagnostics and run logs."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +103,7 @@ def dim_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    """Orphan counts of the fact's seven foreign keys, in one pass over the fact."""
+    """Orphan counts of the fact's seven foreign keys, from one count of the fact's key values."""
     wh = warehouse(spark, folder)
     fact = wh.fact_incremental().withColumn("__emp_key", integer_or_null(F.col("emp_id")))
     cust = wh.dim_customers_current()
@@ -115,20 +117,19 @@ def fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
         ("prod_surr_id", "prod_surr_id", "dim_products_current.prod_surr_id", wh.dim_products_current().select("prod_surr_id")),
         ("emp_id", "__emp_key", "dim_employees_current.emp_id", wh.dim_employees_current().select("emp_id")),
     ]
-    flagged = fact
-    for i, (_, key, _, parent) in enumerate(rels):
-        hits = parent.distinct().select(F.col(parent.columns[0]).alias(f"__p{i}"), F.lit(True).alias(f"__hit{i}"))
-        flagged = flagged.join(hits, F.col(key) == F.col(f"__p{i}"), "left")
-    counts = flagged.agg(*[
-        F.count_if(F.col(col).isNotNull() & F.col(f"__hit{i}").isNull()).alias(f"__c{i}")
-        for i, (col, _, _, _) in enumerate(rels)
+    # Rows per key value first: the joins then see each value once, however large the fact is.
+    keys = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("rel"), F.col(key).cast("string").alias("key"), F.col(col).isNotNull().alias("present"))
+        for i, (col, key, _, _) in enumerate(rels)
+    ])).alias("k")).select("k.*").where("present").groupBy("rel", "key").agg(F.count(F.lit(1)).alias("n"))
+    parents = reduce(DataFrame.union, [
+        parent.select(F.lit(i).alias("rel"), F.col(parent.columns[0]).cast("string").alias("key")) for i, (_, _, _, parent) in enumerate(rels)
     ])
-    entries = [
-        F.struct(F.lit(col).alias("column_name"), F.lit(parent).alias("parent"), F.col(f"__c{i}").cast("bigint").alias("failures"))
-        for i, (col, _, parent, _) in enumerate(rels)
-    ]
-    return counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*").withColumn(
-        "passed", F.col("failures") == 0
+    orphans = keys.join(parents, ["rel", "key"], "left_anti").groupBy("rel").agg(F.sum("n").alias("failures"))
+    named = spark.createDataFrame([(i, col, name) for i, (col, _, name, _) in enumerate(rels)], "rel int, column_name string, parent string")
+    failures = F.coalesce("failures", F.lit(0)).cast("bigint")
+    return named.join(orphans, "rel", "left").select(
+        "column_name", "parent", failures.alias("failures"), (failures == 0).alias("passed")
     )
 
 
@@ -190,7 +191,7 @@ def restated_orders(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
             F.min("updated_at").alias("first_updated_at"),
             F.max("updated_at").alias("last_updated_at"),
-            (F.count_distinct("sales") > 1).alias("sales_changed"),
+            F.coalesce(F.min("sales") < F.max("sales"), F.lit(False)).alias("sales_changed"),
         )
         .where(F.col("versions") >= 2)
     )

@@ -466,11 +466,13 @@ def report_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     ]
     flagged = fact.select("sales", *{p[1] for p in parents})
     for reason, key, parent in parents:
-        hits = parent.distinct().select(F.col("__k").alias(key), F.lit(True).alias(f"__hit_{reason}"))
-        flagged = flagged.join(hits, key, "left")
+        # Few key values have no parent: fact rows meet only those, not whole dimensions.
+        keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
+        orphans = keys.join(parent.withColumnRenamed("__k", key), key, "left_anti")
+        flagged = flagged.join(orphans.withColumn(f"__lost_{reason}", F.lit(True)), key, "left")
     reason_col = F.lit("kept")
-    for reason, _, _ in reversed(parents):
-        reason_col = F.when(F.col(f"__hit_{reason}").isNull(), F.lit(reason)).otherwise(reason_col)
+    for reason, key, _ in reversed(parents):
+        reason_col = F.when(F.col(key).isNull() | F.col(f"__lost_{reason}"), F.lit(reason)).otherwise(reason_col)
     counted = flagged.groupBy(reason_col.alias("reason")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sales").alias("sales")
     )

@@ -537,19 +537,17 @@ class Warehouse:
         per_run: dict[int, tuple[int, int]] = {}
         marks: dict[int, object] = {}
         if segments:
-            parts = []
-            for b, top, later in segments:
-                last = later[-1]
-                lines = surv.where(
-                    (F.col("updated_at") >= sched.ts_literal(top)) & (F.col("from_seq") <= last)
-                    & (F.col("to_seq").isNull() | (F.col("to_seq") > b))
-                )
-                span = F.sequence(F.greatest(F.col("from_seq"), F.lit(b)),
-                                  F.least(F.coalesce(F.col("to_seq") - 1, F.lit(last)), F.lit(last)))
-                parts.append(lines.withColumn("seg", F.lit(b)).withColumn("run_seq", F.explode(span)))
-            hot_lines = parts[0]
-            for part in parts[1:]:
-                hot_lines = hot_lines.unionByName(part)
+            stretches = F.array(*[
+                F.struct(F.lit(b).alias("seg"), sched.ts_literal(top).alias("top"), F.lit(later[-1]).alias("last"))
+                for b, top, later in segments
+            ])
+            met = F.filter(stretches, lambda s: (F.col("updated_at") >= s["top"]) & (F.col("from_seq") <= s["last"])
+                           & (F.col("to_seq").isNull() | (F.col("to_seq") > s["seg"])))
+            last = F.col("met.last")
+            span = F.sequence(F.greatest("from_seq", "met.seg"), F.least(F.coalesce(F.col("to_seq") - 1, last), last))
+            hot_lines = surv.withColumn("met", F.explode(met)).select(
+                *surv.columns, F.col("met.seg").alias("seg"), F.explode(span).alias("run_seq")
+            )
             hot = session.materialize(
                 staging.fact_rows(hot_lines, extra=("seg", "run_seq")).select("seg", "run_seq", "fct_primary_key", "updated_at"),
                 "load_log_hot",
