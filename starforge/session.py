@@ -25,7 +25,7 @@ def work_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/" + _WORK_SUBDIR
         spark.sparkContext.setCheckpointDir(root)
-    return _qualified(spark, root.rstrip("/"))
+    return qualified(spark, root.rstrip("/"))
 
 
 def _path(spark: SparkSession, path: str):
@@ -34,7 +34,7 @@ def _path(spark: SparkSession, path: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that every machine and library reads it alike."""
     where, files = _path(spark, path)
     return files.makeQualified(where).toString()
@@ -52,7 +52,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def lasting_dir(spark: SparkSession, label: str, folder: str) -> str:
     """Where a job keeps what it has learned of an input folder, the same in every session."""
-    return f"{work_root(spark)}/{label}-{short_hash(_qualified(spark, folder.rstrip('/')))}"
+    return f"{work_root(spark)}/{label}-{short_hash(qualified(spark, folder.rstrip('/')))}"
 
 
 def short_hash(text: str) -> str:

@@ -31,6 +31,14 @@ def test_marts_that_read_a_failed_fact_are_held(spark):
     assert spark.table("order_detail").count() == first["order_detail"].rows
 
 
+def test_a_catalog_table_with_data_of_its_own_is_not_replaced(spark):
+    spark.range(3).write.mode("overwrite").saveAsTable("dim_taken")
+    with pytest.raises(ValueError):
+        publish.publish(spark.range(1), "any", "dim_taken")
+    assert spark.table("dim_taken").count() == 3
+    spark.sql("DROP TABLE dim_taken")
+
+
 def test_later_builds_find_stored_models(spark):
     folder = data_dir("sf0.001")
     rows = warehouse(spark, folder).dim_location().count()
