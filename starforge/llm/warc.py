@@ -14,6 +14,7 @@ import hashlib
 import io
 import struct
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.common import join_hot, table
-from starforge.session import fresh_dir
+from starforge.session import arrow_filesystem, fresh_dir, qualified
 
 #: Magic number of the skippable frame that carries a dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -29,6 +30,8 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_RECORDS = 1000
 SAMPLE_BYTES = 4 << 20
 ARCHIVE_BYTES = 64 << 20
+BATCH_BYTES = 8 << 20
+MANIFEST = "manifest"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -82,15 +85,14 @@ def write_archive(out, records: Iterator[bytes]) -> None:
             out.write(press.compress(record))
 
 
-def read_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record of an archive."""
+def read_archive(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record of an archive, held one record at a time."""
     import zstandard
 
-    magic, size = struct.unpack_from("<II", content)
+    magic, size = struct.unpack("<II", source.read(8).ljust(8, b"\0"))
     if magic != DICTIONARY_FRAME:
         raise ValueError("the archive does not start with a dictionary frame")
-    words = zstandard.ZstdCompressionDict(content[8 : 8 + size])
-    source = io.BytesIO(memoryview(content)[8 + size :])
+    words = zstandard.ZstdCompressionDict(source.read(size))
     stream = io.BufferedReader(zstandard.ZstdDecompressor(dict_data=words).stream_reader(source, read_across_frames=True), 1 << 18)
     while line := stream.readline():
         if line != b"WARC/1.1\r\n":
@@ -104,28 +106,19 @@ def read_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
-def _file_system(path: str):
-    from pyarrow import fs
-
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write ``pages`` (page_id, url, html) as archives into the new folder ``folder``.
 
     A null html is an empty payload. Of equal payloads of at least
     ``min_payload`` bytes, the rows with the smallest page_id are responses,
-    repeated rows included; a null id counts as the largest. A task writes
-    under a name of its own and renames when done, so a repeated task leaves
-    one archive.
+    repeated rows included; a null id counts as the largest.
+
+    The table ``manifest`` in the folder names the archives that count. Each
+    attempt at a task writes files of its own, and Spark commits the names of
+    one attempt only, so a task that is run again neither loses nor repeats
+    records. Files that a lost attempt left behind are not in the manifest.
     """
-    spark = pages.sparkSession
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    target = system.makeQualified(hadoop).toString()
-    system.mkdirs(hadoop)
+    target = qualified(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("html"), F.xxhash64(payload).alias("_content"), F.sha1(payload).alias("_sha1"))
     first = rows.where(F.octet_length("html") >= min_payload).groupBy("_sha1", "_content").agg(
@@ -135,18 +128,16 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, archive_
     found = join_hot(rows, first, "_content").select("page_id", "url", "html", "_first", "_shared")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _file_system(target)
-        task, number, rows = TaskContext.get(), 0, _rows(batches)
+        files, base = arrow_filesystem(target)
+        files.create_dir(base)
+        task, names, rows = TaskContext.get(), [], _rows(batches)
         for row in rows:
-            name = f"{base}/part-{task.partitionId():06d}-{number:04d}.warc.zst"
-            own = f"{base}/_{task.taskAttemptId()}-{number}.part"
-            with files.open_output_stream(own) as out:
+            names.append(f"part-{task.partitionId():06d}-{task.taskAttemptId()}-{len(names):04d}.warc.zst")
+            with files.open_output_stream(f"{base}/{names[-1]}", compression=None) as out:
                 write_archive(out, _bounded(row, rows, archive_bytes))
-            files.move(own, name)
-            number += 1
-        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64())], ["archives"])
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["archive"])
 
-    found.mapInArrow(run, "archives long").agg(F.sum("archives")).first()
+    found.mapInArrow(run, "archive string").write.parquet(f"{target}/{MANIFEST}")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
@@ -165,28 +156,33 @@ def _bounded(first: bytes, rest: Iterator[bytes], most: int) -> Iterator[bytes]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of all archives in a folder: page_id, url, record_type, payload_digest, payload_bytes, refers_to, payload.
+    """Records of the archives in a folder's manifest: page_id, url, record_type, payload_digest, payload_bytes, refers_to, payload.
 
     The payload of a response is checked against its digest; a revisit has none.
+    Each archive is a task of its own, which streams the file.
     """
+    archives = spark.read.parquet(f"{folder}/{MANIFEST}")
+    base = qualified(spark, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_filesystem(base)
         for batch in batches:
-            for content in batch.column("content"):
-                held = []
-                for fields, block in read_archive(content.as_py()):
-                    held.append(_parsed(fields, block))
-                    if len(held) == 500:
-                        yield pa.RecordBatch.from_pylist(held, schema)
-                        held = []
+            for name in batch.column("archive").to_pylist():
+                held, size = [], 0
+                with files.open_input_stream(f"{root}/{name}", compression=None) as source:
+                    for fields, block in read_archive(source):
+                        held.append(_parsed(fields, block))
+                        size += len(block)
+                        if len(held) == 500 or size > BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(held, schema)
+                            held, size = [], 0
                 if held:
                     yield pa.RecordBatch.from_pylist(held, schema)
 
     kinds = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "payload_digest": pa.string(),
              "payload_bytes": pa.int64(), "refers_to": pa.int64(), "payload": pa.binary()}
     schema = pa.schema(list(kinds.items()))
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("content")
-    return archives.mapInArrow(run, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary")
+    return archives.repartition(max(1, archives.count())).mapInArrow(run, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary")
 
 
 def _parsed(fields: dict[str, str], block: bytes) -> dict:

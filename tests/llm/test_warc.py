@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import os
 import struct
 
@@ -45,4 +46,14 @@ def test_small_payloads_are_all_responses(spark, tmp_path):
 
 def test_damaged_archive_is_refused():
     with pytest.raises(ValueError):
-        list(warc.read_archive(b"not an archive"))
+        list(warc.read_archive(io.BytesIO(b"not an archive")))
+
+
+def test_files_of_lost_attempts_are_not_read(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(20)], "page_id long, url string, html string")
+    folder = tmp_path / "archives"
+    warc.write_archives(pages, str(folder))
+    whole = next(folder.glob("*.warc.zst")).read_bytes()
+    (folder / "part-000000-999-0000.warc.zst").write_bytes(whole)  # an attempt that ended before Spark committed it
+    (folder / "part-000000-999-0001.warc.zst").write_bytes(whole[:100])
+    assert sorted(r.page_id for r in warc.read_archives(spark, str(folder)).collect()) == list(range(20))
