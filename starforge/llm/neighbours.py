@@ -4,10 +4,14 @@ The graph starts from random hyperplanes: vectors of one label that fall on the
 same sides become neighbours. Each round then compares the neighbours of every
 vector with each other, because neighbours of neighbours are likely neighbours,
 and keeps the best few per vector. Links are the edges at or above the
-threshold. A list that is full of links can't show all of them, so it is
-enlarged to everything reachable over links: a vector is compared, in blocks,
-with all of its component. An audit compares a fixed number of vectors with all
-others; while it finds too few of their links, more hyperplanes are tried.
+threshold. A list that is full of links can't show all of them. Vectors with
+such a list search again, now for the nearest ones outside of the component
+that their links form, until no list is full. Then every vector is compared, in
+blocks, with all of its component, which finds the links no list had room for.
+
+An audit compares a fixed number of vectors with all others. While it finds too
+few of their links, more hyperplanes are tried; if that does not help, all
+vectors of a family are compared.
 
 Equal vectors are folded into one node that remembers how many they are.
 """
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -100,14 +105,16 @@ def _best(edges: DataFrame, most: int) -> DataFrame:
 
 
 def _compare_all(rows: DataFrame, most: int) -> DataFrame:
-    """``rows`` has (group, node, unit). The best neighbours of each node within each group.
+    """``rows`` has (group, node, component, unit). The best neighbours of each node within each group.
 
-    A large group is compared in consecutive portions of ``BLOCK`` rows.
+    Nodes of one component are no neighbours of each other. A large group is
+    compared in consecutive portions of ``BLOCK`` rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table_, borders in _groups(batches):
             nodes, units = table_.column("node").to_numpy(), table_.column("unit")
+            known = table_.column("component").to_numpy()
             out: list[list[np.ndarray]] = [[], [], []]
             for first, last in zip(borders[:-1].tolist(), borders[1:].tolist()):
                 for start in range(first, last, BLOCK):
@@ -116,7 +123,7 @@ def _compare_all(rows: DataFrame, most: int) -> DataFrame:
                         continue
                     near = (v := _matrix(units, start, stop)) @ v.T
                     here = nodes[start:stop]
-                    near[here[:, None] == here] = -2
+                    near[known[start:stop, None] == known[start:stop]] = -2
                     k = min(most, stop - start - 1)
                     top = np.argpartition(-near, k - 1, axis=1)[:, :k]
                     cosine = np.take_along_axis(near, top, axis=1).ravel()
@@ -127,11 +134,11 @@ def _compare_all(rows: DataFrame, most: int) -> DataFrame:
             if out[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["node", "other", "cosine"])
 
-    rows = rows.select("group", "node", "unit").repartition("group").sortWithinPartitions("group", F.xxhash64("group", "node"))
+    rows = rows.select("group", "node", "component", "unit").repartition("group").sortWithinPartitions("group", F.xxhash64("group", "node"))
     return rows.mapInArrow(run, "node long, other long, cosine double")
 
 
-def _by_hyperplanes(nodes: DataFrame, bits: int, seed: int) -> DataFrame:
+def _by_hyperplanes(nodes: DataFrame, bits: int, seed: tuple[int, int]) -> DataFrame:
     """Groups of nodes on the same sides of ``bits`` random hyperplanes, in each of ``TABLES`` tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,27 +148,72 @@ def _by_hyperplanes(nodes: DataFrame, bits: int, seed: int) -> DataFrame:
             for unit in batch.column("unit").to_pylist():
                 v = np.frombuffer(unit, "<f8")
                 if len(v) not in planes:
-                    planes[len(v)] = np.random.default_rng([seed, len(v)]).standard_normal((TABLES * bits, len(v)))
+                    planes[len(v)] = np.random.default_rng([*seed, len(v)]).standard_normal((TABLES * bits, len(v)))
                 over = (planes[len(v)] @ v > 0).reshape(TABLES, bits)
                 sides.append((over @ (1 << np.arange(bits))).tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides, pa.list_(pa.int64()))], [*batch.schema.names, "sides"])
 
-    placed = nodes.select("node", "family", "unit").mapInArrow(run, "node long, family long, unit binary, sides array<long>")
-    placed = placed.select("node", "family", "unit", F.posexplode("sides").alias("table", "side"))
-    return placed.select(F.xxhash64("family", "table", "side").alias("group"), "node", "unit")
+    placed = nodes.select("node", "family", "component", "unit")
+    placed = placed.mapInArrow(run, "node long, family long, component long, unit binary, sides array<long>")
+    placed = placed.select("node", "family", "component", "unit", F.posexplode("sides").alias("table", "side"))
+    return placed.select(F.xxhash64("family", "table", "side").alias("group"), "node", "component", "unit")
 
 
-def _descend(lists: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: all neighbours of a node, in either direction, are compared with each other."""
-    both = lists.select("node", "other").union(lists.select("other", "node")).distinct()
+def _descend(lists: DataFrame, near: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One round: all neighbours of a node, in either direction and from both tables, are compared with each other."""
+    known = lists.union(near)
+    both = known.select("node", "other").union(known.select("other", "node")).distinct()
     around = both.select(F.col("node").alias("group"), F.col("other").alias("node"))
-    near = join_hot(around, nodes.select("node", "unit"), "node", "inner")
-    found = _compare_all(near.union(nodes.select("node", "node", "unit").toDF("node", "group", "unit").select(*near.columns)), LIST_SIZE)
+    rows = join_hot(around, nodes.select("node", "component", "unit"), "node", "inner").select("group", "node", "component", "unit")
+    found = _compare_all(rows.union(nodes.select(F.col("node").alias("group"), "node", "component", "unit")), LIST_SIZE)
     return _best(lists.union(found), LIST_SIZE)
 
 
-def _degrees(nodes: DataFrame, groups: DataFrame, min_cosine: float) -> DataFrame:
-    """(node, linked): rows linked to each node by comparing it with its whole component, block by block."""
+def _connect(nodes: DataFrame, near: DataFrame, groups: DataFrame, min_cosine: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Search links between the components in ``groups`` (node, component) and join what they connect.
+
+    ``near`` has the nearest neighbours known so far. Both tables are returned
+    with what was found. A list with room left shows all links that leave the
+    component, so only nodes with full lists search again. Each of these has
+    just joined another component, so the search ends.
+    """
+    asked = nodes
+    for step in count():
+        placed = asked.select("node", "family", "unit").join(groups, "node", "left")
+        placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), "vectors-asked")
+        bits = min(30, max(1, math.ceil(math.log2(max(2, placed.count() / 64)))))
+        lists = materialize(_best(_compare_all(_by_hyperplanes(placed, bits, (seed, step)), LIST_SIZE), LIST_SIZE), "neighbours")
+        for _ in range(ROUNDS):
+            lists = materialize(_descend(lists, near, placed), "neighbours")
+        links = lists.where(F.col("cosine") >= min_cosine)
+        if links.isEmpty():
+            return near, groups
+        near = materialize(_best(near.union(lists), LIST_SIZE), "neighbours")
+        groups = materialize(components(groups.union(links.select("node", "other")).toDF("a", "b")), "vector-groups")
+        full = links.groupBy("node").count().where(F.col("count") >= LIST_SIZE).select("node")
+        if full.isEmpty():
+            return near, groups
+        asked = nodes.join(full, "node")
+
+
+def _smallest_reached(hit: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each row the smallest node, of rows or columns, that a chain of hits leads to."""
+    far = np.iinfo(np.int64).max
+    while True:
+        columns = np.minimum(columns, np.where(hit, rows[:, None], far).min(axis=0, initial=far))
+        reached = np.minimum(rows, np.where(hit, columns, far).min(axis=1, initial=far))
+        if (reached == rows).all():
+            return rows
+        rows = reached
+
+
+def _compare_whole(nodes: DataFrame, groups: DataFrame, min_cosine: float, chains: bool = False) -> DataFrame:
+    """Compare each node with its whole component, block by block.
+
+    Returns (node, reached, linked) per node and block: how many rows are linked
+    to the node and, with ``chains``, a node that its links lead to. These
+    connect all that the links connect.
+    """
     sized = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = join_hot(groups, sized, "component", "inner").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     rows = placed.join(nodes.select("node", "unit", "copies"), "node")
@@ -176,17 +228,22 @@ def _degrees(nodes: DataFrame, groups: DataFrame, min_cosine: float) -> DataFram
         for table_, borders in _groups(batches):
             nodes_, asks_ = table_.column("node").to_numpy(), table_.column("asks").to_numpy()
             copies, units = table_.column("copies").to_numpy(), table_.column("unit")
-            out: list[list[np.ndarray]] = [[], []]
+            out: list[list[np.ndarray]] = [[], [], []]
             for start, stop in zip(borders[:-1].tolist(), borders[1:].tolist()):
                 v, ask = _matrix(units, start, stop), asks_[start:stop]
                 here, weight = nodes_[start:stop], copies[start:stop]
                 hit = (v[ask] @ v[~ask].T >= min_cosine) & (here[ask][:, None] != here[~ask])
                 out[0].append(here[ask])
-                out[1].append(hit @ weight[~ask])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in out], ["node", "linked"])
+                out[1].append(_smallest_reached(hit, here[ask], here[~ask]) if chains else here[ask])
+                out[2].append(hit @ weight[~ask])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in out], ["node", "reached", "linked"])
 
     dealt = asks.union(answers).repartition("group").sortWithinPartitions("group")
-    return dealt.mapInArrow(run, "node long, linked long").groupBy("node").agg(F.sum("linked").alias("linked"))
+    return dealt.mapInArrow(run, "node long, reached long, linked long")
+
+
+def _degrees(compared: DataFrame) -> DataFrame:
+    return materialize(compared.groupBy("node").agg(F.sum("linked").alias("linked")), "vector-links")
 
 
 def audit_recall(nodes: DataFrame, found: DataFrame, min_cosine: float) -> float:
@@ -223,18 +280,18 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         F.first("family").alias("family"), F.first("unit").alias("unit"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
     nodes = materialize(nodes, "vector-nodes")
-    bits = min(30, max(1, math.ceil(math.log2(max(2, nodes.count() / 64)))))
-    lists = None
+    near = vectors.sparkSession.createDataFrame([], "node long, other long, cosine double")
+    groups = vectors.sparkSession.createDataFrame([], "node long, component long")
     for attempt in range(MAX_AUDITS):
-        start = _compare_all(_by_hyperplanes(nodes, bits, attempt), LIST_SIZE)
-        lists = materialize(_best(start if lists is None else start.union(lists), LIST_SIZE), "neighbours")
-        for _ in range(ROUNDS):
-            lists = materialize(_descend(lists, nodes), "neighbours")
-        links = lists.where(F.col("cosine") >= min_cosine).select(F.col("node").alias("a"), F.col("other").alias("b"))
-        groups = materialize(components(links), "vector-groups")
-        linked = materialize(_degrees(nodes, groups, min_cosine), "vector-links")
+        near, groups = _connect(nodes, near, groups, min_cosine, attempt)
+        linked = _degrees(_compare_whole(nodes, groups, min_cosine))
         if audit_recall(nodes, linked, min_cosine) >= MIN_RECALL:
             break
+    else:
+        families = nodes.select("node", F.col("family").alias("component"))
+        compared = materialize(_compare_whole(nodes, families, min_cosine, chains=True), "vectors-compared")
+        groups = materialize(components(compared.select(F.col("node").alias("a"), F.col("reached").alias("b"))), "vector-groups")
+        linked = _degrees(compared)
     named = nodes.select("node", "copies", "first_id").join(groups, "node", "left").join(linked, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -32,6 +32,36 @@ def test_links_equal_all_pairs(spark):
     assert all(got[i].kept == (got[i].component_id == i) for i in range(len(v)))
 
 
+def _groups_side_by_side():
+    """Two tight groups of 20 around centres with cosine 0.95, so that all 40 vectors link with each other."""
+    dice = np.random.default_rng(2)
+    first, second = np.linalg.qr(dice.standard_normal((64, 2)))[0].T
+    centres = np.repeat([first, 0.95 * first + np.sqrt(1 - 0.95**2) * second], 20, axis=0)
+    return (centres + 0.005 * dice.standard_normal((40, 64))).tolist()
+
+
+def test_links_between_tight_groups_are_found(spark):
+    data = spark.createDataFrame([(i, v, 1) for i, v in enumerate(_groups_side_by_side())], "vec_id long, embedding array<double>, label int")
+    got = neighbours.near_vectors(data).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
+
+
+def test_all_pairs_are_compared_when_the_search_misses_too_much(spark, monkeypatch):
+    dice = np.random.default_rng(3)
+    chain = np.cumsum(0.05 * dice.standard_normal((200, 24)), axis=0) + dice.standard_normal(24)
+    data = spark.createDataFrame([(i, v, 1) for i, v in enumerate(chain.tolist())], "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    monkeypatch.setattr(neighbours, "_connect", lambda nodes, near, groups, *_: (near, groups))
+    got = {r.vec_id: r for r in neighbours.near_vectors(data).collect()}
+    v = chain / np.linalg.norm(chain, axis=1, keepdims=True)
+    link = (v @ v.T >= 0.93) & ~np.eye(len(v), dtype=bool)
+    reach = np.arange(len(v))
+    for _ in range(len(v)):
+        reach = np.minimum(reach, np.where(link, reach, len(v)).min(axis=1))
+    assert [got[i].n_links for i in range(len(v))] == link.sum(axis=1).tolist()
+    assert [got[i].component_id for i in range(len(v))] == reach.tolist()
+
+
 def test_empty_table(spark):
     data = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert neighbours.near_vectors(data).count() == 0
