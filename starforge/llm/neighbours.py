@@ -9,9 +9,10 @@ such a list search again, now for the nearest ones outside of the component
 that their links form, until no list is full. Then every vector is compared, in
 blocks, with all of its component, which finds the links no list had room for.
 
-An audit compares a fixed number of vectors with all others. While it finds too
-few of their links, more hyperplanes are tried; if that does not help, all
-vectors of a family are compared.
+An audit compares some vectors with all others, more of them where links are
+rare. While too many of their links are missing, more hyperplanes are tried; if
+that does not help, all vectors of a family are compared. Where even a large
+audit meets few links, the search is repeated until it adds next to nothing.
 
 Equal vectors are folded into one node that remembers how many they are.
 """
@@ -37,6 +38,7 @@ TABLES = 12
 ROUNDS = 2
 BLOCK = 1024
 AUDIT_VECTORS = 256
+AUDIT_LINKED = 100
 MIN_RECALL = 0.97
 MAX_AUDITS = 4
 
@@ -246,27 +248,53 @@ def _degrees(compared: DataFrame) -> DataFrame:
     return materialize(compared.groupBy("node").agg(F.sum("linked").alias("linked")), "vector-links")
 
 
-def audit_recall(nodes: DataFrame, found: DataFrame, min_cosine: float) -> float:
-    """Share of the true links of ``AUDIT_VECTORS`` nodes that are in ``found`` (node, linked); 1.0 if there are none."""
-    asked = nodes.orderBy(F.xxhash64("node")).limit(AUDIT_VECTORS).select("node", "family", "unit").collect()
-    if not asked:
-        return 1.0
+def _true_links(nodes: DataFrame, most: int, min_cosine: float) -> DataFrame:
+    """(node, linked) of ``most`` nodes, from comparing them with all others."""
+    asked: dict[int, list] = {}
+    for q in nodes.orderBy(F.xxhash64("node")).limit(most).select("node", "family", "unit").collect():
+        asked.setdefault(q.family, []).append((q.node, bytes(q.unit)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(asked), np.int64)
+        parts = [(f, rows[i : i + BLOCK]) for f, rows in asked.items() for i in range(0, len(rows), BLOCK)]
+        parts = [(f, np.array([n for n, _ in rows]), np.frombuffer(b"".join(u for _, u in rows), "<f8").reshape(len(rows), -1)) for f, rows in parts]
+        total = [np.zeros(len(ids), np.int64) for _, ids, _ in parts]
         for batch in batches:
-            ids, family, copies = (np.array(batch.column(c).to_pylist()) for c in ("node", "family", "copies"))
-            units = batch.column("unit").to_pylist()
-            for i, q in enumerate(asked):
-                rows = np.flatnonzero((family == q.family) & (ids != q.node))
+            node, family, copies = (batch.column(c).to_numpy() for c in ("node", "family", "copies"))
+            for (f, ids, v), linked in zip(parts, total):
+                rows = np.flatnonzero(family == f)
                 if len(rows):
-                    v = np.frombuffer(b"".join(units[r] for r in rows), "<f8").reshape(len(rows), -1)
-                    total[i] += copies[rows][v @ np.frombuffer(q.unit, "<f8") >= min_cosine].sum()
-        yield pa.RecordBatch.from_arrays([pa.array([q.node for q in asked]), pa.array(total)], ["node", "true"])
+                    units = np.frombuffer(b"".join(batch.column("unit").take(pa.array(rows)).to_pylist()), "<f8").reshape(len(rows), -1)
+                    linked += ((v @ units.T >= min_cosine) & (ids[:, None] != node[rows])) @ copies[rows]
+        for (_, ids, _), linked in zip(parts, total):
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked)], ["node", "linked"])
 
-    true = nodes.select("node", "family", "unit", "copies").mapInArrow(run, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    both = true.join(found, "node", "left").agg(F.sum("true"), F.sum(F.coalesce("linked", F.lit(0)))).first()
-    return (both[1] or 0) / both[0] if both[0] else 1.0
+    true = nodes.select("node", "family", "unit", "copies").mapInArrow(run, "node long, linked long")
+    return true.groupBy("node").agg(F.sum("linked").alias("linked"))
+
+
+def _recall(found: DataFrame, true: DataFrame) -> tuple[float, int]:
+    """Share of its links in ``true`` that ``found`` has for a node, averaged over the linked nodes, and their number."""
+    both = true.where("linked > 0").join(found.select("node", F.col("linked").alias("found")), "node", "left")
+    share, linked = both.agg(F.avg(F.least(F.lit(1.0), F.coalesce("found", F.lit(0)) / F.col("linked"))), F.count("*")).first()
+    return (share if linked else 1.0), linked
+
+
+def audit_recall(nodes: DataFrame, found: DataFrame, before: DataFrame | None, min_cosine: float) -> float:
+    """Average share of the true links of a vector that are in ``found`` (node, linked); 1.0 if there are none.
+
+    The audit grows until it has met ``AUDIT_LINKED`` linked vectors, or up to a
+    multiple of the square root of the table. If it met fewer, the links
+    ``before`` the last search must also hold nearly all that are known now.
+    """
+    size, asked = nodes.count(), AUDIT_VECTORS
+    most = max(AUDIT_VECTORS, 16 * math.isqrt(size))
+    while True:
+        recall, linked = _recall(found, _true_links(nodes, asked, min_cosine))
+        if linked >= AUDIT_LINKED or asked >= size:
+            return recall
+        if asked >= most:
+            return min(recall, _recall(before, found)[0]) if before is not None else 0.0
+        asked = min(most, 4 * asked)
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -282,10 +310,11 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     nodes = materialize(nodes, "vector-nodes")
     near = vectors.sparkSession.createDataFrame([], "node long, other long, cosine double")
     groups = vectors.sparkSession.createDataFrame([], "node long, component long")
+    linked = None
     for attempt in range(MAX_AUDITS):
         near, groups = _connect(nodes, near, groups, min_cosine, attempt)
-        linked = _degrees(_compare_whole(nodes, groups, min_cosine))
-        if audit_recall(nodes, linked, min_cosine) >= MIN_RECALL:
+        before, linked = linked, _degrees(_compare_whole(nodes, groups, min_cosine))
+        if audit_recall(nodes, linked, before, min_cosine) >= MIN_RECALL:
             break
     else:
         families = nodes.select("node", F.col("family").alias("component"))

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+import pytest
+
 from starforge.llm import neighbours
 
 
@@ -62,6 +64,23 @@ def test_all_pairs_are_compared_when_the_search_misses_too_much(spark, monkeypat
     assert [got[i].component_id for i in range(len(v))] == reach.tolist()
 
 
+@pytest.mark.parametrize("crowd, pairs, alone", [(100, 50, 0), (0, 1, 2000)])
+def test_missing_pairs_are_noticed(spark, monkeypatch, crowd, pairs, alone):
+    """Neither a large group nor many vectors without links hide that a first search found no pair."""
+    dice = np.random.default_rng(4)
+    base = dice.standard_normal((pairs, 64))
+    values = np.concatenate((base, base + 0.05, np.ones((crowd, 64)) + 0.01 * dice.standard_normal((crowd, 64)), dice.standard_normal((alone, 64))))
+    data = spark.createDataFrame([(i, v, 1) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<double>, label int")
+    search = neighbours._connect
+
+    def first_without_pairs(nodes, near, groups, min_cosine, seed):
+        return search(nodes if seed else nodes.where(f"first_id >= {2 * pairs}"), near, groups, min_cosine, seed)
+
+    monkeypatch.setattr(neighbours, "_connect", first_without_pairs)
+    got = {r.vec_id: r for r in neighbours.near_vectors(data).collect()}
+    assert all(got[i].n_links == 1 and got[i + pairs].component_id == i for i in range(pairs))
+
+
 def test_empty_table(spark):
     data = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert neighbours.near_vectors(data).count() == 0
