@@ -1,23 +1,25 @@
 """Linking quotations in chats to the messages they quote.
 
 Lines that start with ``>`` marks are quotations; the number of marks is their
-depth. Each quoted line is normalised, hashed and joined to the first message of
-the conversation that wrote it. A message answers the latest earlier message
-whose lines it quotes at depth 1. Conversations are then rebuilt in the order of
-replies, without the quotations.
+depth. Each quoted line is normalised, hashed and joined to the latest earlier
+message of the conversation that wrote it. A message answers the latest earlier
+message whose lines it quotes at depth 1. Conversations are then rebuilt in the
+order of replies, without the quotations.
 
 Only joins and aggregates on (conversation, line) or (conversation, message)
-are used, so one very long conversation is spread over many tasks.
+are used, so one very long conversation is spread over many tasks. A line that
+very many of its messages hold is searched in pieces of ``PIECE`` turns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.common import join_hot
 from starforge.session import materialize
 
+PIECE = 1024
 _MARKS = r"^[ \t]*(?:>[ \t]*)+"
 
 
@@ -34,11 +36,24 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
     return lines.withColumn("hash", F.xxhash64("conv_id", _normal(F.col("line")))).where(_normal(F.col("line")) != "")
 
 
+def _latest_writers(lines: DataFrame) -> DataFrame:
+    """(key, source_turn) for each line and turn that holds it: the latest earlier turn that wrote the line, if any."""
+    written = F.max(F.when(F.col("depth") == 0, F.col("turn"))).alias("written")
+    held = lines.groupBy("hash", "turn").agg(written).withColumn("piece", F.floor(F.col("turn") / PIECE))
+    held = materialize(held.withColumn("part", F.xxhash64("hash", "piece")), "line-turns")
+    before = lambda by, order: Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = held.groupBy("hash", "piece", "part").agg(F.max("written").alias("last"))
+    pieces = pieces.select("part", F.max("last").over(before("hash", "piece")).alias("carried"))
+    held = held.withColumn("latest", F.max("written").over(before("part", "turn")))
+    found = join_hot(held, pieces, "part").withColumn("source_turn", F.coalesce("latest", "carried"))
+    return found.where("source_turn is not null").select(F.xxhash64("hash", "turn").alias("key"), "source_turn")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """One row per quoted line that some earlier message wrote: conv_id, turn, place, depth, source_turn."""
     lines = quoted_lines(messages)
-    written = lines.where("depth = 0").groupBy("hash").agg(F.min("turn").alias("source_turn"))
-    return join_hot(lines.where("depth > 0"), written, "hash", "inner").where("source_turn < turn").drop("hash", "line")
+    quoted = lines.where("depth > 0").withColumn("key", F.xxhash64("hash", "turn"))
+    return join_hot(quoted, _latest_writers(lines), "key", "inner").drop("key", "hash", "line")
 
 
 def reply_order(messages: DataFrame) -> DataFrame:

@@ -51,3 +51,12 @@ def test_replies_follow_what_they_quote(spark):
     deep = quotations.link_quotations(messages).where("turn = 5 and depth = 2").collect()
     assert sorted(r.source_turn for r in deep) == [0, 1]
     assert quotations.reply_order(messages.limit(0)).count() == 0
+
+
+def test_a_repeated_line_is_quoted_from_its_latest_writer(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "PIECE", 4)
+    # Chat turns made up for this test.
+    texts = ["Shall we?", "Yes.", "Today?", "Yes.", "> Yes.\nGood", "At noon?", "Where?", "Here", "Sure?", "> Yes.\nFine", "Yes.", "> Yes.\nYes."]
+    messages = spark.createDataFrame([(1, t, "user", x) for t, x in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    got = {r.turn: (r.reply_to, r.thread, r.depth) for r in quotations.reply_order(messages).collect()}
+    assert (got[4], got[9], got[11]) == ((3, 3, 1), (3, 3, 1), (10, 10, 1))
