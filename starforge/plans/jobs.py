@@ -1,8 +1,7 @@
 """The scheduled jobs: the weekday build and the Sunday full refresh.
 
-The weekday build loads the landed drops, merges them with the raw tables,
-applies the newest run to the stored snapshot history and to the order fact,
-and publishes the marts. The full refresh rebuilds the fact from every raw row,
+The weekday build loads the landed drops into the raw tables, carries the stored
+snapshot histories and the order fact on by one run, and publishes the marts. The full refresh rebuilds the fact from every raw row,
 and the reports it publishes read that fact. In both, marts that depend on the
 fact are held back when its audit fails. The result is a manifest with one row
 per load, audit, snapshot and mart.
@@ -12,15 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.operators.quality import all_passed
-from starforge.plans import audits, loads, models, publish
+from starforge.operators.quality import all_passed, audit
+from starforge.plans import audits, loads, models
+from starforge.plans.history_store import HISTORIES
+from starforge.plans.marts import publish
+from starforge.plans.next_run import NextRun
+from starforge.plans.publish import publish_marts
 from starforge.plans.warehouse import Warehouse, in_use
 
 _Row = tuple[str, str, str, int]
 
 
 def _published(spark: SparkSession, folder: str) -> list[_Row]:
-    return [(f"mart {r.kind}", r.mart, r.status, r.rows) for r in publish.publish_marts(spark, folder).collect()]
+    return [(f"mart {r.kind}", r.mart, r.status, r.rows) for r in publish_marts(spark, folder).collect()]
 
 
 def _audited(name: str, report: DataFrame) -> _Row:
@@ -32,18 +35,24 @@ def _manifest(spark: SparkSession, rows: list[_Row]) -> DataFrame:
 
 
 def daily_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Load new drops, stage, test, snapshot, merge the fact, audit and publish."""
-    landed, staff = loads.load_order_drops(spark, folder), loads.load_staff_drop(spark, folder)
-    rows = [("load", "order_drops", "loaded", landed.count()), ("load", "staff_drop", "loaded", staff.count())]
-    build = Warehouse(spark, folder, {"order_rows": landed.drop("line_number")})
+    """Load new drops, stage, test, snapshot, merge the fact, audit and publish.
+
+    The run carries on from the tables that the one before it stored. Repeating
+    it loads and merges nothing twice.
+    """
+    build = NextRun(spark, folder)
     with in_use(build):
-        rows.append(("quarantine", "order_rows", "written", models.quarantine_order_rows(spark, folder).count()))
+        rows = [("load", name, "loaded", landed.count()) for name, landed in build.landed.items()]
+        malformed = {feed: loads.malformed_lines(spark, folder, feed) for feed in loads.FEEDS}
+        rows += [("quarantine", f"{feed} lines", "written", lines.count() if lines else 0) for feed, lines in malformed.items()]
+        rows.append(("quarantine", "order values", "written", publish(models.quarantine_order_rows(spark, folder), folder, "order_quarantine")))
         rows.append(_audited("staging_audit", audits.staging_audit(spark, folder)))
         rows.append(_audited("staff_audit", audits.staff_audit(spark, folder)))
         rows.append(_audited("location_audit", audits.location_audit(spark, folder)))
-        for name in ("customers", "employees", "products"):
-            rows.append(("snapshot", name, f"run {len(build.runs)}", build.snapshot_daily(name).count()))
-        rows.append(_audited("publish_fact_orders", models.publish_fact_orders(spark, folder)))
+        changed = {(r.snapshot, r.change): r["count"] for r in build.history_changes().groupBy("snapshot", "change").count().collect()}
+        rows += [("snapshot", name, change, changed.get((name, change), 0)) for name in HISTORIES for change in ("opened", "closed")]
+        rows.append(("merge", "fact_orders", "stored", build.fact_incremental().count()))
+        rows.append(_audited("fact_audit", audit(build.fact_incremental(), models.fact_checks())))
         return _manifest(spark, rows + _published(spark, folder))
 
 

@@ -4,16 +4,20 @@ The stage listing names each landing file and ``drop_lines`` holds its text.
 A load first writes those files to a landing folder (as they would sit in the
 object store), then reads them back by column position with an explicit
 schema. Malformed lines go to a quarantine table with their path, line number
-and text. Order rows are appended to a raw orders table; a staff extract
-replaces the raw staff table.
+and text. The rows of new files join the raw rows of their feed, where the next
+build run finds them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import session
+from starforge.ledger import Entry, Ledger, Table
+from starforge.plans.schedule import ts_literal
 from starforge.sources import csv_drops, tables
 from starforge.sources.stage import list_folder
 
@@ -52,27 +56,69 @@ def load_landed(spark: SparkSession, paths: list[str], landing_root: str, column
     return typed_rows(rows, columns), bad
 
 
-def load_order_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landing order drops by column position; malformed lines are quarantined
-    and rows of files not loaded before are appended to a working raw orders table."""
+#: Raw table of each feed, and the columns of its files.
+FEEDS = {"orders": ("order_rows", tables.RAW_ORDER_COLUMNS), "employees": ("staff_extracts", RAW_STAFF_TEXT)}
+
+
+def _landed(spark: SparkSession, folder: str, feed: str) -> Ledger:
+    """What was loaded from landing files: rows and malformed lines, a part for each load."""
+    return Ledger(spark, f"landed-{feed}", folder)
+
+
+def load_drops(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Load all landing files of a feed by column position.
+
+    Rows of files that are new to the raw table join it (see ``raw_rows``), and
+    malformed lines go to its quarantine, in one step: a load that fails leaves
+    nothing behind, and no file joins twice.
+    """
+    name, columns = FEEDS[feed]
     landing = session.fresh_dir(spark, "landing")
-    paths = land_feed(spark, folder, "orders", landing)
-    rows, bad = load_landed(spark, paths, landing, tables.RAW_ORDER_COLUMNS)
-    bad.write.mode("errorifexists").parquet(session.fresh_dir(spark, "order_drop_quarantine"))
-    raw_table = session.lasting_dir(spark, "loaded-order-rows", folder)
-    rows = session.materialize(rows, "order_drop_rows")
-    new = rows
-    if session.exists(spark, f"{raw_table}/_SUCCESS"):
-        new = rows.join(spark.read.parquet(raw_table).select("source_file").distinct(), "source_file", "left_anti")
-    new.select(*rows.columns).write.mode("append").parquet(raw_table)
+    rows, bad = load_landed(spark, land_feed(spark, folder, feed, landing), landing, columns)
+    rows = session.materialize(rows, f"{name}-landed")
+    ledger = _landed(spark, folder, feed)
+    before = ledger.newest() or Entry("", notes={"files": []}, tables={"rows": Table(rows.schema.json()), "malformed": Table(bad.schema.json())})
+    files = tables.staged_files(spark, folder).where(F.col("feed") == feed).join(tables.drop_lines(spark, folder), "file_id", "left_semi")
+    new = sorted({r.path for r in files.select("path").collect()} - set(before.notes["files"]))
+    if new:
+        entry = before.after(max(new), "")
+        entry.notes["files"] = before.notes["files"] + new
+        for table, found in (("rows", rows), ("malformed", bad)):
+            entry.tables[table].parts[new[0]] = ledger.store(found.where(F.col("source_file").isin(new))).parts["all"]
+        ledger.commit(entry)
     return rows
 
 
+def landed_rows(spark: SparkSession, folder: str, feed: str, upto: dt.datetime) -> DataFrame:
+    """Raw rows of landing files that arrived by ``upto`` and that the given raw table lacks; loads what is due."""
+    name, columns = FEEDS[feed]
+    raw = tables.read_table(spark, folder, name)
+    arrived = tables.staged_files(spark, folder).where((F.col("feed") == feed) & (F.col("modification_time") <= ts_literal(upto)))
+    due = arrived.join(tables.drop_lines(spark, folder).select("file_id").distinct(), "file_id", "left_semi").join(
+        raw.select(F.col("source_file").alias("path")).distinct(), "path", "left_anti")
+    paths = sorted({r.path for r in due.select("path").collect()})  # one per landing file
+    ledger = _landed(spark, folder, feed)
+    entry = ledger.newest()
+    if paths and not (entry and set(paths) <= set(entry.notes["files"])):
+        load_drops(spark, folder, feed)
+        entry = ledger.newest()
+    if not entry:
+        return raw.limit(0)
+    return ledger.read(entry.tables["rows"]).where(F.col("source_file").isin(paths)).select(*raw.columns)
+
+
+def malformed_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame | None:
+    """The quarantine of a feed: source_file, line_number and line; None before its first load."""
+    ledger = _landed(spark, folder, feed)
+    entry = ledger.newest()
+    return entry and ledger.read(entry.tables["malformed"])
+
+
+def load_order_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing order drops by column position into the raw orders; malformed lines are quarantined."""
+    return load_drops(spark, folder, "orders")
+
+
 def load_staff_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landing staff extract by column position; the raw staff table is
-    replaced by this extract and malformed lines are quarantined."""
-    landing = session.fresh_dir(spark, "landing")
-    paths = land_feed(spark, folder, "employees", landing)
-    rows, bad = load_landed(spark, paths, landing, RAW_STAFF_TEXT)
-    bad.write.mode("errorifexists").parquet(session.fresh_dir(spark, "staff_drop_quarantine"))
-    return session.materialize(rows, "raw_staff_extract")
+    """Load the landing staff extract by column position into the raw staff rows; malformed lines are quarantined."""
+    return load_drops(spark, folder, "employees")

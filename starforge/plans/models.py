@@ -17,11 +17,12 @@ from starforge.operators import scd2
 from starforge.operators.contracts import enforce_contract
 from starforge.operators.quality import Check, all_passed, audit, not_null, positive_value, unique
 from starforge.plans import staging
+from starforge.plans.marts import publish
 from starforge.plans.sql_text import (
     CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT,
     TRUE_UPSERT_FACT_SQL, dim_date_sql, history_dim_sql, sql_date, sql_date_key, sql_decimal, sql_integer, sql_key,
 )
-from starforge.plans.warehouse import CALENDAR_BUILD_TS, FACT_CONTRACT, warehouse
+from starforge.plans.warehouse import FACT_CONTRACT, warehouse
 from starforge.sources import tables
 
 # ---- staging ---------------------------------------------------------------
@@ -127,7 +128,7 @@ KEY_HISTORY_SQL = (
 
 DIM_DATE_SQL = dim_date_sql(
     DEFAULT_START.isoformat(), DEFAULT_END.isoformat(), FIXED_HOLIDAYS, WEEK_HOLIDAYS,
-    CALENDAR_BUILD_TS.isoformat(sep=" "),
+    "SELECT max(run_ts) FROM build_runs",
 )
 
 FACT_ORDERS_INCREMENTAL_SQL = INCREMENTAL_FACT_SQL
@@ -292,14 +293,12 @@ def publish_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
     The candidate is the incrementally loaded fact, already stored apart from
     the published table. Its contract is checked, the 17 checks run in two
-    scans, and only then is the candidate copied to a new published folder;
-    on failure the previous published fact stays where it was.
+    scans, and only then is the candidate published as the mart ``fact_orders``;
+    on failure the fact published before stays current.
     """
     wh = warehouse(spark, folder)
     candidate = enforce_contract(wh.fact_incremental(), FACT_CONTRACT, "fact_orders")
     report = session.materialize(audit(candidate, fact_checks()), "fact_orders_audit")
     if all_passed(report):
-        path = session.fresh_dir(spark, "fact_orders_published")
-        candidate.write.mode("errorifexists").parquet(path)
-        wh.published["fact_orders"] = path
+        publish(candidate, folder, "fact_orders")
     return report

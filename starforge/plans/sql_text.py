@@ -277,7 +277,7 @@ def sql_rounded_mean(total: str, count: str, scale: int, as_double: bool = False
 
 
 def dim_date_sql(start: str, end: str, fixed: list[tuple[int, int]], week_rules, refreshed_at: str) -> str:
-    """The calendar dimension over [start, end) in DuckDB SQL."""
+    """The calendar dimension over [start, end) in DuckDB SQL; ``refreshed_at`` is a query for the build time."""
     holiday = " OR ".join(
         [f"(month(d) = {m} AND day(d) = {dd})" for m, dd in fixed]
         + [f"(month(d) = {m} AND weekofyear(d) = {w} AND dayofweek(d) IN ({', '.join(map(str, days))}))"
@@ -288,6 +288,6 @@ SELECT {sql_date_key('d')} AS date_id, d AS date_day, CAST(year(d) AS INTEGER) A
        CAST(quarter(d) AS INTEGER) AS quarter_of_yr, CAST(month(d) AS INTEGER) AS mth,
        CAST(weekofyear(d) AS INTEGER) AS wk_of_yr, CAST(dayofweek(d) AS INTEGER) AS day_of_wk,
        lower(dayname(d)) AS day_name, CAST(dayofweek(d) IN (0, 6) AS INTEGER) AS weekend_flag,
-       CAST({holiday} AS INTEGER) AS holiday_flag, TIMESTAMP '{refreshed_at}' AS refreshed_at
+       CAST({holiday} AS INTEGER) AS holiday_flag, CAST(({refreshed_at}) AS TIMESTAMP) AS refreshed_at
 FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '{start}', DATE '{end}', INTERVAL 1 DAY))
 """

@@ -62,21 +62,15 @@ EMPLOYEE_PAYLOAD = ["first_name", "last_name", "level", "state", "age", "hire_da
 # Part of the name of stored models; raise it when a model's meaning changes.
 STORED_FORMAT = 2
 
-# Build time stamped on the calendar's refreshed_at, fixed so rebuilds compare equal.
-CALENDAR_BUILD_TS = dt.datetime(2021, 4, 2)
-
 
 class Warehouse:
     """Models of one folder of raw tables, materialized on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str, landed: dict[str, DataFrame] | None = None):
-        """``landed``: rows by raw table, added to it unless their source file is there already."""
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._paths: dict[str, str] = {}
         self._runs: list[sched.Run] | None = None
-        self.published: dict[str, str] = {}
-        self.landed = landed or {}
         self.rebuilt_fact: DataFrame | None = None
         self.input_state = session.input_state(spark, folder)
 
@@ -84,10 +78,7 @@ class Warehouse:
     def _memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._paths:
             root = f"{session.work_root(self.spark)}/models/{STORED_FORMAT}-{self.input_state}/{name}"
-            stored = None if self.landed else session.newest_version(self.spark, root)
-            if self.landed:
-                root = session.fresh_dir(self.spark, name)
-            self._paths[name] = stored or session.write_version(build(), root)
+            self._paths[name] = session.newest_version(self.spark, root) or session.write_version(build(), root)
         return self.spark.read.parquet(self._paths[name])
 
     def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -98,16 +89,12 @@ class Warehouse:
         """Like ``_memo`` for builders that write their own folder and return its path."""
         if name not in self._paths:
             root = f"{session.work_root(self.spark)}/models/{STORED_FORMAT}-{self.input_state}/{name}"
-            stored = None if self.landed else session.newest_version(self.spark, root)
-            self._paths[name] = stored or (build() if self.landed else session.adopt_version(self.spark, build(), root))
+            stored = session.newest_version(self.spark, root)
+            self._paths[name] = stored or session.adopt_version(self.spark, build(), root)
         return self.spark.read.parquet(self._paths[name])
 
     def raw(self, name: str) -> DataFrame:
-        rows = tables.read_table(self.spark, self.folder, name)
-        if name not in self.landed:
-            return rows
-        loaded = rows.select("source_file").distinct()
-        return rows.unionByName(self.landed[name].join(loaded, "source_file", "left_anti").select(*rows.columns))
+        return tables.read_table(self.spark, self.folder, name)
 
     @property
     def runs(self) -> list[sched.Run]:
@@ -302,7 +289,9 @@ class Warehouse:
         return self._memo("dim_location", lambda: enforce_contract(self.location_rows(), LOCATION_CONTRACT, "dim_location"))
 
     def dim_date(self, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
-        return date_dimension(date_spine(self.spark, start, end), CALENDAR_BUILD_TS)
+        """The calendar; ``refreshed_at`` is the time of the build run, the last one of the schedule."""
+        built_at = self.runs[-1].run_ts if self.runs else None
+        return date_dimension(date_spine(self.spark, start, end), built_at)
 
     # ---- the order fact -------------------------------------------------
     def survivors(self) -> DataFrame:

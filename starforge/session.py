@@ -50,6 +50,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(where).isFile()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    where, files = _path(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(where)] if files.exists(where) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    where, files = _path(spark, path)
+    stream = files.open(where)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole under its name, which must be free."""
+    where, files = _path(spark, path)
+    unfinished, _ = _path(spark, f"{path}.{uuid.uuid4().hex[:8]}.part")
+    stream = files.create(unfinished)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if files.exists(where) or not files.rename(unfinished, where):
+        raise OSError(f"could not write {path}: the name is taken")
+
+
 def lasting_dir(spark: SparkSession, label: str, folder: str) -> str:
     """Where a job keeps what it has learned of an input folder, the same in every session."""
     return f"{work_root(spark)}/{label}-{short_hash(qualified(spark, folder.rstrip('/')))}"

@@ -54,7 +54,7 @@ def test_loading_twice_adds_no_rows(spark):
     folder = data_dir("sf0.001")
     rows = loads.load_order_drops(spark, folder).count()
     loads.load_order_drops(spark, folder)
-    loaded = spark.read.parquet(session.lasting_dir(spark, "loaded-order-rows", folder))
+    loaded = loads.landed_rows(spark, folder, "orders", dt.datetime(2022, 1, 1))
     assert loaded.count() == rows
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starforge.functions.keys import surrogate_key
 from starforge.functions.parse import parse_date, parse_integer
 from starforge.operators.contracts import ContractViolation
-from starforge.plans import audits, publish, reports
+from starforge.plans import audits, marts, publish, reports
 from starforge.plans.warehouse import Warehouse, in_use, warehouse
 from starforge.sources.csv_drops import parse_csv_lines
 from tests.conftest import data_dir
@@ -25,7 +25,7 @@ def test_marts_that_read_a_failed_fact_are_held(spark):
         build.rebuilt_fact = build.rebuilt_fact.withColumn("sales", -F.col("sales"))
         second = {r.mart: r.status for r in publish.publish_marts(spark, folder).collect()}
     assert {m for m, s in second.items() if s == "held"} == {"fact_orders", "sales_summary", "order_detail", "finance_orders"}
-    published = publish.read_mart(spark, folder, "fact_orders")
+    published = marts.read_mart(spark, folder, "fact_orders")
     assert published.where("sales < 0").count() == 0 and published.count() == first["fact_orders"].rows
     assert spark.table("fact_orders").count() == published.count()
     assert spark.table("order_detail").count() == first["order_detail"].rows
@@ -34,7 +34,7 @@ def test_marts_that_read_a_failed_fact_are_held(spark):
 def test_a_catalog_table_with_data_of_its_own_is_not_replaced(spark):
     spark.range(3).write.mode("overwrite").saveAsTable("dim_taken")
     with pytest.raises(ValueError):
-        publish.publish(spark.range(1), "any", "dim_taken")
+        marts.publish(spark.range(1), "any", "dim_taken")
     assert spark.table("dim_taken").count() == 3
     spark.sql("DROP TABLE dim_taken")
 
@@ -56,7 +56,9 @@ def test_contract_check_shows_drift_and_the_write_is_refused(spark, monkeypatch)
     assert found["dim_location", "city"] == "type" and found["dim_location", "more"] == "extra"
     assert {s for (t, _), s in found.items() if t != "dim_location"} == {"ok"}
     with pytest.raises(ContractViolation):
-        Warehouse(spark, data_dir("odd"), {"none": None}).dim_location()
+        build = Warehouse(spark, data_dir("odd"))
+        build.input_state = "not stored yet"
+        build.dim_location()
 
 
 def test_orders_outside_calendar(spark):
