@@ -36,14 +36,29 @@ def rounded_mean(total: Column, count: Column, scale: int, value_scale: int, as_
 def rollup_sales(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sales measures over ROLLUP(keys), rolled-up keys NULL, plus ``rollup_level``
     (bit i set when key i, counted from the last, is rolled up)."""
-    agg = joined.rollup(*keys).agg(
+    return _measures(joined.rollup(*keys).agg(
         F.count("order_id").alias("total_orders"),
         F.sum("quantity").alias("total_quantity"),
         F.count("quantity").alias("__n_quantity"),
         F.sum("sales").alias("__sum_sales"),
         F.count("sales").alias("__n_sales"),
         F.grouping_id().alias("rollup_level"),
-    )
+    ), keys)
+
+
+def rollup_partial_sales(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same from partial sums and counts: orders, quantity, n_quantity, sales and n_sales."""
+    return _measures(partial.rollup(*keys).agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.sum("quantity").alias("total_quantity"),
+        F.coalesce(F.sum("n_quantity"), F.lit(0)).alias("__n_quantity"),
+        F.sum("sales").alias("__sum_sales"),
+        F.coalesce(F.sum("n_sales"), F.lit(0)).alias("__n_sales"),
+        F.grouping_id().alias("rollup_level"),
+    ), keys)
+
+
+def _measures(agg: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.select(
         *keys,
         F.col("total_orders").cast("bigint").alias("total_orders"),

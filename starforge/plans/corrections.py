@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from starforge import session
 from starforge.functions.text import normal_name
 from starforge.operators.dedupe import keep_first
+from starforge.plans import staging
+from starforge.plans.models import FACT_ORDERS_FULL_REFRESH_SQL
+from starforge.plans.monthly import month_of_fact
+from starforge.plans.warehouse import warehouse
 from starforge.sources import tables
 
 # Raw order columns that analysts may correct.
@@ -43,6 +47,16 @@ SELECT customer_id, count(*) AS raw_names,
 FROM n GROUP BY customer_id HAVING count(*) > normal_names
 """
 
+_CORRECTED_FACT = FACT_ORDERS_FULL_REFRESH_SQL.replace("FROM order_rows", f"FROM ({APPLY_CORRECTIONS_SQL})")
+_MONTHS = "SELECT order_date_id // 100 AS month, count(*) AS n, sum(quantity) AS quantity, sum(sales) AS sales FROM ({0}) GROUP BY 1"
+CORRECTIONS_IMPACT_SQL = f"""
+SELECT CAST(coalesce(b.month, a.month) // 100 AS INTEGER) AS yr, CAST(coalesce(b.month, a.month) % 100 AS INTEGER) AS mth,
+       coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       CAST(b.quantity AS BIGINT) AS quantity_before, CAST(a.quantity AS BIGINT) AS quantity_after,
+       CAST(b.sales AS DECIMAL(38,2)) AS sales_before, CAST(a.sales AS DECIMAL(38,2)) AS sales_after
+FROM ({_MONTHS.format(FACT_ORDERS_FULL_REFRESH_SQL)}) b FULL JOIN ({_MONTHS.format(_CORRECTED_FACT)}) a ON a.month IS NOT DISTINCT FROM b.month
+"""
+
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """Per order and column, the latest correction (ties to the larger id)."""
@@ -90,6 +104,47 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return session.materialize(fixed, "order_rows_corrected")
 
 
+_FIGURES = ("rows", "quantity", "n_quantity", "sales", "n_sales")
+
+
+def _by_month(fact: DataFrame) -> DataFrame:
+    """Fact rows, quantity and sales per order month, with the number of values that each sum has."""
+    return fact.groupBy(month_of_fact().alias("month")).agg(
+        F.count("*").alias("rows"), F.sum("quantity").alias("quantity"), F.count("quantity").alias("n_quantity"),
+        F.sum("sales").alias("sales"), F.count("sales").alias("n_sales"),
+    )
+
+
+def _rebuilt(raw: DataFrame) -> DataFrame:
+    return staging.fact_rows(staging.dedupe_orders(staging.stage_orders(raw)))
+
+
+def corrections_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, quantity and sales per order month before and after the corrections, in a fact rebuilt from all raw rows.
+
+    Corrections keep the order number, which is part of the de-duplication key: a
+    corrected row can only leave or join groups of its own order. So the stored
+    rebuild gives the figures before, and only corrected orders are rebuilt twice,
+    without and with their corrections, to tell what changes.
+    """
+    wh = warehouse(spark, folder)
+    raw, corrections = wh.raw("order_rows"), wh.raw("order_corrections")
+    corrected = raw.join(winning_corrections(corrections).select("order_id").distinct(), "order_id", "left_semi").select(*raw.columns)
+    signed = lambda figures, sign: figures.select("month", *[(F.col(c) * sign).alias(c) for c in _FIGURES])
+    before = _by_month(wh.stored("fact_full_refresh", wh.fact_full_refresh))
+    change = signed(_by_month(_rebuilt(corrected)), -1).unionByName(signed(_by_month(_rebuilt(apply_corrections_to(corrected, corrections))), 1))
+    times = ("before", "after")
+    counts_for = lambda figures, *held: figures.select("month", *[
+        (F.col(c) if t in held else F.lit(0)).cast("decimal(38,2)").alias(f"{c}_{t}") for c in _FIGURES for t in times])
+    both = counts_for(before, *times).unionByName(counts_for(change, "after")).groupBy("month").agg(
+        *[F.coalesce(F.sum(f"{c}_{t}"), F.lit(0)).alias(f"{c}_{t}") for c in _FIGURES for t in times])
+    total = lambda name, t, kind: F.when(F.col(f"n_{name}_{t}") > 0, F.col(f"{name}_{t}")).cast(kind).alias(f"{name}_{t}")
+    return both.where("rows_before > 0 or rows_after > 0").select(
+        F.floor(F.col("month") / 100).cast("int").alias("yr"), (F.col("month") % 100).cast("int").alias("mth"),
+        *[F.col(f"rows_{t}").cast("long").alias(f"rows_{t}") for t in times],
+        *[total("quantity", t, "long") for t in times], *[total("sales", t, "decimal(38,2)") for t in times])
+
+
 def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose delivered names differ only by case, white space or
     Unicode form. Names are de-duplicated per customer before normalising, so

@@ -45,10 +45,10 @@ class Input:
         files = [tuple(f) for f in self.files if f.modification_time <= time]
         return session.short_hash(repr((files, [r for r in self.runs if r.run_ts <= time])))
 
-    def arrived(self, feed: str, after: str, upto: dt.datetime) -> list[str]:
-        """Paths of a feed's files that arrived after one run and by the next."""
+    def arrived(self, after: str, upto: dt.datetime) -> list[str]:
+        """Paths of the files that arrived after one run and by the next."""
         start = dt.datetime.fromisoformat(after) if after else dt.datetime.min
-        return [f.path for f in self.files if f.feed == feed and start < f.modification_time <= upto]
+        return [f.path for f in self.files if start < f.modification_time <= upto]
 
 
 def carried(ledger: Ledger, seen: Input, runs: list[sched.Run], first: Callable[[], Entry], step: Step) -> Entry:
@@ -85,7 +85,7 @@ class NextRun(Warehouse):
 
     def _new_orders(self, entry: Entry, run: sched.Run) -> tuple[DataFrame | None, list[str]]:
         """Staged lines that are new to a run, and the landed files among their sources."""
-        given = self.seen.arrived("orders", entry.run, run.run_ts)
+        given = self.seen.arrived(entry.run, run.run_ts)
         taken = entry.notes.get("landed", [])
         landed = []
         if run.run_ts == self.run_ts:
@@ -123,6 +123,10 @@ class NextRun(Warehouse):
         ledger, entry = self._orders
         return ledger.read(entry.tables["fact"])
 
+    def figures(self, name: str) -> DataFrame:
+        ledger, entry = self._orders
+        return ledger.read(entry.tables[name])
+
     # ---- histories ------------------------------------------------------------
     def _newest_extract(self, run: sched.Run) -> str | None:
         """The staff file that a run reads: the newest one with rows in the raw table."""
@@ -188,9 +192,13 @@ def snapshots_next_run(spark: SparkSession, folder: str, run_ts: dt.datetime = N
 
 
 def sales_summary_next_run(spark: SparkSession, folder: str, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
-    """The sales summary after the next run, published in place of the one before."""
+    """The sales summary after the next run, published in place of the one before.
+
+    It adds up stored monthly sums per product, of which the run has brought only
+    the months with new rows up to date; the fact itself is not read.
+    """
     with in_use(NextRun(spark, folder, run_ts)):
-        marts.publish(reports.sales_summary(spark, folder), folder, "sales_summary")
+        marts.publish(reports.sales_summary_from_figures(spark, folder), folder, "sales_summary")
     return marts.read_mart(spark, folder, "sales_summary")
 
 
@@ -219,7 +227,7 @@ def snapshot_customers_stepwise(spark: SparkSession, folder: str, upto: int | No
         return history_store.first_entry(ledger, history, "", seen.basis(""), None, staging.stage_orders(raw).limit(0))
 
     def step(ledger: Ledger, entry: Entry, run: sched.Run, basis: str) -> Entry:
-        paths = seen.arrived("orders", entry.run, run.run_ts)
+        paths = seen.arrived(entry.run, run.run_ts)
         rows = staging.stage_orders(raw.where(F.col("source_file").isin(paths))) if paths else None
         return history_store.carry_on(ledger, history, entry, rows, run.run_ts, basis)
 

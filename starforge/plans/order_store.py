@@ -18,6 +18,7 @@ from starforge.operators.contracts import enforce_contract
 from starforge.operators.dedupe import keep_first
 from starforge.operators.incremental import incremental_merge
 from starforge.plans import staging
+from starforge.plans.monthly import FIGURES, month_of_fact
 from starforge.plans.schedule import ts_literal
 from starforge.plans.warehouse import FACT_CONTRACT, RAW_LOCATION_KEY
 
@@ -29,22 +30,33 @@ def _month_of_line() -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
-def _month_of_fact() -> Column:
-    return F.coalesce(F.floor(F.col("order_date_id") / 100).cast("int"), F.lit(0))
+def _put_fact(ledger: Ledger, entry: Entry, fact: DataFrame, months: list[str] | None) -> None:
+    """Store fact rows and their figures in place of the named months, or of all.
 
+    The entry's notes keep each month's row count and greatest ``updated_at``.
+    """
+    by_month = F.coalesce(month_of_fact(), F.lit(0))
+
+    def put(name: str, stored: Table) -> None:
+        held = entry.tables.get(name, stored).parts
+        rest = {} if months is None else {m: f for m, f in held.items() if m not in months}
+        entry.tables[name] = Table(stored.schema, rest | stored.parts)
 
-def _store_fact(ledger: Ledger, fact: DataFrame) -> tuple[Table, dict[str, list]]:
-    """Store fact rows by month; also each month's row count and greatest ``updated_at``."""
-    table = ledger.store(fact.withColumn(MONTH, _month_of_fact()), MONTH)
-    sizes = ledger.read(table).groupBy(_month_of_fact().alias(MONTH)).agg(F.count("*"), F.max("updated_at").cast("string"))
-    return table, {str(month): [rows, mark] for month, rows, mark in sizes.collect()}
+    stored = ledger.store(fact.withColumn(MONTH, by_month), MONTH)
+    put("fact", stored)
+    written = ledger.read(stored)
+    for name, figures in FIGURES.items():
+        put(name, ledger.store(figures(written).withColumn(MONTH, F.coalesce("month", F.lit(0))), MONTH))
+    sizes = written.groupBy(by_month.alias(MONTH)).agg(F.count("*"), F.max("updated_at").cast("string")).collect()
+    held = {} if months is None else {m: s for m, s in entry.notes["sizes"].items() if m not in months}
+    entry.notes["sizes"] = held | {str(month): [rows, mark] for month, rows, mark in sizes}
 
 
 def first_entry(ledger: Ledger, run: str, basis: str, lines: DataFrame, fact: DataFrame) -> Entry:
     """The state to carry on from: surviving lines and fact rows after some run."""
-    stored, sizes = _store_fact(ledger, fact)
-    lines = ledger.store(lines.withColumn(MONTH, _month_of_line()), MONTH)
-    return Entry(run, basis, {"sizes": sizes}, {"lines": lines, "fact": stored})
+    entry = Entry(run, basis, tables={"lines": ledger.store(lines.withColumn(MONTH, _month_of_line()), MONTH)})
+    _put_fact(ledger, entry, fact, None)
+    return entry
 
 
 def high_water_mark(entry: Entry) -> dt.datetime | None:
@@ -62,7 +74,7 @@ def merge_run(ledger: Ledger, before: Entry, new_lines: DataFrame, run: str, bas
     A rebuild, or a run that finds the fact empty, takes every surviving line.
     """
     entry = before.after(run, basis)
-    lines, fact = entry.tables["lines"], entry.tables["fact"]
+    lines = entry.tables["lines"]
     months = [str(r[0]) for r in new_lines.select(_month_of_line()).distinct().collect()]
     if months:
         held = ledger.read(lines, months)
@@ -74,13 +86,11 @@ def merge_run(ledger: Ledger, before: Entry, new_lines: DataFrame, run: str, bas
         return entry
     candidates = staging.fact_rows(ledger.read(lines, None if rebuild else months), keep_raw_location=True)
     if rebuild:
-        merged, fact.parts, entry.notes["sizes"] = candidates, {}, {}
+        merged = candidates
     else:
         mark = high_water_mark(before)
         kept = candidates.where(F.col("updated_at") >= ts_literal(mark) if mark else F.lit(False))
-        merged = incremental_merge(ledger.read(fact, months), kept, ["fct_primary_key"])
+        merged = incremental_merge(ledger.read(entry.tables["fact"], months), kept, ["fct_primary_key"])
     enforce_contract(merged.drop(RAW_LOCATION_KEY), FACT_CONTRACT, "fact_orders")
-    stored, sizes = _store_fact(ledger, merged)
-    fact.parts |= stored.parts
-    entry.notes["sizes"] = entry.notes["sizes"] | sizes
+    _put_fact(ledger, entry, merged, None if rebuild else months)
     return entry

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from starforge.functions.parse import integer_or_null
 from starforge.operators import scd2
-from starforge.operators.star import rollup_sales, rounded_mean, running_mean, running_sum
-from starforge.plans import models
+from starforge.operators.star import rollup_partial_sales, rollup_sales, rounded_mean, running_mean, running_sum
+from starforge.plans import models, staging
 from starforge.plans.models import DIM_DATE_SQL
 from starforge.plans.sql_text import (
-    EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, incremental_fact_sql, sql_integer_or_null, sql_rounded_mean,
+    EMPLOYEE_SNAPSHOT_SQL, FACT_SELECT, INCREMENTAL_FACT_SQL, LOADED_FULL_REFRESH_SQL, incremental_fact_sql, sql_integer_or_null, sql_rounded_mean,
 )
 from starforge.plans.warehouse import RAW_LOCATION_KEY, warehouse
 
@@ -172,6 +172,29 @@ FROM (VALUES ('employee'), ('product'), ('order_date'), ('ship_date'), ('custome
 LEFT JOIN counted c USING (reason)
 """
 
+_KEPT_LINES = LOADED_FULL_REFRESH_SQL.replace(f"SELECT {FACT_SELECT} FROM kept", f"SELECT {FACT_SELECT}, source_file FROM kept")
+ORDER_DROP_ACCOUNTING_SQL = f"""
+WITH f AS MATERIALIZED (SELECT *, {sql_integer_or_null('emp_id')} AS ek FROM ({_KEPT_LINES})),
+emp AS MATERIALIZED (SELECT DISTINCT emp_id FROM ({models.DIM_EMPLOYEES_CURRENT_SQL})),
+prod AS MATERIALIZED ({models.DIM_PRODUCTS_CURRENT_SQL}),
+cal AS MATERIALIZED ({DIM_DATE_SQL}),
+cust AS MATERIALIZED ({models.DIM_CUSTOMERS_CURRENT_SQL}),
+loc AS MATERIALIZED ({models.DIM_LOCATION_SQL}),
+held AS MATERIALIZED (SELECT DISTINCT fct_primary_key FROM {_FACT}),
+sorted AS (SELECT source_file, fct_primary_key IN (SELECT fct_primary_key FROM held) AS held,
+  ek IN (SELECT emp_id FROM emp) AND prod_surr_id IN (SELECT prod_surr_id FROM prod) AND order_date_id IN (SELECT date_id FROM cal)
+  AND ship_date_id IN (SELECT date_id FROM cal) AND cust_surr_id IN (SELECT cust_surr_id FROM cust)
+  AND location_surr_id IN (SELECT location_surr_id FROM loc) AS found FROM f),
+k AS (SELECT source_file, count(*) AS kept, count(*) FILTER (WHERE NOT held) AS missed,
+             count(*) FILTER (WHERE held AND found) AS reported FROM sorted GROUP BY 1),
+d AS (SELECT source_file, count(*) AS rows, source_file IN (
+        SELECT path FROM staged_files WHERE modification_time <= (SELECT max(run_ts) FROM build_runs)) AS loaded FROM order_rows GROUP BY 1)
+SELECT source_file, rows, CASE WHEN loaded THEN 0 ELSE rows END AS not_loaded,
+       CASE WHEN loaded THEN rows - coalesce(kept, 0) ELSE 0 END AS repeated, coalesce(missed, 0) AS missed,
+       coalesce(kept - missed - reported, 0) AS unreported, coalesce(reported, 0) AS reported
+FROM d LEFT JOIN k USING (source_file)
+"""
+
 TOP_AGENTS_BY_YEAR_SQL = f"""
 SELECT CAST(year AS INTEGER) AS year, CAST(rank AS INTEGER) AS rank, emp_id, first_name, last_name, sales FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY sales DESC, emp_id ASC, first_name ASC NULLS FIRST,
@@ -201,7 +224,23 @@ def sales_summary(spark: SparkSession, folder: str, per_level: bool = False) ->
     prod = wh.dim_products_current().select("prod_surr_id", "category", "sub_category")
     cal = _calendar(spark, folder).select("date_id", F.col("yr").alias("order_year"), F.col("mth").alias("order_month"))
     joined = fact.join(prod, "prod_surr_id").join(cal, F.col("order_date_id") == F.col("date_id"))
-    summary = rollup_sales(joined, SUMMARY_KEYS)
+    return _with_running_measures(rollup_sales(joined, SUMMARY_KEYS), per_level)
+
+
+def sales_summary_from_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales summary from stored monthly sums per product instead of the fact's rows.
+
+    The calendar of the reports consists of whole months, so a month's sums count wholly or not at all.
+    """
+    wh = warehouse(spark, folder)
+    prod = wh.dim_products_current().select("prod_surr_id", "category", "sub_category")
+    months = _calendar(spark, folder).select(
+        F.col("yr").alias("order_year"), F.col("mth").alias("order_month"), (F.col("yr") * 100 + F.col("mth")).alias("month")).distinct()
+    joined = wh.figures("product_sales").join(prod, "prod_surr_id").join(F.broadcast(months), "month")
+    return _with_running_measures(rollup_partial_sales(joined, SUMMARY_KEYS), False)
+
+
+def _with_running_measures(summary: DataFrame, per_level: bool) -> DataFrame:
     order = [F.col("order_year").asc_nulls_last(), F.col("order_month").asc_nulls_last()]
     level = ["rollup_level"] if per_level else []
     w_year = Window.partitionBy("order_year", *level).orderBy(*order)
@@ -451,10 +490,10 @@ def employee_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
 ROW_LOSS_REASONS = ["employee", "product", "order_date", "ship_date", "customer", "location", "kept"]
 
 
-def report_row_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows the order detail report drops, charged to the first join that loses them."""
+def _charged(spark: SparkSession, folder: str, fact: DataFrame, *keep: str) -> DataFrame:
+    """Fact rows with the first join of the order detail that loses them as ``reason``; only the columns ``keep`` stay."""
     wh = warehouse(spark, folder)
-    fact = _with_employee_key(wh.fact_incremental())
+    fact = _with_employee_key(fact)
     cal_ids = _calendar(spark, folder).select("date_id")
     parents = [
         ("employee", "__emp_key", wh.dim_employees_current().select(F.col("emp_id").alias("__k"))),
@@ -464,7 +503,7 @@ def report_row_loss(spark: SparkSession, folder: str) -> DataFrame:
         ("customer", "cust_surr_id", wh.dim_customers_current().select(F.col("cust_surr_id").alias("__k"))),
         ("location", "location_surr_id", wh.dim_location().select(F.col("location_surr_id").alias("__k"))),
     ]
-    flagged = fact.select("sales", *{p[1] for p in parents})
+    flagged = fact.select(*keep, *{p[1] for p in parents})
     for reason, key, parent in parents:
         # Few key values have no parent: fact rows meet only those, not whole dimensions.
         keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
@@ -473,7 +512,13 @@ def report_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     reason_col = F.lit("kept")
     for reason, key, _ in reversed(parents):
         reason_col = F.when(F.col(key).isNull() | F.col(f"__lost_{reason}"), F.lit(reason)).otherwise(reason_col)
-    counted = flagged.groupBy(reason_col.alias("reason")).agg(
+    return flagged.select(*keep, reason_col.alias("reason"))
+
+
+def report_row_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows the order detail report drops, charged to the first join that loses them."""
+    fact = warehouse(spark, folder).fact_incremental()
+    counted = _charged(spark, folder, fact, "sales").groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sales").alias("sales")
     )
     all_reasons = spark.createDataFrame([(r,) for r in ROW_LOSS_REASONS], "reason string")
@@ -497,3 +542,29 @@ def orders_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
         F.broadcast(wh.dim_date().select("date_id")), "date_id", "left_anti"
     )
     return outside.select("role", day, "fct_primary_key", "order_id", "sales")
+
+
+def order_drop_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every raw order row, per drop: the counts add up to the rows of the drop.
+
+    Rows count as not loaded, repeated, missed by the incremental load, lost by the
+    order detail report, or reported. Copies are cut down to one line per
+    de-duplication key as in the fact; only those lines meet the fact and the dimensions.
+    """
+    wh = warehouse(spark, folder)
+    seq = len(wh.runs)
+    loads = wh.file_loads().select(F.col("path").alias("source_file"), F.lit(True).alias("loaded"))
+    drops = wh.raw("order_rows").groupBy("source_file").agg(F.count("*").alias("rows")).join(loads, "source_file", "left")
+    alive = (F.col("from_seq") <= seq) & (F.col("to_seq").isNull() | (F.col("to_seq") > seq))
+    lines = staging.fact_rows(wh.survivors().where(alive), extra=("source_file",))
+    held = wh.fact_incremental().select("fct_primary_key", F.lit(True).alias("held")).distinct()
+    charged = _charged(spark, folder, lines, "source_file", "fct_primary_key").join(held, "fct_primary_key", "left")
+    in_fact, whole = F.col("held").isNotNull(), F.col("reason") == "kept"
+    kept = charged.groupBy("source_file").agg(
+        F.count("*").alias("kept"), F.count_if(~in_fact).alias("missed"),
+        F.count_if(in_fact & ~whole).alias("unreported"), F.count_if(in_fact & whole).alias("reported"))
+    n = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return drops.join(kept, "source_file", "left").select(
+        "source_file", "rows", F.when(F.col("loaded"), 0).otherwise(F.col("rows")).cast("long").alias("not_loaded"),
+        F.when(F.col("loaded"), F.col("rows") - n("kept")).otherwise(0).cast("long").alias("repeated"),
+        *[n(c).alias(c) for c in ("missed", "unreported", "reported")])

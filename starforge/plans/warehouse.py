@@ -30,6 +30,7 @@ from starforge.operators.dedupe import keep_first
 from starforge.operators.incremental import assert_same_schema, incremental_merge
 from starforge.plans import schedule as sched
 from starforge.plans import staging
+from starforge.plans.monthly import FIGURES
 from starforge.sources import tables
 
 FACT_CONTRACT = parse_contract(
@@ -601,6 +602,12 @@ class Warehouse:
             return self.rebuilt_fact
         return self.fact_state().drop(RAW_LOCATION_KEY)
 
+    def figures(self, name: str) -> DataFrame:
+        """Stored monthly figures of the order fact (see ``monthly``)."""
+        if self.rebuilt_fact is not None:
+            return FIGURES[name](self.rebuilt_fact)
+        return self._memo(name, lambda: FIGURES[name](self.fact_incremental()))
+
     def fact_true_upsert(self) -> DataFrame:
         return self._memo_written(
             "fact_true_upsert", lambda: self.fact_after_schedule(one_per_order=True)

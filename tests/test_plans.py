@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import scd2
-from starforge.plans import audits, jobs, reports
+from starforge.plans import marts, audits, jobs, reports
 from starforge.plans.warehouse import warehouse
 from tests.conftest import data_dir
 
@@ -56,15 +56,23 @@ def test_snapshot_replay_reduces_before_the_shuffle(spark):
 
 
 def test_daily_build_merges_landed_rows_and_holds_a_failed_fact(spark):
-    manifest = {(r.kind, r.name): r for r in jobs.daily_build(spark, data_dir("odd")).collect()}
-    for name in ("customers", "employees", "products"):
-        assert ("snapshot", name) in manifest
+    folder = data_dir("odd")
+    manifest = {(r.kind, r.name): r for r in jobs.daily_build(spark, folder).collect()}
     assert manifest["mart table", "dim_customers_current"].status == "published"
-    audit = manifest["audit", "publish_fact_orders"]
+    audit = manifest["audit", "fact_audit"]
     assert audit.rows == 17
     for kind, name in (("mart table", "fact_orders"), ("mart table", "sales_summary"), ("mart view", "order_detail")):
         assert manifest[kind, name].status == ("published" if audit.status == "passed" else "held")
-    assert manifest["load", "order_drops"].rows > 0
+    assert manifest["load", "order_rows"].rows > 0
+    assert manifest["merge", "fact_orders"].rows > warehouse(spark, folder).fact_incremental().count()
+    assert manifest["quarantine", "order values"].rows == marts.read_mart(spark, folder, "order_quarantine").count() > 0
+
+
+def test_weekly_full_refresh_publishes_the_rebuilt_fact(spark):
+    folder = data_dir("odd")
+    manifest = {(r.kind, r.name): r for r in jobs.weekly_full_refresh(spark, folder).collect()}
+    assert manifest["mart table", "fact_orders"].rows == warehouse(spark, folder).fact_full_refresh().count()
+    assert len([kind for kind, _ in manifest if kind.startswith("mart")]) == 12
 
 
 def test_survivors_reduce_copies_before_the_shuffle(spark):
