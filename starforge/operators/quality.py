@@ -141,3 +141,20 @@ def diff_rows(actual: DataFrame, expected: DataFrame, columns: Sequence[str]) ->
     side = F.when(F.col("__n") > 0, "unexpected").otherwise("missing").alias("side")
     copies = surplus.select(side, *columns, F.explode(F.sequence(F.lit(1), F.abs("__n"))).alias("__copy"))
     return copies.drop("__copy")
+
+
+def audit_by(df: DataFrame, group: str, checks: Sequence[Check]) -> DataFrame:
+    """Failures per value of the column ``group``: group, check_name, column_name, failures.
+
+    Values of unique checks are compared within a group only.
+    """
+    row_checks = [c for c in checks if c.kind != "unique"]
+    counts = df.groupBy(group).agg(*[F.count_if(violation_condition(c)).alias(f"__c{i}") for i, c in enumerate(row_checks)])
+    entry = lambda c, failures: F.struct(F.lit(c.kind).alias("check_name"), F.lit(c.column).alias("column_name"), failures.alias("failures"))
+    found = counts.select(group, F.explode(F.array(*[entry(c, F.col(f"__c{i}")) for i, c in enumerate(row_checks)])).alias("r"))
+    for check in checks:
+        if check.kind == "unique":
+            values = df.where(F.col(check.column).isNotNull()).groupBy(group, check.column).count()
+            repeated = values.groupBy(group).agg(F.count_if(F.col("count") > 1).alias("n"))
+            found = found.unionByName(repeated.select(group, entry(check, F.col("n")).alias("r")))
+    return found.select(group, "r.*")

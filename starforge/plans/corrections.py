@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge import session
 from starforge.functions.text import normal_name
 from starforge.operators.dedupe import keep_first
-from starforge.plans import staging
+from starforge.plans import marts, staging
 from starforge.plans.models import FACT_ORDERS_FULL_REFRESH_SQL
 from starforge.plans.monthly import month_of_fact
 from starforge.plans.warehouse import warehouse
@@ -96,12 +95,13 @@ def apply_corrections_to(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the raw orders table with analysts' corrections applied.
 
-    The corrected table goes to a new folder; the previous table stays readable
-    until the new one is complete.
+    It is published as ``order_rows_corrected``; the previous version stays
+    readable until the new one is complete.
     """
     raw = tables.order_rows(spark, folder)
     fixed = apply_corrections_to(raw, tables.order_corrections(spark, folder))
-    return session.materialize(fixed, "order_rows_corrected")
+    marts.publish(fixed, folder, "order_rows_corrected")
+    return marts.read_mart(spark, folder, "order_rows_corrected")
 
 
 _FIGURES = ("rows", "quantity", "n_quantity", "sales", "n_sales")

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.operators.quality import all_passed, audit
+from starforge.operators.quality import all_passed
 from starforge.plans import audits, loads, models
+from starforge.plans.fact_audit import stored_audit
 from starforge.plans.history_store import HISTORIES
-from starforge.plans.marts import publish
 from starforge.plans.next_run import NextRun
 from starforge.plans.publish import publish_marts
 from starforge.plans.warehouse import Warehouse, in_use
@@ -45,14 +45,14 @@ def daily_build(spark: SparkSession, folder: str) -> DataFrame:
         rows = [("load", name, "loaded", landed.count()) for name, landed in build.landed.items()]
         malformed = {feed: loads.malformed_lines(spark, folder, feed) for feed in loads.FEEDS}
         rows += [("quarantine", f"{feed} lines", "written", lines.count() if lines else 0) for feed, lines in malformed.items()]
-        rows.append(("quarantine", "order values", "written", publish(models.quarantine_order_rows(spark, folder), folder, "order_quarantine")))
+        rows.append(("quarantine", "order values", "written", models.quarantine_order_rows(spark, folder).count()))
         rows.append(_audited("staging_audit", audits.staging_audit(spark, folder)))
         rows.append(_audited("staff_audit", audits.staff_audit(spark, folder)))
         rows.append(_audited("location_audit", audits.location_audit(spark, folder)))
         changed = {(r.snapshot, r.change): r["count"] for r in build.history_changes().groupBy("snapshot", "change").count().collect()}
         rows += [("snapshot", name, change, changed.get((name, change), 0)) for name in HISTORIES for change in ("opened", "closed")]
         rows.append(("merge", "fact_orders", "stored", build.fact_incremental().count()))
-        rows.append(_audited("fact_audit", audit(build.fact_incremental(), models.fact_checks())))
+        rows.append(_audited("fact_audit", stored_audit(build.figures)))
         return _manifest(spark, rows + _published(spark, folder))
 
 

@@ -15,9 +15,10 @@ from starforge.functions.calendar import DEFAULT_END, DEFAULT_START, FIXED_HOLID
 from starforge.functions.parse import parse_date, parse_decimal, parse_integer
 from starforge.operators import scd2
 from starforge.operators.contracts import enforce_contract
-from starforge.operators.quality import Check, all_passed, audit, not_null, positive_value, unique
+from starforge.operators.quality import all_passed, audit
 from starforge.plans import staging
-from starforge.plans.marts import publish
+from starforge.plans.fact_audit import FACT_NOT_NULL, fact_checks
+from starforge.plans.marts import publish, read_mart
 from starforge.plans.sql_text import (
     CUSTOMER_SNAPSHOT_SQL, EMPLOYEE_SNAPSHOT_SQL, INCREMENTAL_FACT_SQL, PRODUCT_SNAPSHOT_SQL, STAGED_ORDERS_SELECT,
     TRUE_UPSERT_FACT_SQL, dim_date_sql, history_dim_sql, sql_date, sql_date_key, sql_decimal, sql_integer, sql_key,
@@ -161,23 +162,25 @@ QUARANTINE_PARSERS = {
 
 
 def quarantine_order_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw values that fail the staging casts, one row per failing value.
+    """Raw values that fail the staging casts, one row per failing value, published as ``order_quarantine``.
 
     One scan: each row builds an array of its failing values, and only those are
     exploded, so clean rows produce nothing.
     """
-    raw = tables.order_rows(spark, folder)
+    raw = warehouse(spark, folder).raw("order_rows")
     failures = F.array(*[
         F.when(F.col(c).isNotNull() & parse(F.col(c)).isNull(),
                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
         for c, parse in QUARANTINE_PARSERS.items()
     ])
-    return (
+    failing = (
         raw.select("row_id", "order_id", "source_file", F.filter(failures, lambda x: x.isNotNull()).alias("f"))
         .where(F.size("f") > 0)
         .select("row_id", "order_id", "source_file", F.explode("f").alias("f"))
         .select("row_id", "order_id", "source_file", "f.column_name", "f.raw_value")
     )
+    publish(failing, folder, "order_quarantine")
+    return read_mart(spark, folder, "order_quarantine")
 
 
 # ---- snapshots ---------------------------------------------------------------
@@ -273,21 +276,6 @@ def fact_orders_true_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse(spark, folder).fact_true_upsert()
 
 
-FACT_NOT_NULL = [
-    "fct_primary_key", "cust_surr_id", "order_id", "order_date_id", "ship_date_id", "ship_mode", "emp_id",
-    "location_surr_id", "prod_surr_id", "sales", "quantity", "cost_percent", "updated_at",
-]
-
-
-def fact_checks() -> list[Check]:
-    """The order fact's declared checks (17)."""
-    return (
-        [not_null(c) for c in FACT_NOT_NULL]
-        + [unique("fct_primary_key"), unique("order_id")]
-        + [positive_value("sales"), positive_value("quantity")]
-    )
-
-
 def publish_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the candidate fact and publish it only when every check passes.
 

@@ -7,9 +7,13 @@ anew, and reports over all time add up stored rows instead of reading the fact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.plans.fact_audit import month_failures, order_counts
+
 
 def month_of_fact() -> Column:
     """yyyymm of the order date; NULL without one."""
@@ -46,4 +50,11 @@ def month_figures(fact: DataFrame) -> DataFrame:
     )
 
 
-FIGURES = {"product_sales": product_sales, "customer_sales": customer_sales, "month_figures": month_figures}
+def _with_month(figures: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    return lambda fact: figures(fact.withColumn("month", month_of_fact()))
+
+
+FIGURES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "product_sales": product_sales, "customer_sales": customer_sales, "month_figures": month_figures,
+    "month_failures": _with_month(month_failures), "order_counts": _with_month(order_counts),
+}

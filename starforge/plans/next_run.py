@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from starforge import session
 from starforge.ledger import Entry, Ledger
-from starforge.operators.quality import all_passed, audit
-from starforge.plans import history_store, loads, marts, models, order_store, reports, staging
+from starforge.operators.contracts import enforce_contract
+from starforge.operators.quality import all_passed
+from starforge.plans import history_store, loads, marts, order_store, reports, staging
 from starforge.plans import schedule as sched
+from starforge.plans.fact_audit import stored_audit
 from starforge.plans.warehouse import FACT_CONTRACT, Warehouse, in_use, warehouse
 from starforge.sources import tables
 
@@ -127,6 +129,12 @@ class NextRun(Warehouse):
         ledger, entry = self._orders
         return ledger.read(entry.tables[name])
 
+    def figures_before(self, name: str) -> DataFrame:
+        """Figures of the fact that this run started from."""
+        ledger, entry = self._orders
+        held = [e for e in ledger.entries() if e.run < entry.run and e.basis == self.seen.basis(e.run)]
+        return ledger.read(max(held, key=lambda e: e.run).tables[name])
+
     # ---- histories ------------------------------------------------------------
     def _newest_extract(self, run: sched.Run) -> str | None:
         """The staff file that a run reads: the newest one with rows in the raw table."""
@@ -203,16 +211,19 @@ def sales_summary_next_run(spark: SparkSession, folder: str, run_ts: dt.datetime
 
 
 def publish_next_run(spark: SparkSession, folder: str, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
-    """Audit the order fact after the next run beside the one it started from; publish it if every check passes."""
+    """Audit the order fact after the next run beside the one it started from; publish it if every check passes.
+
+    Both audits add up failures that are stored per month.
+    """
     build = NextRun(spark, folder, run_ts)
-    candidate = marts.enforce_contract(build.fact_incremental(), FACT_CONTRACT, "fact_orders")
-    before = audit(build.before.fact_incremental(), models.fact_checks())
-    report = session.materialize(audit(candidate, models.fact_checks()), "fact_orders_audit")
+    candidate = enforce_contract(build.fact_incremental(), FACT_CONTRACT, "fact_orders")
+    names = ["check_name", "column_name"]
+    before = stored_audit(build.figures_before).select(*names, F.col("failures").alias("failures_before"))
+    report = session.materialize(
+        stored_audit(build.figures).join(before, names).select(*names, "failures_before", "failures", "passed"), "fact_orders_audit")
     if all_passed(report):
         marts.publish(candidate, folder, "fact_orders")
-    names = ["check_name", "column_name"]
-    return report.join(before.select(*names, F.col("failures").alias("failures_before")), names).select(
-        *names, "failures_before", "failures", "passed")
+    return report
 
 
 def snapshot_customers_stepwise(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:

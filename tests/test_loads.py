@@ -1,11 +1,13 @@
 """Loading CSV lines by position, and the restartable streaming jobs."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from starforge import session
+from starforge.ledger import Ledger
 from starforge.plans import loads
 from starforge.sources import csv_drops, tables
 from starforge.streaming import orders as streams
@@ -92,6 +94,20 @@ def test_stream_resumes_in_another_session_and_writes_only_touched_rows(spark, t
     assert {r["batch"]: r["count"] for r in changes.groupBy("batch").count().collect()} == {0: first, 1: new}
 
 
+def test_stream_reads_the_same_rows_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    raw = tables.order_rows(spark, data_dir("odd")).limit(400)
+    table = f"{tmp_path}/order_rows.parquet"
+    monkeypatch.setattr(streams, "COMPACT_AFTER", 3)
+    for part in range(5):
+        raw.where(F.pmod(F.hash("row_id"), F.lit(5)) <= part).withColumn("source_file", F.lit(f"f{9 - part}")).coalesce(1).write.mode(
+            "append").parquet(table)
+        got = Counter(map(tuple, streams.stream_order_dedupe(spark, str(tmp_path)).collect()))
+        want = spark.read.parquet(table).groupBy(*tables.RAW_ORDER_COLUMNS).agg(F.min("source_file"))
+        assert got == Counter(map(tuple, want.collect()))
+        entry = Ledger(spark, "stream-order-dedupe", str(tmp_path)).newest()
+        assert (entry.notes["upto"] if entry else None) == (2 if part >= 2 else None)
+
+
 def test_stream_dedupe_keeps_each_row_once(spark):
     folder = data_dir("odd")
     got = streams.stream_order_dedupe(spark, folder)
