@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.common import table
-from starforge.llm.token_counts import TOKENIZER_FILE, byte_letters, in_portions
+from starforge.llm.token_counts import TOKENIZER_FILE, byte_letters, in_pieces, in_portions
 from starforge.llm.word_split import distinct_words
 
 LENGTH = 2048
@@ -117,7 +117,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_token: int =
     def run(group: pa.Table) -> pa.Table:
         known: dict[str, np.ndarray] = {}
         rows = sorted(zip(group.column("doc_id").to_pylist(), group.column("text").to_pylist()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
-        tokens = [np.append(t, np.uint32(end_token)) for p in in_portions([t for _, t in rows]) for t in encode(p, tokenizer, known)]
+        pieces, starts = in_pieces([t for _, t in rows])
+        encoded = [ids for p in in_portions(pieces) for ids in encode(p, tokenizer, known)]
+        tokens = [np.concatenate([*encoded[a:b], [end_token]]).astype(np.uint32) for a, b in zip(starts, [*starts[1:], len(encoded)])]
         first, out = group.column("part")[0].as_py() << 32, []
         whole = 0
         for i, ids in enumerate(tokens):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.common import table
-from starforge.llm.word_split import distinct_words
+from starforge.llm.word_split import cut_long, distinct_words
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LIMIT = 512
@@ -189,6 +189,13 @@ def cut_special(texts: list[str], special: list[str]) -> tuple[list[str], np.nda
     return [p for f in found for p in f], np.repeat(np.arange(len(texts)), sizes), sizes - 1
 
 
+def in_pieces(texts: list[str], most: int = _CHARS_AT_ONCE) -> tuple[list[str], np.ndarray]:
+    """The texts with long ones cut between words, and where each text's pieces start."""
+    pieces = [cut_long(t, most) for t in texts]
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    return [p for text in pieces for p in text], np.cumsum(sizes) - sizes
+
+
 def in_portions(texts: list[str], most: int = _CHARS_AT_ONCE) -> Iterator[list[str]]:
     """Consecutive texts of together about ``most`` characters; a longer text stands alone."""
     held, size = [], 0
@@ -228,8 +235,9 @@ def with_token_counts(docs: DataFrame, tokenizer: str, limit: int = LIMIT) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in batches:
-            counts = [count_tokens(p, tokenizer, known) for p in in_portions(batch.column("text").to_pylist())]
-            found = pa.array(np.concatenate(counts) if counts else [], pa.int64())
+            pieces, first = in_pieces(batch.column("text").to_pylist())
+            counts = [count_tokens(p, tokenizer, known) for p in in_portions(pieces)]
+            found = pa.array(np.add.reduceat(np.concatenate(counts), first) if counts else [], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce("text", F.lit(""))

@@ -9,12 +9,14 @@ maps gives each chunk its entry state, and a last pass marks the starts.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cache
 
 import numpy as np
 
 _CHUNK = 64
+_WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _BREAK = 0xD800  # parts texts; a surrogate, which no text holds
 _LETTER, _NUMBER, _OTHER, _SHORT, _LONG, _LAST_SPACE, _SPACE, _LAST_GAP, _GAP, _RESET = range(10)
 _FRESH, _IN_LETTER, _IN_NUMBER, _IN_OTHER, _AFTER_SPACE, _IN_GAP, _SKIP_ONE, _SKIP_TWO = range(8)
@@ -100,10 +102,23 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both
 
 
+def _same(codes: np.ndarray, one: np.ndarray, two: np.ndarray, size: np.ndarray) -> bool:
+    """Whether all stretches of ``codes`` from ``one`` equal those of the same size from ``two``."""
+    other = np.flatnonzero(one != two)
+    one, shift, size = one[other], (two - one)[other], size[other]
+    ends = np.cumsum(size)
+    for low in range(0, len(size), _CHUNK * 1024):  # a bounded number of words at a time
+        part = slice(low, low + _CHUNK * 1024)
+        at = np.arange(size[part].sum()) + np.repeat(one[part] - (ends[part] - size[part] - (ends[low] - size[low])), size[part])
+        if not np.array_equal(codes[at], codes[at + np.repeat(shift[part], size[part])]):
+            return False
+    return True
+
+
 def distinct_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words of the texts, the word number of each occurrence, and where each text's occurrences end.
 
-    Occurrences are told apart by 64-bit hash.
+    Words are brought together by hash, and then each occurrence is compared with the first one of its hash.
     """
     joined = chr(_BREAK).join([*texts, ""])
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -119,6 +134,28 @@ def distinct_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]
     hashes = (sums[end] - sums[first]) * down[first]
     parts = codes[first] == _BREAK
     words = ~parts
+    start, stop = first[words], end[words]
     _, one, number = np.unique(hashes[words], return_index=True, return_inverse=True)
-    a, b = first[words][one].tolist(), end[words][one].tolist()
-    return [joined[i:j] for i, j in zip(a, b)], number, np.cumsum(words)[parts]
+    size, like = stop - start, one[number]
+    if np.array_equal(size, size[like]) and _same(codes, start, start[like], size):
+        a, b = start[one].tolist(), stop[one].tolist()
+        return [joined[i:j] for i, j in zip(a, b)], number, np.cumsum(words)[parts]
+    # Different words share a hash: number the words themselves.
+    known: dict[str, int] = {}
+    number = np.array([known.setdefault(joined[i:j], len(known)) for i, j in zip(start.tolist(), stop.tolist())], np.int64)
+    return list(known), number, np.cumsum(words)[parts]
+
+
+def cut_long(text: str, most: int) -> list[str]:
+    """A text in pieces of about ``most`` characters, cut where a word begins whatever stands before.
+
+    Such places are single spaces between characters that are not white space.
+    """
+    pieces, start = [], 0
+    while len(text) - start > most:
+        found = _WORD_SPACE.search(text, start + most)
+        if not found:
+            break
+        pieces.append(text[start : found.start()])
+        start = found.start()
+    return [*pieces, text[start:]]

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starforge.llm import token_counts
-from starforge.llm.word_split import distinct_words
+from starforge.llm.word_split import cut_long, distinct_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
 
@@ -52,3 +52,33 @@ def test_table(spark, library):
     n = len(library.encode("é " * 600).ids)
     assert sorted(got, key=str) == sorted([(1, 0, 0, False), (2, 0, 0, False), (None, 17, 4, False), (2, 1800, n, True)], key=str)
     assert token_counts.with_token_counts(docs.limit(0), PATH).count() == 0
+
+
+def letters(n, swap):
+    """The n first letters of the a/b sequence in which each letter tells whether its place has an odd number of one bits."""
+    return "".join("ab"[(bin(i).count("1") + swap) % 2] for i in range(n))
+
+
+def test_words_that_share_a_hash_stay_apart(library):
+    pair = [letters(1024, 0), letters(1024, 1)]
+    words, number, _ = distinct_words(pair)
+    assert [words[i] for i in number] == pair
+    want = [len(library.encode(t, add_special_tokens=False).ids) for t in pair]
+    assert want[0] != want[1] and token_counts.count_tokens(pair, PATH, {}).tolist() == want
+
+
+def test_long_texts_are_cut_between_words(library):
+    """A text cut at every place that allows it has the ids of the whole text."""
+    for text in texts():
+        pieces = cut_long(text, 3)
+        assert "".join(pieces) == text
+        if "<|endoftext|>" not in text:
+            ids = [i for p in pieces for i in library.encode(p, add_special_tokens=False).ids]
+            assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_very_long_text(spark, library):
+    text = "It\'s a long, long story.  And so on... " * 150_000
+    docs = spark.createDataFrame([(1, text), (2, "short"), (3, None)], "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.with_token_counts(docs, PATH).collect()}
+    assert got == {1: len(library.encode(text, add_special_tokens=False).ids), 2: len(library.encode("short").ids), 3: 0}
