@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ def count_words(text: Column) -> Column:
     return F.when(bare != "", F.size(F.split(bare, WORD_GAP))).otherwise(0).cast("long")
 
 
-def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join on an integer column of which one value may hold a large share of ``left``.
+def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "left", also: Sequence[str] = ()) -> DataFrame:
+    """Join on an integer column of which one value may hold a large share of ``left``, and on the columns ``also``.
 
     Adaptive execution splits a hot partition only if both inputs of the join
     were just exchanged. ``right`` is often an aggregate that is partitioned by
     the key already, so a second column derived from the key forces the exchange.
     """
     part = F.pmod(F.col(key), F.lit(8191)).alias("_part")
-    return left.select("*", part).join(right.select("*", part), [key, "_part"], how).drop("_part")
+    return left.select("*", part).join(right.select("*", part), [key, "_part", *also], how).drop("_part")

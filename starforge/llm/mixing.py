@@ -6,7 +6,9 @@ weight. Each source's documents form one shuffled stream of words, cut into
 blocks of equal length. A schedule of slots maps the points i * golden ratio
 (mod 1) through the cumulative targets, which names a source for each slot; the
 r-th slot of a source takes its r-th block, starting over after the last. Any
-stretch of the schedule therefore holds the sources close to their weights.
+stretch of the schedule therefore holds the sources close to their weights. A
+source's last slot takes as much of its block as the target still asks for, and
+a source that the points have met too rarely gets its last slots at the end.
 
 Running totals over a source are taken in two steps, within pieces of bounded
 size and over the few totals of the pieces, so a source with most of the rows
@@ -132,13 +134,22 @@ def _taken_blocks(sized: DataFrame, sources: DataFrame, total: float, block_word
     block = lambda at: F.floor(at / block_words)
     end = F.col("first") + F.col("size")
     pieces = placed.withColumn("block", F.explode(F.sequence(block(F.col("first")), block(end - 1))))
-    n_words = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("first", F.col("block") * block_words)
-    blocks = sources.select("source_no", F.ceil(F.col("source_size") / block_words).alias("n_blocks"))
-    slots = schedule(sources, total, block_words).join(blocks, "source_no").where(F.col("rank") < MAX_REPEATS * F.col("n_blocks"))
-    slots = slots.select(
-        "slot", "source_no", (F.col("rank") % F.col("n_blocks")).alias("block"), F.floor(F.col("rank") / F.col("n_blocks")).alias("round")
+    # The target is some whole rounds through the source's stream and the first words, ``rest``, of one more.
+    wanted = F.round("target").cast("long")
+    blocks = sources.where("source_size > 0").select(
+        "source_no", F.ceil(F.col("source_size") / block_words).alias("n_blocks"),
+        F.floor(wanted / F.col("source_size")).alias("rounds"), (wanted % F.col("source_size")).alias("rest"),
+    ).withColumn("n_slots", F.col("rounds") * F.col("n_blocks") + F.ceil(F.col("rest") / block_words))
+    slots = schedule(sources, total, block_words)
+    met = blocks.join(slots.groupBy("source_no").agg(F.count("*").alias("met")), "source_no", "left").withColumn("met", F.coalesce("met", F.lit(0)))
+    late = met.where("met < n_slots").select("source_no", F.explode(F.sequence(F.col("met"), F.col("n_slots") - 1)).alias("rank"))
+    late = late.select((F.lit(math.ceil(total / block_words)) + F.col("rank")).alias("slot"), "source_no", "rank")
+    slots = slots.unionByName(late).join(blocks, "source_no").where("rank < n_slots").select(
+        "slot", "source_no", "rounds", "rest", (F.col("rank") % F.col("n_blocks")).alias("block"), F.floor(F.col("rank") / F.col("n_blocks")).alias("round")
     )
-    return pieces.withColumn("n_words", n_words).join(slots, ["source_no", "block"], "left")
+    met = pieces.join(slots, ["source_no", "block"], "left")
+    stop = F.least(end, (F.col("block") + 1) * block_words, F.when(F.col("round") == F.col("rounds"), F.col("rest")))
+    return met.withColumn("n_words", F.greatest(stop - F.greatest("first", F.col("block") * block_words), F.lit(0)))
 
 
 def mix_amounts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -161,7 +172,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
     joined by single spaces. Documents without words are left out.
     """
     sized, sources, total = _prepare(docs, weights, budget)
-    blocks = _taken_blocks(sized, sources, total, block_words).where("slot is not null")
+    blocks = _taken_blocks(sized, sources, total, block_words).where("slot is not null and n_words > 0")
     taken = blocks.groupBy("row_key", "first", "size", "round").agg(F.sum("n_words").alias("_taken"))
     taken = taken.select(F.col("row_key").alias("_key"), F.col("size").alias("_size"), "_taken")
     texts = docs.withColumn("_key", _row_key()).dropDuplicates(["_key"])

@@ -10,10 +10,13 @@ stored; the others are revisit records that refer to it.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import io
 import struct
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -39,19 +42,44 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool) -> bytes:
-    """One WARC record. A revisit keeps the HTTP head, with the length of the payload, but not the payload."""
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = head if revisit else head + payload
-    target = (url or "").replace("\r", "%0D").replace("\n", "%0A")
+@dataclass(frozen=True)
+class _Page:
+    """A row to archive; ``refers_to`` and ``first_url`` name the page that a revisit repeats."""
+
+    page_id: int | None
+    url: str | None
+    payload: bytes
+    refers_to: int | None = None
+    first_url: str | None = None
+    revisit: bool = False
+
+
+def _uri(url: str | None) -> str:
+    return (url or "").replace("\r", "%0D").replace("\n", "%0A")
+
+
+def _record(page: _Page, name: str, date: str) -> bytes:
+    """One WARC record. A revisit keeps the HTTP head, with the length of the payload, but not the payload.
+
+    ``name`` is unique to the record. Page ids have fields of their own, as rows may repeat them.
+    """
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page.payload)}\r\n\r\n".encode()
+    block = head if page.revisit else head + page.payload
+    number = lambda n: "" if n is None else str(n)
+    repeats = [
+        f"WARC-Profile: {_REVISIT}", f"WARC-Refers-To-Target-URI: {_uri(page.first_url)}", f"WARC-Refers-To-Date: {date}",
+        f"Page-Refers-To: {number(page.refers_to)}",
+    ]
     lines = [
         "WARC/1.1",
-        f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-        f"WARC-Target-URI: {target}",
-        f"WARC-Payload-Digest: sha1:{digest(payload)}",
+        f"WARC-Type: {'revisit' if page.revisit else 'response'}",
+        f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>",
+        f"WARC-Date: {date}",
+        f"WARC-Target-URI: {_uri(page.url)}",
+        f"WARC-Payload-Digest: sha1:{digest(page.payload)}",
+        f"Page-ID: {number(page.page_id)}",
         "Content-Type: application/http; msgtype=response",
-        *([f"WARC-Profile: {_REVISIT}", f"WARC-Refers-To: <urn:page:{'' if refers_to is None else refers_to}>"] if revisit else []),
+        *(repeats if page.revisit else []),
         f"Content-Length: {len(block)}",
     ]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -118,19 +146,20 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, archive_
     one attempt only, so a task that is run again neither loses nor repeats
     records. Files that a lost attempt left behind are not in the manifest.
     """
-    target = qualified(pages.sparkSession, folder)
+    target, date = qualified(pages.sparkSession, folder), dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("html"), F.xxhash64(payload).alias("_content"), F.sha1(payload).alias("_sha1"))
     first = rows.where(F.octet_length("html") >= min_payload).groupBy("_sha1", "_content").agg(
-        F.min("page_id").alias("_first"), F.count("*").alias("_n")
+        F.min("page_id").alias("_first"), F.min_by("url", "page_id").alias("_first_url"), F.count("*").alias("_n")
     )
-    first = first.where("_n > 1").select("_content", "_first", F.lit(True).alias("_shared"))
-    found = join_hot(rows, first, "_content").select("page_id", "url", "html", "_first", "_shared")
+    first = first.where("_n > 1").select("_content", "_sha1", "_first", "_first_url", F.lit(True).alias("_shared"))
+    found = join_hot(rows, first, "_content", also=["_sha1"]).select("page_id", "url", "html", "_first", "_first_url", "_shared")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = arrow_filesystem(target)
         files.create_dir(base)
-        task, names, rows = TaskContext.get(), [], _rows(batches)
+        task, names = TaskContext.get(), []
+        rows = (_record(page, f"{target}/{task.partitionId()}/{i}", date) for i, page in enumerate(_pages(batches)))
         for row in rows:
             names.append(f"part-{task.partitionId():06d}-{task.taskAttemptId()}-{len(names):04d}.warc.zst")
             with files.open_output_stream(f"{base}/{names[-1]}", compression=None) as out:
@@ -140,11 +169,11 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, archive_
     found.mapInArrow(run, "archive string").write.parquet(f"{target}/{MANIFEST}")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
     for batch in batches:
-        for page_id, url, html, first, shared in zip(*(c.to_pylist() for c in batch.columns)):
+        for page_id, url, html, first, first_url, shared in zip(*(c.to_pylist() for c in batch.columns)):
             revisit = bool(shared) and first is not None and page_id != first
-            yield _record(page_id, url, html.encode("utf-8", "surrogatepass"), first, revisit)
+            yield _Page(page_id, url, html.encode("utf-8", "surrogatepass"), first, first_url, revisit)
 
 
 def _bounded(first: bytes, rest: Iterator[bytes], most: int) -> Iterator[bytes]:
@@ -187,14 +216,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _parsed(fields: dict[str, str], block: bytes) -> dict:
     head, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(n) if (n := fields.get(name, "")[10:-1]) else None
+    number = lambda name: int(n) if (n := fields.get(name)) else None
     response, expected = fields["WARC-Type"] == "response", fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if response and digest(payload) != expected:
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
     size = int(next(x for x in head.split(b"\r\n") if x.startswith(b"Content-Length: "))[16:])
     return {
-        "page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "payload_digest": expected,
-        "payload_bytes": size, "refers_to": number("WARC-Refers-To"), "payload": payload if response else None,
+        "page_id": number("Page-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "payload_digest": expected,
+        "payload_bytes": size, "refers_to": number("Page-Refers-To"), "payload": payload if response else None,
     }
 
 

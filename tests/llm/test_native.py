@@ -63,13 +63,19 @@ def test_mix_reaches_targets(spark):
     assert sorted({round(r.target, 6) for r in got}) == sorted({round(x, 6) for x in want})
     assert all(0 <= r.taken <= 2 * r.size for r in got)
     for target in {r.target for r in got}:
-        assert sum(r.taken for r in got if r.target == target) == pytest.approx(target, abs=4 * mixing.BLOCK_WORDS)
+        assert sum(r.taken for r in got if r.target == target) == pytest.approx(target, abs=0.51)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(r.taken for r in got)
     assert sorted(map(tuple, mixing.mix_amounts(docs.repartition(5)).collect()), key=str) == sorted(map(tuple, got), key=str)
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "one two " * 10, f"small {i}") for i in range(3)] + [(i, "word " * 500, "big") for i in range(3, 90)]
+    got = mixing.mix_amounts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r.taken for r in sorted(got, key=lambda r: r.doc_id)[:3]] == [40, 40, 40]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_amounts(docs).count() == 0

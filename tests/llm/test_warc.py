@@ -57,3 +57,15 @@ def test_files_of_lost_attempts_are_not_read(spark, tmp_path):
     (folder / "part-000000-999-0000.warc.zst").write_bytes(whole)  # an attempt that ended before Spark committed it
     (folder / "part-000000-999-0001.warc.zst").write_bytes(whole[:100])
     assert sorted(r.page_id for r in warc.read_archives(spark, str(folder)).collect()) == list(range(20))
+
+
+def test_every_record_has_a_date_and_an_id_of_its_own(spark, tmp_path):
+    rows = [(1, "u", "same")] * 3 + [(2, "v", "same"), (2, "v", "other")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), str(tmp_path / "a"))
+    fields = []
+    for name in (tmp_path / "a").glob("*.warc.zst"):
+        with open(name, "rb") as f:
+            fields += [fields for fields, _ in warc.read_archive(f)]
+    assert len({f["WARC-Record-ID"] for f in fields}) == len(rows)
+    assert all(f["WARC-Date"].endswith("Z") for f in fields)
+    assert [f["WARC-Refers-To-Target-URI"] for f in fields if f["WARC-Type"] == "revisit"] == ["u"]
