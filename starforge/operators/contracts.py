@@ -60,8 +60,3 @@ def contract_report(spark: SparkSession, tables: dict[str, tuple[DataFrame, list
     return spark.createDataFrame(
         rows, "table_name string, column_name string, expected_type string, actual_type string, status string"
     )
-
-
-def write_with_contract(df: DataFrame, contract: list[tuple[str, str]], path: str, table: str = "table") -> None:
-    """Write ``df`` to a new folder only when it matches its contract."""
-    enforce_contract(df, contract, table).write.mode("errorifexists").parquet(path)

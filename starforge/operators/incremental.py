@@ -29,11 +29,6 @@ def assert_same_schema(incoming: DataFrame, stored: DataFrame) -> None:
         raise SchemaDrift(f"incoming schema {a} differs from stored {b}")
 
 
-def high_water_mark(target: DataFrame, col: str):
-    """Largest non-NULL value of ``col`` in the target (a scalar; NULL if none)."""
-    return target.agg(F.max(col)).first()[0]
-
-
 def since_high_water(df: DataFrame, col: str, mark) -> DataFrame:
     """Rows with ``col >= mark``; NULL never passes."""
     return df.where(F.col(col) >= F.lit(mark))

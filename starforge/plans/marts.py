@@ -50,8 +50,13 @@ def publish(df: DataFrame, folder: str, mart: str, database: str | None = None)
     if mart in VIEWS:
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
     else:
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        there = spark.catalog.tableExists(name)
+        if there and spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"the catalog has a table {mart} with data of its own; rename it to publish the mart")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
-        spark.catalog.createTable(name, path, "parquet")
+        if there and spark.table(name).dtypes == df.dtypes:  # readers find one version or the next
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+            spark.catalog.createTable(name, path, "parquet")
     return spark.read.parquet(path).count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starforge.ledger import Entry, Ledger, Table
 from starforge.operators.contracts import enforce_contract
 from starforge.operators.dedupe import keep_first
-from starforge.operators.incremental import incremental_merge
+from starforge.operators.incremental import incremental_merge, since_high_water
 from starforge.plans import staging
 from starforge.plans.monthly import FIGURES, month_of_fact
 from starforge.plans.schedule import ts_literal
@@ -89,7 +89,7 @@ def merge_run(ledger: Ledger, before: Entry, new_lines: DataFrame, run: str, bas
         merged = candidates
     else:
         mark = high_water_mark(before)
-        kept = candidates.where(F.col("updated_at") >= ts_literal(mark) if mark else F.lit(False))
+        kept = since_high_water(candidates, "updated_at", ts_literal(mark)) if mark else candidates.limit(0)
         merged = incremental_merge(ledger.read(entry.tables["fact"], months), kept, ["fct_primary_key"])
     enforce_contract(merged.drop(RAW_LOCATION_KEY), FACT_CONTRACT, "fact_orders")
     _put_fact(ledger, entry, merged, None if rebuild else months)

@@ -1,4 +1,4 @@
-"""Listing a stage folder and publishing tables to the catalog."""
+"""Listing a stage folder."""
 
 from __future__ import annotations
 
@@ -19,14 +19,3 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return files.select(
         "path", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time")
     )
-
-
-def write_table(df: DataFrame, name: str, database: str | None = None) -> str:
-    """Create or replace a catalog table (in ``database``, created if missing)."""
-    spark = df.sparkSession
-    full = name
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        full = f"`{database}`.`{name}`"
-    df.write.mode("overwrite").saveAsTable(full)
-    return full

@@ -39,6 +39,15 @@ def test_a_catalog_table_with_data_of_its_own_is_not_replaced(spark):
     spark.sql("DROP TABLE dim_taken")
 
 
+def test_a_mart_in_a_schema_of_its_own_is_replaced(spark):
+    for rows in (3, 5):
+        assert marts.publish(spark.range(rows), "any", "ids", database="reporting") == rows
+        assert spark.table("reporting.ids").count() == rows
+    marts.publish(spark.range(2).selectExpr("string(id) as name"), "any", "ids", database="reporting")
+    assert spark.table("reporting.ids").columns == ["name"]
+    spark.sql("DROP DATABASE reporting CASCADE")
+
+
 def test_later_builds_find_stored_models(spark):
     folder = data_dir("sf0.001")
     rows = warehouse(spark, folder).dim_location().count()
