@@ -108,6 +108,19 @@ def test_stream_reads_the_same_rows_before_and_after_compaction(spark, tmp_path,
         assert (entry.notes["upto"] if entry else None) == (2 if part >= 2 else None)
 
 
+@pytest.mark.parametrize("job", ["stream_daily_sales"])
+def test_stream_takes_many_small_files_in_one_batch(spark, tmp_path, job):
+    names = tables.RAW_ORDER_COLUMNS[:-1]
+    order = [F.concat(F.lit(f"{name} "), (F.col("id") % 10).cast("string")).alias(name) for name in names]
+    rows = spark.range(0, 60, 1, 12).select(
+        *order, F.lit("2021-03-01 10:00:00").cast("timestamp_ntz").alias("updated_at"), F.format_string("f%02d", "id").alias("source_file"))
+    rows.write.parquet(f"{tmp_path}/order_rows.parquet")
+    getattr(streams, job)(spark, str(tmp_path)).collect()
+    changes = session.lasting_dir(spark, job.replace("_", "-"), str(tmp_path)) + "/changes"
+    assert session.list_names(spark, changes) == ["batch=0"]
+    assert sorted(r.first_file for r in spark.read.parquet(changes).collect()) == [f"f{n:02d}" for n in range(10)]
+
+
 def test_stream_dedupe_keeps_each_row_once(spark):
     folder = data_dir("odd")
     got = streams.stream_order_dedupe(spark, folder)
