@@ -108,7 +108,7 @@ def test_stream_reads_the_same_rows_before_and_after_compaction(spark, tmp_path,
         assert (entry.notes["upto"] if entry else None) == (2 if part >= 2 else None)
 
 
-@pytest.mark.parametrize("job", ["stream_daily_sales", "stream_fact_upsert"])
+@pytest.mark.parametrize("job", ["stream_daily_sales", "stream_fact_upsert", "stream_order_dedupe"])
 def test_stream_takes_many_small_files_in_one_batch(spark, tmp_path, job):
     names = tables.RAW_ORDER_COLUMNS[:-1]
     order = [F.concat(F.lit(f"{name} "), (F.col("id") % 10).cast("string")).alias(name) for name in names]
