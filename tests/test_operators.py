@@ -203,3 +203,28 @@ def test_freshness_ignores_the_session_time_zone(spark):
         assert (r.age_seconds, r.status) == (86400, "pass")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_repeated_keys_are_compared(spark):
+    from starforge.operators.dedupe import keep_first, keep_first_of_few_copies, split_repeated
+
+    rows = spark.range(5000).selectExpr("IF(id < 40, id DIV 4, id) AS k", "IF(id % 7 = 0, NULL, 'x') AS t", "id AS v")
+    rows = rows.unionByName(spark.createDataFrame([(None, None, 1), (None, None, 2)], rows.schema))
+    repeated, single = split_repeated(rows, ["k", "t"])
+    assert single.groupBy("k", "t").count().where("count > 1").count() == 0
+    assert repeated.join(single, ["k"], "left_semi").count() < 40 and 30 <= repeated.count() < 100
+    order = [F.col("v").desc()]
+    assert sorted(map(str, keep_first_of_few_copies(rows, ["k", "t"], order).collect())) == sorted(
+        map(str, keep_first(rows, ["k", "t"], order).collect()))
+
+
+def test_merge_of_recent_rows_replaces_keys_of_the_same_millisecond(spark):
+    from starforge.operators.incremental import since_millisecond
+
+    def fact(*rows):
+        return spark.createDataFrame(rows, "k string, t string, v int").withColumn("t", F.col("t").cast("timestamp_ntz"))
+
+    held = fact(("a", "2021-01-01 00:00:00.000100", 1), ("b", "2021-01-02 00:00:00.000100", 1), ("c", None, 1))
+    new = fact(("b", "2021-01-02 00:00:00.000900", 2), ("d", "2021-01-03 00:00:00", 2))
+    mark = dt.datetime(2021, 1, 2, microsecond=900)
+    assert sorted((r.k, r.v) for r in incremental_merge(held, new, ["k"], since_millisecond("t", mark)).collect()) == [("a", 1), ("b", 2), ("c", 1), ("d", 2)]

@@ -79,3 +79,10 @@ def test_survivors_reduce_copies_before_the_shuffle(spark):
     wh = warehouse(spark, data_dir("odd"))
     tree = _plan(wh.survivors_plan()).split("\n\n")[0]
     assert tree.count("WindowGroupLimit") >= 2
+
+
+def test_lines_alone_with_their_key_are_not_shuffled(spark):
+    wh = warehouse(spark, data_dir("odd"))
+    tree = _plan(wh.survivors_plan()).split("\n\n")[0]
+    single = tree[tree.rindex("Project"):]
+    assert "Union" in tree and "Window" not in single and "Exchange hashpartitioning" not in single.split("BroadcastExchange")[0]
