@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starforge.operators import scd2
 from starforge.plans import marts, audits, jobs, reports
 from starforge.plans.warehouse import warehouse
+from starforge.sources import tables
+from starforge.streaming import orders as streams
 from tests.conftest import data_dir
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -86,3 +88,16 @@ def test_lines_alone_with_their_key_are_not_shuffled(spark):
     tree = _plan(wh.survivors_plan()).split("\n\n")[0]
     single = tree[tree.rindex("Project"):]
     assert "Union" in tree and "Window" not in single and "Exchange hashpartitioning" not in single.split("BroadcastExchange")[0]
+
+
+def _unmoved(df) -> str:
+    """The part of a plan that passes rows through which are alone with their key."""
+    tree = _plan(df).split("\n\n")[0]
+    above, _, _ = tree.partition("Union")
+    assert "Union" in tree and "Window" not in above and "Exchange" not in above
+    return tree[tree.rindex("Project"):].split("BroadcastExchange")[0]
+
+
+def test_stream_sorts_and_shuffles_only_rows_that_may_have_copies(spark):
+    plan = _unmoved(streams.distinct_rows(tables.order_rows(spark, data_dir("odd"))))
+    assert not any(word in plan for word in ("Window", "Sort", "Exchange"))
