@@ -101,3 +101,9 @@ def _unmoved(df) -> str:
 def test_stream_sorts_and_shuffles_only_rows_that_may_have_copies(spark):
     plan = _unmoved(streams.distinct_rows(tables.order_rows(spark, data_dir("odd"))))
     assert not any(word in plan for word in ("Window", "Sort", "Exchange"))
+
+
+def test_stream_fact_compares_only_lines_that_share_their_order(spark):
+    rows = tables.order_rows(spark, data_dir("odd")).withColumnRenamed("source_file", "first_file")
+    plan = _unmoved(streams.fact_from_distinct(rows))
+    assert not any(word in plan for word in ("Window", "Sort", "Exchange"))
