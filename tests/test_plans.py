@@ -107,3 +107,8 @@ def test_stream_fact_compares_only_lines_that_share_their_order(spark):
     rows = tables.order_rows(spark, data_dir("odd")).withColumnRenamed("source_file", "first_file")
     plan = _unmoved(streams.fact_from_distinct(rows))
     assert not any(word in plan for word in ("Window", "Sort", "Exchange"))
+
+
+def test_duplicate_report_only_counts_rows_without_copies(spark):
+    tree = _plan(audits.duplicate_deliveries(spark, data_dir("odd"))).split("\n\n")[0]
+    assert "Union" in tree and "Window" not in tree[tree.rindex("Union"):].split("HashAggregate")[-1]
