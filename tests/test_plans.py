@@ -112,3 +112,14 @@ def test_stream_fact_compares_only_lines_that_share_their_order(spark):
 def test_duplicate_report_only_counts_rows_without_copies(spark):
     tree = _plan(audits.duplicate_deliveries(spark, data_dir("odd"))).split("\n\n")[0]
     assert "Union" in tree and "Window" not in tree[tree.rindex("Union"):].split("HashAggregate")[-1]
+
+
+def test_fact_rows_meet_stored_orphans_without_a_shuffle(spark):
+    folder = data_dir("sf0.001")
+    fact = warehouse(spark, folder).fact_incremental()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the fact or its keys
+    try:
+        plan = _plan(reports._charged(spark, folder, fact, "sales"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
