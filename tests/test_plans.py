@@ -123,3 +123,8 @@ def test_fact_rows_meet_stored_orphans_without_a_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_reports_join_large_dimensions_by_short_keys(spark):
+    for report in (reports.order_detail, reports.finance_orders):
+        assert "unhex(prod_surr_id" in _plan(report(spark, data_dir("sf0.001")))
