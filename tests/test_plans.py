@@ -128,3 +128,8 @@ def test_fact_rows_meet_stored_orphans_without_a_shuffle(spark):
 def test_reports_join_large_dimensions_by_short_keys(spark):
     for report in (reports.order_detail, reports.finance_orders):
         assert "unhex(prod_surr_id" in _plan(report(spark, data_dir("sf0.001")))
+
+
+def test_orders_with_one_line_are_not_compared(spark):
+    wh = warehouse(spark, data_dir("sf0.001"))
+    assert "Window" not in _unmoved(wh.candidates(len(wh.runs), one_per_order=True))
