@@ -82,6 +82,16 @@ def test_only_months_with_new_lines_are_rewritten(spark):
         assert set(old) - touched
 
 
+def test_a_run_writes_only_what_is_new(spark):
+    build = next_run.NextRun(spark, data_dir("sf0.001"))
+    ledger, entry = build._orders
+    before = next(e for e in ledger.entries() if e.run < entry.run)
+    for table in ("lines", "fact"):
+        old, new = ({f for part in e.tables[table].parts.values() for f in part} for e in (before, entry))
+        assert old < new, "earlier files stay in use"
+        assert sum(spark.read.parquet(f).count() for f in new - old) <= build.landed["order_rows"].count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_monthly_figures_follow_the_fact(spark, folder):
     build = next_run.NextRun(spark, data_dir(folder))
