@@ -1,6 +1,7 @@
 """The next run carries stored tables on, and equals a literal simulation of all runs up to it."""
 
 import datetime as dt
+import shutil
 from collections import Counter
 
 import pytest
@@ -157,3 +158,15 @@ def test_stepwise_history_resumes(spark):
     runs = len(Ledger(spark, "customers-stepwise", folder).entries())
     next_run.snapshot_customers_stepwise(spark, folder)
     assert len(Ledger(spark, "customers-stepwise", folder).entries()) == runs
+
+
+def test_stepwise_history_reads_the_raw_rows_once(spark, monkeypatch, tmp_path):
+    shutil.copytree(data_dir("sf0.001"), tmp_path / "tables")
+    stage, calls = next_run.staging.stage_orders, []
+    monkeypatch.setattr(next_run.staging, "stage_orders", lambda raw: calls.append(1) or stage(raw))
+    next_run.snapshot_customers_stepwise(spark, str(tmp_path / "tables"), upto=4)
+    assert len(calls) == 2  # the empty start and the lines of all runs
+    got = next_run.snapshot_customers_stepwise(spark, str(tmp_path / "tables"), upto=6)
+    assert len(calls) == 3
+    want = models.warehouse(spark, data_dir("sf0.001")).check_versions("customers", upto_seq=6)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))
