@@ -228,3 +228,16 @@ def test_merge_of_recent_rows_replaces_keys_of_the_same_millisecond(spark):
     new = fact(("b", "2021-01-02 00:00:00.000900", 2), ("d", "2021-01-03 00:00:00", 2))
     mark = dt.datetime(2021, 1, 2, microsecond=900)
     assert sorted((r.k, r.v) for r in incremental_merge(held, new, ["k"], since_millisecond("t", mark)).collect()) == [("a", 1), ("b", 2), ("c", 1), ("d", 2)]
+
+
+def test_stored_hash_keys_take_little_more_than_half_their_text(spark):
+    from starforge import session
+    from starforge.ledger import Ledger
+
+    keys = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("key")).coalesce(1)
+    version = session.write_version(keys, session.fresh_dir(spark, "keys"))
+    carried = Ledger(spark, "keys", "/keys").store(keys).parts["all"][0]
+    for where in (version, carried):
+        stored = spark.read.format("binaryFile").load(f"{where}/*.parquet").agg(F.sum("length")).first()[0]
+        assert stored < 20000 * 32 * 0.7
+        assert spark.read.parquet(where).distinct().count() == 20000
